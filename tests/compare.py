@@ -21,6 +21,8 @@ def _norm(v):
         if getattr(ts, "tzinfo", None) is not None:
             ts = ts.replace(tzinfo=None) - ts.utcoffset()
         return (4, ts.isoformat())
+    if isinstance(v, dict):
+        return (5, repr([_norm(x) for x in v.values()]))
     if isinstance(v, (list, tuple)):
         return (5, repr([_norm(x) for x in v]))
     return (6, repr(v))
