@@ -4,7 +4,7 @@ import math
 
 _DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
                   "BOOLEAN": "boolean", "BLOB": "binary", "TIMESTAMP WITH TIME ZONE": "timestamp",
-                  "TIMESTAMP": "timestamp_ntz"}
+                  "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
 
 def _norm(v):
