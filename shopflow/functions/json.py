@@ -52,3 +52,15 @@ def parse_with_retry(text: Column, names) -> tuple[Column, Column]:
 def to_json_keep_nulls(struct_col: Column) -> Column:
     """JSON object text of a struct, writing null fields as JSON null."""
     return F.to_json(struct_col, {"ignoreNullFields": "false"})
+
+
+def parse_numbers(text: Column, names) -> Column:
+    """Parse the named fields as JSON numbers (doubles).
+
+    A field holding anything but a number (or null) comes back null while the
+    others keep their values, so comparing with ``parse_object`` tells numbers
+    from strings.
+    """
+    fields = [T.StructField(n, T.DoubleType(), True) for n in names]
+    schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})

@@ -188,7 +188,7 @@ def publish_merged_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- DuckDB text of the same jobs ---------------------------------------------
 
 def _obj(expr: str) -> str:
-    return f"(json_valid({expr}) AND json_type({expr}) = 'OBJECT')"
+    return f"(CASE WHEN json_valid({expr}) THEN json_type({expr}) = 'OBJECT' ELSE FALSE END)"
 
 
 _REPAIRED = "replace(payload, '\\', '')"
