@@ -7,6 +7,28 @@ _DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VAR
                   "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
 
+def _duck_type(t: str) -> str:
+    t = str(t)
+    if t.upper().startswith("STRUCT("):
+        inner = t[len("STRUCT("):-1]
+        parts, depth, cur = [], 0, ""
+        for ch in inner:
+            if ch == "," and depth == 0:
+                parts.append(cur.strip())
+                cur = ""
+                continue
+            depth += ch == "("
+            depth -= ch == ")"
+            cur += ch
+        parts.append(cur.strip())
+        fields = []
+        for p in parts:
+            name, typ = p.split(" ", 1)
+            fields.append(f"{name.strip(chr(34))}:{_duck_type(typ)}")
+        return "struct<" + ",".join(fields) + ">"
+    return _DUCK_TO_SPARK.get(t, t.lower())
+
+
 def _norm(v):
     if v is None:
         return (0, "")
@@ -42,8 +64,8 @@ def assert_same(spark_df, con, sql, check_types=True):
     assert spark_df.columns == list(rel.columns), (spark_df.columns, rel.columns)
     if check_types:
         got = [f.dataType.simpleString() for f in spark_df.schema.fields]
-        want = [_DUCK_TO_SPARK.get(str(t), str(t).lower()) for t in rel.types]
-        assert got == want, (got, want)
+        want = [_duck_type(t) for t in rel.types]
+        assert [g.lower() for g in got] == [w.lower() for w in want], (got, want)
     actual = spark_rows(spark_df)
     assert len(actual) == len(expected), (len(actual), len(expected))
     if actual != expected:
