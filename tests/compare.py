@@ -71,3 +71,16 @@ def assert_same(spark_df, con, sql, check_types=True):
     if actual != expected:
         diff = [(a, e) for a, e in zip(actual, expected) if a != e][:5]
         raise AssertionError(f"rows differ, first differences: {diff}")
+
+
+def assert_same_summary(spark_df, con, sql, group_cols):
+    """Compare large results by per-group row count, line-number sum and byte sum."""
+    from pyspark.sql import functions as F
+    g = list(group_cols)
+    got = sorted(tuple(r) for r in spark_df.groupBy(*g).agg(
+        F.count(F.lit(1)), F.sum("line_no"), F.sum(F.octet_length("line"))).collect())
+    keys = ", ".join(g)
+    want = sorted(tuple(r) for r in con.sql(
+        f"SELECT {keys}, count(*), sum(line_no), sum(octet_length(encode(line))) FROM ({sql}) GROUP BY {keys}"
+    ).fetchall())
+    assert got == want, (got[:5], want[:5])
