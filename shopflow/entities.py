@@ -32,6 +32,7 @@ class Entity:
     fields: tuple[Field, ...]
     feed_types: dict = field(default_factory=dict, hash=False, compare=False)
     click_defaults: tuple = ()
+    numeric_key: bool = False  # the row key is an integral number (stored as bigint)
 
     @property
     def schema_name(self) -> str:
@@ -111,6 +112,7 @@ CUSTOMER = Entity(
         _f("first_join_date", "string", "location_info", "First Join Date"),
     ),
     feed_types={"customer_id": T.LongType()},
+    numeric_key=True,
 )
 
 PRODUCT = Entity(
@@ -128,6 +130,7 @@ PRODUCT = Entity(
         _f("productDisplayName", "string", "product_info", "Product Display Name"),
     ),
     feed_types={"id": T.LongType(), "year": T.IntegerType()},
+    numeric_key=True,
 )
 
 TRANSACTIONS = Entity(
@@ -198,5 +201,33 @@ def from_wire_schemas(wire_schemas: DataFrame) -> dict[str, Entity]:
                                bool(r["nullable"]), r["default_value"]) for r in fields),
             feed_types=base.feed_types if base else {},
             click_defaults=base.click_defaults if base else (),
+            numeric_key=base.numeric_key if base else False,
         )
     return out
+
+
+# Marker of the row key's position in a positional column spec.
+ROW_KEY = "ROW_KEY"
+
+
+def from_column_spec(name: str, spec, key_name: str = "row_key") -> Entity:
+    """Entity from a positional spec: ROW_KEY, then 'family:qualifier' per field.
+
+    Every field is text; the key is a text key.
+    """
+    fields = []
+    for item in spec:
+        if item == ROW_KEY:
+            fields.append(Field(key_name, "string", None, key_name))
+        else:
+            family, qualifier = item.split(":", 1)
+            fields.append(Field(qualifier, "string", family, qualifier))
+    keys = [f for f in fields if f.family is None]
+    if len(keys) != 1:
+        raise ValueError("a column spec needs exactly one ROW_KEY entry")
+    return Entity(name=name, key=key_name, fields=tuple(fields))
+
+
+def column_spec(entity: Entity) -> list[str]:
+    """The positional spec of an entity's wire layout."""
+    return [ROW_KEY if f.family is None else f"{f.family}:{f.name}" for f in entity.fields]

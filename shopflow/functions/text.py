@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after a leading comma: runs of characters that are neither comma
-# nor quote, or quoted spans (an unterminated quote runs to the end of the
-# line). Possessive quantifiers keep long fields from backtracking.
-_FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
+import re
+
+# One field after a leading separator: runs of characters that are neither
+# separator nor quote, or quoted spans (an unterminated quote runs to the end
+# of the line). Possessive quantifiers keep long fields from backtracking.
+_FIELD_AFTER_SEP = '{s}((?:[^{s}"]++|"[^"]*+(?:"|$))*+)'
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -16,13 +18,14 @@ def strip_trailing_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def raw_fields(line: Column) -> Column:
-    """Split a CSV line on commas outside double quotes, keeping quotes.
+def raw_fields(line: Column, sep: str = ",") -> Column:
+    """Split a CSV line on ``sep`` outside double quotes, keeping quotes.
 
     Every line has at least one field; an empty line has one empty field and
     trailing empty fields count.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    pattern = _FIELD_AFTER_SEP.format(s=re.escape(sep))
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -32,9 +35,9 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, sep: str = ",") -> Column:
     """Fields of a CSV line as ``array<string>``: quote-aware, unquoted."""
-    return F.transform(raw_fields(line), unquote)
+    return F.transform(raw_fields(line, sep), unquote)
 
 
 def field_at(fields: Column, index: int) -> Column:

@@ -191,3 +191,48 @@ EVENTS_PER_HOUR_SQL = (
     f"SELECT CAST(hour({utc(iso_ts('event_time'))}) AS INTEGER) AS hour, "
     f"CAST(count(DISTINCT seq) AS BIGINT) AS n FROM click_feed "
     f"WHERE {iso_ts('event_time')} IS NOT NULL GROUP BY 1")
+
+
+# --- all dashboard numbers from keyed tables ---------------------------------------
+
+DASHBOARD_SCHEMA = "report string, label string, n bigint, pct double"
+
+
+def _as_rows(df: DataFrame, report: str, label: str | None = "label", n: str = "n",
+             pct: str | None = None) -> DataFrame:
+    return df.select(F.lit(report).alias("report"),
+                     (F.col(label).cast("string") if label else F.lit(None).cast("string")).alias("label"),
+                     F.col(n).cast("bigint").alias("n"),
+                     (F.col(pct) if pct else F.lit(None).cast("double")).alias("pct"))
+
+
+def dashboard_numbers(customers: DataFrame, products: DataFrame, bookings: DataFrame,
+                      sessions: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Every dashboard number as ``(report, label, n, pct)`` rows.
+
+    Inputs are keyed tables (one row per key) with the entities' field
+    names. Totals have no label; charts have one row per label shown.
+    """
+    parts = [
+        _as_rows(count_keys(products, "n"), "total_products", None),
+        _as_rows(count_keys(customers, "n"), "total_customers", None),
+        _as_rows(count_keys(bookings, "n"), "total_transactions", None),
+        _as_rows(distribution(customers, "gender", 2), "gender_distribution", pct="pct"),
+        _as_rows(distribution(products, "masterCategory", 4), "master_category_distribution", pct="pct"),
+        _as_rows(distribution(products, "subCategory", 5, share=False), "sub_category_distribution"),
+        _as_rows(distribution(products, "usage", 3, share=False), "usage_distribution"),
+        _as_rows(distribution(sessions, "traffic_source", 4), "traffic_source_distribution", pct="pct"),
+        _as_rows(distribution(sessions, "event_name", 5), "event_name_distribution", pct="pct"),
+        _as_rows(distribution(customers, "device_type", 4), "device_type_distribution", pct="pct"),
+        _as_rows(distribution(bookings, "payment_method", 4), "payment_method_distribution", pct="pct"),
+    ]
+    ages = customer_ages(customers.select("customer_id", "birthdate"), as_of_year).filter(F.col("age").isNotNull())
+    parts.append(_as_rows(top_k(ages.groupBy("age").agg(F.count(F.lit(1)).alias("n")), 5, label="age"),
+                          "customer_age_distribution", label="age"))
+    years = bookings.select(utc_year(parse_iso_timestamp(F.col("created_at"))).alias("year"))
+    parts.append(_as_rows(years.filter(F.col("year").isNotNull()).groupBy("year")
+                          .agg(F.count(F.lit(1)).alias("n")), "transactions_per_year", label="year"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

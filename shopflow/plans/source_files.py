@@ -12,7 +12,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.entities import CLICK_STREAM, CUSTOMER, ENTITIES, PRODUCT, TRANSACTIONS, Entity
+from shopflow.entities import (CLICK_STREAM, CUSTOMER, ENTITIES, PRODUCT, TRANSACTIONS, Entity, column_spec,
+                               from_column_spec, from_wire_schemas)
 from shopflow.functions.text import (DECIMAL_NUMBER, csv_fields, field_at, integral_key, null_if_empty,
                                      raw_fields, strip_trailing_cr)
 from shopflow.operators.keyed import latest_by_key
@@ -133,7 +134,7 @@ def parse_for_load(rows: DataFrame, entity: Entity, key: str | None = None) -> D
         values = {name: F.get(f, i) for i, name in enumerate(entity.names)}
         raw_key = values[entity.key]
         reject = F.when(n < entity.width, F.lit("too_few_fields")).when(raw_key == "", F.lit("empty_key"))
-        if entity.key != "booking_id":
+        if entity.numeric_key:
             row_key = integral_key(raw_key)
             reject = reject.when(row_key.isNull(), F.lit("bad_key"))
         else:
@@ -142,7 +143,8 @@ def parse_for_load(rows: DataFrame, entity: Entity, key: str | None = None) -> D
     return rows.withColumns(cols)
 
 
-def load_lines(lines: DataFrame, entity: Entity, table_path: str, key: str | None = None) -> DataFrame:
+def load_lines(lines: DataFrame, entity: Entity, table_path: str, key: str | None = None,
+               sep: str = ",") -> DataFrame:
     """Bulk-load CSV lines into the versioned keyed table at ``table_path``.
 
     Accepted lines become rows keyed by ``key``; in arrival order (load, file,
@@ -152,7 +154,7 @@ def load_lines(lines: DataFrame, entity: Entity, table_path: str, key: str | Non
     """
     spark = lines.sparkSession
     key = key or entity.key
-    parsed = parse_for_load(data_lines(lines), entity, key)
+    parsed = parse_for_load(data_lines(lines, sep=sep), entity, key)
     latest = versioned.latest_version(spark, table_path)
     load_no = 0 if latest is None else latest + 1
     arrival = F.struct(F.lit(load_no).alias("load"), F.col("file_name"), F.col("line_no"))
@@ -215,6 +217,24 @@ def load_click_stream_by_event(spark: SparkSession, tables_dir: str) -> DataFram
     return bulk_load(spark, tables_dir, CLICK_STREAM, key="event_id")
 
 
+def load_by_column_spec(lines: DataFrame, spec, table_path: str, name: str = "table",
+                        key_name: str = "row_key", sep: str = ",") -> DataFrame:
+    """Load any delimited file into a keyed table from a positional column spec.
+
+    ``spec`` lists, per field position, ``ROW_KEY`` or ``family:qualifier``.
+    Lines shorter than the spec are rejected, as are lines with an empty key.
+    """
+    return load_lines(lines, from_column_spec(name, spec, key_name), table_path, sep=sep)
+
+
+def load_transactions_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction CSV files loaded through the positional spec of their wire schema."""
+    wire = from_wire_schemas(read_table(spark, tables_dir, "wire_schemas"))["transactions"]
+    lines = source_lines(spark, tables_dir, "transactions/")
+    return load_by_column_spec(lines, column_spec(wire), work_path(spark, "spec_table"),
+                               name="transactions", key_name=wire.key)
+
+
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity, lines a bulk load accepts (before key collapse) and rejects."""
     rows = data_lines(source_lines(spark, tables_dir))

@@ -48,7 +48,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
     return join_small(lines, file_headers(lines), "file_name", "left")
 
 
-def data_lines(lines: DataFrame, drop_header_copies: bool = True) -> DataFrame:
+def data_lines(lines: DataFrame, drop_header_copies: bool = True, sep: str = ",") -> DataFrame:
     """Lines that hold data: not line 1, not empty and, if asked, not a header copy.
 
     Adds ``entity``, ``text``, ``header``, ``fields`` (unquoted) and ``n_fields``.
@@ -56,8 +56,8 @@ def data_lines(lines: DataFrame, drop_header_copies: bool = True) -> DataFrame:
     df = with_clean_line(with_headers(lines)).filter((F.col("line_no") != 1) & (F.col("text") != ""))
     if drop_header_copies:
         df = df.filter(F.col("header").isNull() | (F.col("text") != F.col("header")))
-    return df.withColumns({"fields": csv_fields(F.col("text")),
-                           "n_fields": F.size(raw_fields(F.col("text")))})
+    return df.withColumns({"fields": csv_fields(F.col("text"), sep),
+                           "n_fields": F.size(raw_fields(F.col("text"), sep))})
 
 
 def header_names(header: Column) -> Column:
