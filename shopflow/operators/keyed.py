@@ -91,3 +91,28 @@ def cells_to_rows(cells: DataFrame, entity: Entity) -> DataFrame:
     return (cells.groupBy("row_key").pivot("qualifier", names)
                  .agg(F.first("value", ignorenulls=True))
                  .select("row_key", *names))
+
+
+def label_columns(df: DataFrame, entity: Entity, names: list[str] | None = None) -> DataFrame:
+    """Project to display labels: each field renamed to its entity label."""
+    labels = {f.name: f.label for f in entity.fields}
+    return df.select(*[F.col(n).alias(labels[n]) for n in (names or entity.names)])
+
+
+def keyed_table_scan(table: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Scan a nested keyed table by a ``family:qualifier -> label`` mapping.
+
+    Every row comes back with the mapped cells under their labels; a cell
+    missing from the table schema is null, and the row key is left out.
+    Only the mapped family fields are read from the files.
+    """
+    present = {f.name: {s.name for s in f.dataType.fields} for f in table.schema.fields
+               if hasattr(f.dataType, "fields")}
+    cols = []
+    for cell, label in mapping.items():
+        family, qualifier = cell.split(":", 1)
+        if qualifier in present.get(family, set()):
+            cols.append(F.col(f"{family}.{qualifier}").alias(label))
+        else:
+            cols.append(F.lit(None).cast("string").alias(label))
+    return table.select(*cols)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shopflow.entities import CUSTOMER, PRODUCT, from_wire_schemas
 from shopflow.operators import clean
-from shopflow.operators.keyed import (cells_to_rows, nest_column_families, rows_to_cells,
-                                      upsert_last_write_wins)
+from shopflow.operators.keyed import (cells_to_rows, keyed_table_scan, label_columns, nest_column_families,
+                                      rows_to_cells, upsert_last_write_wins)
 from shopflow.plans import keyed_tables as kt
 from shopflow.session import work_path
 from shopflow.sinks import versioned
@@ -78,3 +78,29 @@ PRODUCTS_UNKNOWN_FILLED_SQL = (
     "SELECT id, " + ", ".join(
         (f"year" if f.name == "year" else f"coalesce({f.name}, 'Unknown') AS {f.name}")
         for f in _VALUE_FIELDS) + f" FROM ({_P})")
+
+
+def product_display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed products with every column under its display label."""
+    entity = from_wire_schemas(read_table(spark, tables_dir, "wire_schemas"))["product"]
+    return label_columns(kt.product_table(spark, tables_dir), entity)
+
+
+def scan_loaded_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk-load the product CSV files, then scan the keyed table by cell mapping.
+
+    The mapping names each family:qualifier cell with its display label; the
+    'metadata:price' cell is absent from the table and comes back null.
+    """
+    from shopflow.plans.source_files import load_lines, source_lines
+    entity = from_wire_schemas(read_table(spark, tables_dir, "wire_schemas"))["product"]
+    path = work_path(spark, "scanned_product_table")
+    load_lines(source_lines(spark, tables_dir, "product/"), entity, path).count()
+    table = versioned.read_latest(spark, path)
+    mapping = {f"{f.family}:{f.name}": f.label for f in entity.value_fields}
+    mapping["metadata:price"] = "Price"
+    return keyed_table_scan(table, mapping)
+
+
+PRODUCT_DISPLAY_COLUMNS_SQL = ("SELECT " + ", ".join(f'{f.name} AS "{f.label}"' for f in PRODUCT.fields)
+                               + f" FROM ({_P})")

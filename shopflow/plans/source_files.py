@@ -424,3 +424,6 @@ INFER_WIRE_SCHEMA_SQL = (
     f"SELECT hn.entity || '_schema' AS schema_name, CAST(hn.pos - 1 AS INTEGER) AS position, field_name, "
     f"CASE WHEN coalesce(ok, TRUE) THEN 'double' ELSE 'string' END AS wire_type "
     f"FROM hn LEFT JOIN fl USING (entity, pos)")
+SCAN_LOADED_PRODUCTS_SQL = (
+    f"SELECT " + ", ".join(f'{f.name} AS "{f.label}"' for f in PRODUCT.value_fields)
+    + f', CAST(NULL AS VARCHAR) AS "Price" FROM ({LOAD_PRODUCT_SQL})')

@@ -25,3 +25,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_feed_job_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql, check_types=job is not k.product_families)
+
+
+def test_display_columns(spark, sf_dir, duck):
+    assert_same(k.product_display_columns(spark, sf_dir), duck, k.PRODUCT_DISPLAY_COLUMNS_SQL)
+
+
+def test_keyed_table_scan_by_mapping(spark, sf_dir, duck):
+    from shopflow.plans.source_files import SCAN_LOADED_PRODUCTS_SQL
+    assert_same(k.scan_loaded_products(spark, sf_dir), duck, SCAN_LOADED_PRODUCTS_SQL)
