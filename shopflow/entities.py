@@ -185,20 +185,35 @@ def from_wire_schemas(wire_schemas: DataFrame) -> dict[str, Entity]:
     """Build entity definitions from a wire-schema table.
 
     The table holds one row per field (45 in all); it is metadata, so it is
-    collected to the driver.
+    collected to the driver. Repeated rows are collapsed. The row key of a
+    known entity is its defined key; for other topics it is the first field
+    without a family. A non-key field without a family keeps the family the
+    known entity gives it, else the family 'default'.
     """
-    rows = wire_schemas.orderBy("topic", "position").collect()
+    rows = wire_schemas.dropDuplicates(["schema_name", "position"]).orderBy("topic", "position").collect()
     by_topic: dict[str, list] = {}
     for r in rows:
         by_topic.setdefault(r["topic"], []).append(r)
     out = {}
     for topic, fields in by_topic.items():
         base = ENTITIES.get(topic)
-        key = next(r["field_name"] for r in fields if r["family"] is None)
+        names = [r["field_name"] for r in fields]
+        if base is not None and base.key in names:
+            key = base.key
+        else:
+            key = next((r["field_name"] for r in fields if r["family"] is None), names[0])
+        built = []
+        for r in fields:
+            family = r["family"]
+            if r["field_name"] == key:
+                family = None
+            elif family is None:
+                known = base.family_of(r["field_name"]) if base and r["field_name"] in base.names else None
+                family = known or "default"
+            built.append(Field(r["field_name"], r["wire_type"], family, r["label"],
+                               bool(r["nullable"]), r["default_value"]))
         out[topic] = Entity(
-            name=topic, key=key,
-            fields=tuple(Field(r["field_name"], r["wire_type"], r["family"], r["label"],
-                               bool(r["nullable"]), r["default_value"]) for r in fields),
+            name=topic, key=key, fields=tuple(built),
             feed_types=base.feed_types if base else {},
             click_defaults=base.click_defaults if base else (),
             numeric_key=base.numeric_key if base else False,
