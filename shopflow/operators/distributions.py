@@ -38,8 +38,8 @@ def with_share(top: DataFrame) -> DataFrame:
     The window has no partition key on purpose: it only ever sees the k rows
     a top-k kept.
     """
-    total = F.sum("n").over(Window.partitionBy())
-    return top.withColumn("pct", share_half_up(F.col("n"), total))
+    with_total = top.withColumn("_total", F.sum("n").over(Window.partitionBy()))
+    return with_total.withColumn("pct", share_half_up(F.col("n"), F.col("_total"))).drop("_total")
 
 
 def distribution(df: DataFrame, column: str, k: int, share: bool = True) -> DataFrame:

@@ -16,6 +16,7 @@ from shopflow.entities import CLICK_STREAM, CUSTOMER, ENTITIES, PRODUCT, TRANSAC
 from shopflow.functions.json import parse_with_retry
 from shopflow.functions.text import decimal_or_null, integral_key
 from shopflow.operators import clean
+from shopflow.operators.once import with_columns_once
 from shopflow.session import work_path
 from shopflow.sinks.csv import read_csv, write_csv
 from shopflow.sources.tables import read_table
@@ -54,14 +55,21 @@ def parse_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("file_name", "line_no", "topic", attempt.alias("attempt"))
 
 
+def _with_attempt(lines: DataFrame, names) -> DataFrame:
+    """Add ``attempt`` and the parsed record ``r``, parsing each line once."""
+    attempt, record = parse_with_retry(F.col("payload"), names)
+    return with_columns_once(lines, {"attempt": attempt, "r": record})
+
+
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that are null or not a JSON object even after the repair."""
     lines = landed(spark, tables_dir).filter(
         F.col("payload").isNull() | (F.col("payload") != HEADER_WORD))
-    attempt, _ = parse_with_retry(F.col("payload"), [])
-    reason = F.when(F.col("payload").isNull(), F.lit("null_payload")).when(attempt == 0, F.lit("bad_json"))
-    return (lines.select("topic", "file_name", "line_no", "payload", reason.alias("reason"))
-                 .filter(F.col("reason").isNotNull()))
+    judged = _with_attempt(lines, [])
+    reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
+              .when(F.col("attempt") == 0, F.lit("bad_json")))
+    return (judged.select("topic", "file_name", "line_no", "payload", reason.alias("reason"))
+                  .filter(F.col("reason").isNotNull()))
 
 
 def typed_fields(record: Column, entity: Entity) -> list[Column]:
@@ -89,9 +97,8 @@ def merged_schema(entity: Entity) -> T.StructType:
 
 def parse_landed(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """(accepted rows with typed fields, rejected lines with reason)."""
-    body = clean.drop_header_rows(lines, "payload", HEADER_WORD)
-    attempt, record = parse_with_retry(F.col("payload"), entity.names)
-    parsed = body.select("file_name", "line_no", "payload", attempt.alias("attempt"), record.alias("r"))
+    body = clean.drop_header_rows(lines, "payload", HEADER_WORD).select("file_name", "line_no", "payload")
+    parsed = _with_attempt(body, entity.names)
     accepted = parsed.filter(F.col("attempt") > 0).select(
         "file_name", "line_no", *typed_fields(F.col("r"), entity))
     rejected = parsed.filter(F.col("attempt") == 0).select(

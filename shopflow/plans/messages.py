@@ -10,6 +10,7 @@ from shopflow.functions.json import is_object, parse_numbers, parse_object
 from shopflow.functions.text import integral_key
 from shopflow.operators.clean import NULL_TOKENS
 from shopflow.operators.messages import conform_records, decode_by_topic, encode_rows, value_text
+from shopflow.operators.once import with_columns_once
 from shopflow.operators.sampling import sample_with_replacement
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
@@ -52,9 +53,8 @@ def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = value_text(F.col("value"))
     entity = TRANSACTIONS
     doubles = [f.name for f in entity.fields if f.wire_type == "double"]
-    df = filter_topic(messages(spark, tables_dir), entity.name).select(
-        "partition", "offset", parse_object(text, entity.names).alias("t"),
-        parse_numbers(text, doubles).alias("d"))
+    df = with_columns_once(filter_topic(messages(spark, tables_dir), entity.name).select(
+        "partition", "offset", "value"), {"t": parse_object(text, entity.names), "d": parse_numbers(text, doubles)})
     cid_text, cid_num = F.col("t.customer_id"), F.col("d.customer_id")
     customer_id = integral_key(cid_num.cast("decimal(38,6)").cast("string"))
     cid_ok = cid_text.isNull() | (cid_num.isNotNull() & customer_id.isNotNull())
@@ -77,9 +77,9 @@ def encode_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_customer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer JSON message: ok when its customer_id is present and a number."""
     text = value_text(F.col("value"))
-    df = filter_topic(messages(spark, tables_dir), "customer").select(
-        "partition", "offset", parse_object(text, CUSTOMER.names).alias("t"),
-        parse_numbers(text, ["customer_id"]).alias("d"))
+    df = with_columns_once(filter_topic(messages(spark, tables_dir), "customer").select(
+        "partition", "offset", "value"),
+        {"t": parse_object(text, CUSTOMER.names), "d": parse_numbers(text, ["customer_id"])})
     df = df.filter(is_object(F.col("t")))
     records = df.select("partition", "offset", F.col("d.customer_id").alias("customer_id"))
     return conform_records(records, CUSTOMER).select("partition", "offset", "ok")

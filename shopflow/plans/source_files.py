@@ -20,7 +20,7 @@ from shopflow.operators.keyed import latest_by_key
 from shopflow.plans import sql_text as q
 from shopflow.session import work_path
 from shopflow.sinks import versioned
-from shopflow.sources.csv_lines import data_lines, entity_of, line_bytes, with_clean_line
+from shopflow.sources.csv_lines import data_lines, entity_of, line_bytes, with_clean_line, with_fields
 from shopflow.sources.tables import read_table
 
 
@@ -33,9 +33,8 @@ def source_lines(spark: SparkSession, tables_dir: str, prefix: str | None = None
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every line (headers too) split into unquoted fields, with the count."""
-    text = strip_trailing_cr(F.col("line"))
-    return lines.select("file_name", "line_no", csv_fields(text).alias("fields"),
-                        F.size(raw_fields(text)).alias("n_fields"))
+    texts = lines.select("file_name", "line_no", strip_trailing_cr(F.col("line")).alias("text"))
+    return with_fields(texts).select("file_name", "line_no", "fields", "n_fields")
 
 
 def parse_delimited_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

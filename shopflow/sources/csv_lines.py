@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.text import csv_fields, raw_fields, strip_trailing_cr
+from shopflow.functions.text import csv_fields, fields_from_raw, raw_fields, strip_trailing_cr
 from shopflow.operators.joins import join_small
+from shopflow.operators.once import with_columns_once
 
 
 def entity_of(file_name: Column) -> Column:
@@ -48,6 +49,19 @@ def with_headers(lines: DataFrame) -> DataFrame:
     return join_small(lines, file_headers(lines), "file_name", "left")
 
 
+def with_fields(df: DataFrame, text_col: str = "text", sep: str = ",") -> DataFrame:
+    """Add ``fields`` (unquoted) and ``n_fields`` parsed once per line.
+
+    The split runs inside a one-row generator: filters on the fields then
+    stay above it instead of being pushed below with the split expression
+    copied into them, so each line is split exactly once.
+    """
+    text = F.col(text_col)
+    split = with_columns_once(df, {"_raw": raw_fields(text, sep)})
+    return split.withColumns({"fields": fields_from_raw(text, F.col("_raw")),
+                              "n_fields": F.size("_raw")}).drop("_raw")
+
+
 def data_lines(lines: DataFrame, drop_header_copies: bool = True, sep: str = ",") -> DataFrame:
     """Lines that hold data: not line 1, not empty and, if asked, not a header copy.
 
@@ -56,8 +70,7 @@ def data_lines(lines: DataFrame, drop_header_copies: bool = True, sep: str = ","
     df = with_clean_line(with_headers(lines)).filter((F.col("line_no") != 1) & (F.col("text") != ""))
     if drop_header_copies:
         df = df.filter(F.col("header").isNull() | (F.col("text") != F.col("header")))
-    return df.withColumns({"fields": csv_fields(F.col("text"), sep),
-                           "n_fields": F.size(raw_fields(F.col("text"), sep))})
+    return with_fields(df, "text", sep)
 
 
 def header_names(header: Column) -> Column:

@@ -18,6 +18,7 @@ from shopflow.entities import CLICK_STREAM, ENTITIES, NUMERIC_KEYS, Entity
 from shopflow.functions.json import is_object, parse_object
 from shopflow.operators.keyed import latest_by_key
 from shopflow.operators.messages import decode_by_topic, decode_record, row_key_text, value_text
+from shopflow.operators.once import with_columns_once
 from shopflow.sinks import versioned
 from shopflow.streaming.sources import message_stream
 
@@ -91,8 +92,8 @@ def _keyed_rows(stream: DataFrame, entity: Entity, null_tokens) -> DataFrame:
     """Decodable messages of one topic with their row key and arrival order."""
     text = value_text(F.col("value"))
     ok, record = decode_record(text, entity)
-    rows = stream.filter(F.col("topic") == entity.name).select(
-        "partition", "offset", "timestamp", ok.alias("ok"), record.alias("r"))
+    rows = with_columns_once(stream.filter(F.col("topic") == entity.name).select(
+        "partition", "offset", "timestamp", "value"), {"ok": ok, "r": record})
     key = row_key_text(F.col("r"), entity, NUMERIC_KEYS[entity.name])
     if not NUMERIC_KEYS[entity.name]:
         key = F.when(~F.col(f"r.{entity.key}").isin(*null_tokens), key)
