@@ -9,13 +9,14 @@ whole table into one task. Copies of a row are made with a generator
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.positions import integer_buckets, line_buckets, prefix_sums
 from shopflow.session import work_path
-from shopflow.sinks.text import write_lines_with_header
+from shopflow.sinks.text import write_copies_with_header, write_lines_with_header
 from shopflow.sources.csv_lines import entity_of, line_bytes, with_clean_line
 from shopflow.sources.tables import read_table
 
@@ -119,13 +120,34 @@ def grow_lines(lines: DataFrame, target: int = GROW_TARGET_BYTES) -> DataFrame:
     return copies.unionByName(lead).select("entity", "copy", "file_name", "line_no", "line")
 
 
+def write_grown(lines: DataFrame, out: str, target: int = GROW_TARGET_BYTES) -> None:
+    """Write each entity's grown data as one CSV file with a single header.
+
+    An entity with whole copies holds less than ``target`` bytes of source
+    data; one without only ships its leading rows. Either way a task handles
+    at most ``target`` bytes of input, and entities are written concurrently.
+    """
+    plan = grow_plan(lines, target)
+    heads = entity_headers(lines)
+    data = lines.filter(F.col("line_no") != 1)
+
+    def one(entity: str) -> None:
+        whole, rem = plan[entity]
+        block = data.filter(F.col("entity") == entity)
+        if whole == 0:
+            block = prefix_sums(block, [], ["file_name", "line_no"], line_buckets(), {"pos": F.lit(1)})
+            block = block.filter(F.col("pos") < rem)
+        write_copies_with_header(block, heads[entity], f"{out}/entity={entity}", whole, lead_rows=rem)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(plan))) as pool:
+        list(pool.map(one, sorted(plan)))
+
+
 def grow_to_target_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All source entities grown together to 3 GiB; one CSV output per entity."""
+    """All source entities grown together to 3 GiB; one CSV file per entity."""
     lines = _source(spark, tables_dir)
-    grown = grow_lines(lines)
-    write_lines_with_header(grown, entity_headers(lines), work_path(spark, "grown"), ["entity"],
-                            ["copy", "file_name", "line_no"])
-    return grown
+    write_grown(lines, work_path(spark, "grown"))
+    return grow_lines(lines)
 
 
 def oversample_lines(lines: DataFrame, target: int = OVERSAMPLE_TARGET_BYTES) -> DataFrame:
@@ -154,8 +176,17 @@ def oversample_to_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product source data grown to 500 MiB of whole lines, written as one file."""
     lines = _source(spark, tables_dir, "product/")
     out = oversample_lines(lines)
-    write_lines_with_header(out.withColumn("entity", F.lit("product")), entity_headers(lines),
-                            work_path(spark, "oversampled"), ["entity"], ["copy", "file_name", "line_no"])
+    data = lines.filter(F.col("line_no") != 1)
+    head = lines.filter(F.col("line_no") == 1).orderBy("file_name").select("line", "bytes").first()
+    h, d = (head["bytes"], data.agg(F.sum("bytes")).first()[0] or 0) if head else (0, 0)
+    target = OVERSAMPLE_TARGET_BYTES
+    if d and h + d < target:
+        copies = (target - h) // d
+        write_copies_with_header(data, head["line"].rstrip("\r"), work_path(spark, "oversampled"), copies,
+                                 lead_bytes=target - h - copies * d)
+    elif d:
+        write_copies_with_header(data, head["line"].rstrip("\r"), work_path(spark, "oversampled"), 1,
+                                 lead_rows=0)
     return out
 
 

@@ -21,7 +21,12 @@ def write_lines_with_header(rows: DataFrame, headers: Mapping[str, str], out: st
     group = list(group_cols)
     keyed = rows.select(*group, F.lit(1).alias("_h"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
                         F.col(line_col).alias("line"))
-    heads = keyed.select(*group).distinct()
+    if len(group) == 1:
+        # One file per header key: the groups are the header keys themselves.
+        heads = spark.createDataFrame([(k,) for k in headers], [group[0]]).select(
+            F.col(group[0]).cast(keyed.schema[group[0]].dataType).alias(group[0]))
+    else:
+        heads = keyed.select(*group).distinct()
     header_map = F.create_map(*[x for k, v in headers.items() for x in (F.lit(k), F.lit(v))])
     head_rows = heads.select(*group, F.lit(0).alias("_h"),
                              *[F.lit(None).cast(keyed.schema[f"_o{i}"].dataType).alias(f"_o{i}")
@@ -31,4 +36,43 @@ def write_lines_with_header(rows: DataFrame, headers: Mapping[str, str], out: st
     ordered = (both.repartition(*group)
                .sortWithinPartitions(*group, "_h", *[f"_o{i}" for i in range(len(order_cols))]))
     ordered.select(*group, "line").write.mode("errorifexists").partitionBy(*group).text(out)
-    del spark
+
+
+def _copies_generator(header: str, copies: int, lead_rows: int | None, lead_bytes: int | None):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def run(batches):
+        block = [b.select(["line", "bytes"]) for b in batches]
+        yield pa.RecordBatch.from_pydict({"line": [header]})
+        for _ in range(copies):
+            for b in block:
+                yield pa.RecordBatch.from_arrays([b.column(0)], names=["line"])
+        if not block:
+            return
+        table = pa.Table.from_batches(block)
+        if lead_rows is not None:
+            take = min(lead_rows, table.num_rows)
+        else:
+            upto = pc.cumulative_sum(table.column("bytes"))
+            take = int(pc.sum(pc.less_equal(upto, lead_bytes)).as_py() or 0)
+        for b in table.slice(0, take).to_batches():
+            yield pa.RecordBatch.from_arrays([b.column(0)], names=["line"])
+    return run
+
+
+def write_copies_with_header(block: DataFrame, header: str, out: str, copies: int,
+                             lead_rows: int | None = None, lead_bytes: int | None = None) -> None:
+    """Write one text file: header, ``copies`` whole copies of ``block``, then a lead.
+
+    ``block`` holds one dataset's lines (``file_name``, ``line_no``, ``line``,
+    ``bytes``); it is ordered by file and line in one task, and copies are
+    emitted from Arrow batches in order, so the output is never shuffled or
+    sorted. The lead is the first ``lead_rows`` lines, or the longest prefix
+    within ``lead_bytes``. The block must be bounded by the caller: it is held
+    in one task's memory while the copies are written.
+    """
+    ordered = block.select("file_name", "line_no", "line", "bytes").repartition(1).sortWithinPartitions(
+        "file_name", "line_no")
+    lines = ordered.mapInArrow(_copies_generator(header, copies, lead_rows, lead_bytes), "line string")
+    lines.write.mode("errorifexists").text(out)
