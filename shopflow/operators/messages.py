@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopflow.entities import Entity
 from shopflow.functions.json import is_object, parse_numbers, parse_object, to_json_keep_nulls
 from shopflow.functions.text import integral_key
+from shopflow.operators.once import with_columns_once
 
 # Row keys are stored as text: numeric keys as their integral value.
 KEY_NULL_TOKENS = ("", "nan")
@@ -45,18 +46,26 @@ def decode_by_topic(messages: DataFrame, entities: Mapping[str, Entity]) -> Data
 
     Adds ``ok`` (known topic and a JSON object) and ``record`` (JSON text of the
     decoded record with every schema field, nulls written out; null when not
-    ok). Unknown topics are not ok. One CASE over the topics keeps the work in
-    one projection; each row parses only with its own topic's schema.
+    ok). Unknown topics are not ok. Each value is parsed once, with the union
+    of all topics' fields; the topic then picks which fields form its record.
     """
+    names: list[str] = []
+    doubles: list[str] = []
+    for entity in entities.values():
+        names += [f.name for f in entity.fields if f.name not in names]
+        doubles += [f.name for f in entity.fields if f.wire_type == "double" and f.name not in doubles]
     text = value_text(F.col("value"))
-    ok = F.lit(False)
+    parsed = with_columns_once(messages, {"_t": parse_object(text, names),
+                                          "_d": parse_numbers(text, doubles)})
+    known = F.col("topic").isin(*entities)
+    ok = known & is_object(F.col("_t"))
     record = F.lit(None).cast("string")
     for topic, entity in entities.items():
-        t_ok, t_rec = decode_record(text, entity)
-        is_topic = F.col("topic") == topic
-        ok = F.when(is_topic, t_ok).otherwise(ok)
-        record = F.when(is_topic & t_ok, to_json_keep_nulls(t_rec)).otherwise(record)
-    return messages.withColumns({"ok": F.coalesce(ok, F.lit(False)), "record": record})
+        fields = [(F.col(f"_d.{f.name}") if f.wire_type == "double" else F.col(f"_t.{f.name}")).alias(f.name)
+                  for f in entity.fields]
+        record = F.when(F.col("topic") == topic, to_json_keep_nulls(F.struct(*fields))).otherwise(record)
+    return (parsed.withColumns({"ok": F.coalesce(ok, F.lit(False)), "record": F.when(ok, record)})
+                  .drop("_t", "_d"))
 
 
 def row_key_text(record: Column, entity: Entity, numeric_key: bool) -> Column:

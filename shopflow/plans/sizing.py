@@ -236,10 +236,9 @@ def chunk_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     grain.update({r["entity"]: max(1, room[r["entity"]] - r["m"] + 1) for r in fit})
     g = _lookup(grain, F.col("entity"), "bigint")
     pos = prefix_sums(data, ["entity"], ["file_name", "line_no"], line_buckets(),
-                      {"_start": F.col("bytes")})
-    pos = prefix_sums(pos, ["entity"], ["file_name", "line_no"], line_buckets(),
-                      {"_nb": F.col("_big")}, inclusive=True)
-    keyed = pos.withColumns({"_b": F.floor(F.col("_start") / g), "_kind": 1 - F.col("_big")})
+                      {"_start": F.col("bytes"), "_nb_before": F.col("_big")})
+    keyed = pos.withColumns({"_b": F.floor(F.col("_start") / g), "_kind": 1 - F.col("_big"),
+                             "_nb": F.col("_nb_before") + F.col("_big")})
     keys = keyed.groupBy("entity", "_b", "_nb", "_kind").agg(F.lit(1).alias("_one"))
     ranked = prefix_sums(keys, ["entity"], ["_b", "_nb", "_kind"], [F.floor(F.col("_b") / 65536)],
                          {"chunk": F.col("_one")})

@@ -111,9 +111,8 @@ def csv_malformed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- bulk loads ---------------------------------------------------------------
 
-def parse_for_load(rows: DataFrame, entity: Entity, key: str | None = None) -> DataFrame:
-    """Validate data lines for a keyed load: adds ``reject`` (null if accepted),
-    ``row_key`` and the entity's fields as text (empty fields stay '')."""
+def _load_exprs(entity: Entity, key: str | None = None) -> dict[str, Column]:
+    """Field values, ``row_key`` and ``reject`` (null if accepted) for one entity's load."""
     f = F.col("fields")
     n = F.col("n_fields")
     if entity.name == "click_stream":
@@ -138,8 +137,17 @@ def parse_for_load(rows: DataFrame, entity: Entity, key: str | None = None) -> D
             reject = reject.when(row_key.isNull(), F.lit("bad_key"))
         else:
             row_key = raw_key
-    cols = {**values, "row_key": row_key, "reject": reject}
-    return rows.withColumns(cols)
+    return {**values, "row_key": row_key, "reject": reject}
+
+
+def _reject_expr(entity: Entity) -> Column:
+    return _load_exprs(entity)["reject"]
+
+
+def parse_for_load(rows: DataFrame, entity: Entity, key: str | None = None) -> DataFrame:
+    """Validate data lines for a keyed load: adds ``reject`` (null if accepted),
+    ``row_key`` and the entity's fields as text (empty fields stay '')."""
+    return rows.withColumns(_load_exprs(entity, key))
 
 
 def load_lines(lines: DataFrame, entity: Entity, table_path: str, key: str | None = None,
@@ -235,15 +243,17 @@ def load_transactions_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity, lines a bulk load accepts (before key collapse) and rejects."""
+    """Per entity, lines a bulk load accepts (before key collapse) and rejects.
+
+    One pass over all files: each line is judged by its own entity's rules.
+    """
     rows = data_lines(source_lines(spark, tables_dir))
-    parts = None
+    ok = F.lit(None).cast("boolean")
     for entity in ENTITIES.values():
-        judged = parse_for_load(rows.filter(F.col("entity") == entity.name), entity)
-        part = judged.select("entity", F.col("reject").isNull().alias("ok"))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.groupBy("entity").agg(F.count_if(F.col("ok")).alias("accepted"),
-                                       F.count_if(~F.col("ok")).alias("rejected"))
+        ok = F.when(F.col("entity") == entity.name, _reject_expr(entity).isNull()).otherwise(ok)
+    return (rows.select("entity", ok.alias("ok")).filter(F.col("ok").isNotNull())
+                .groupBy("entity").agg(F.count_if(F.col("ok")).alias("accepted"),
+                                       F.count_if(~F.col("ok")).alias("rejected")))
 
 
 # --- profiles -----------------------------------------------------------------
@@ -285,8 +295,9 @@ def infer_schemas_of(lines: DataFrame) -> DataFrame:
     """Wire type per source column: 'double' for numbers or booleans, else 'string'.
 
     Column names come from the header of each entity's first file. One
-    aggregation per entity computes all column flags; only the flags reach
-    the driver. An entity without data lines is refused.
+    grouped aggregation computes every entity's column flags in a single
+    pass; only the flags reach the driver. An entity without data lines is
+    refused.
     """
     spark = lines.sparkSession
     rows = data_lines(lines)
@@ -294,21 +305,20 @@ def infer_schemas_of(lines: DataFrame) -> DataFrame:
     headers = (with_clean_line(lines.filter(F.col("line_no") == 1))
                .groupBy("entity").agg(F.min_by(F.col("text"), F.col("file_name")).alias("header"))
                .select("entity", csv_fields(F.col("header")).alias("names")).collect())
+    width = max((len(h["names"]) for h in headers), default=0)
+    flags = []
+    for i in range(width):
+        v = F.get(F.col("fields"), i)
+        typed = v.isin("", "nan") | v.rlike(DECIMAL_NUMBER) | v.isin("true", "false")
+        flags.append(F.bool_and(typed).alias(f"c{i}"))
+    stats = {r["entity"]: r for r in rows.groupBy("entity").agg(F.count(F.lit(1)).alias("n"), *flags).collect()}
     out = []
     for h in sorted(headers, key=lambda r: r["entity"]):
-        names = h["names"]
-        missing = ("", "nan")
-        flags = []
-        for i in range(len(names)):
-            v = F.get(F.col("fields"), i)
-            typed = v.isin(*missing) | v.rlike(DECIMAL_NUMBER) | v.isin("true", "false")
-            flags.append(F.bool_and(typed).alias(f"c{i}"))
-        stats = rows.filter(F.col("entity") == h["entity"]).agg(
-            F.count(F.lit(1)).alias("n"), *flags).first()
-        if stats["n"] == 0:
+        st = stats.get(h["entity"])
+        if st is None or st["n"] == 0:
             raise ValueError(f"entity {h['entity']} has no data lines to infer a schema from")
-        for i, name in enumerate(names):
-            t = "double" if stats[f"c{i}"] in (True, None) else "string"
+        for i, name in enumerate(h["names"]):
+            t = "double" if st[f"c{i}"] in (True, None) else "string"
             out.append((f"{h['entity']}_schema", i, name, t))
     return spark.createDataFrame(out, "schema_name string, position int, field_name string, wire_type string")
 
