@@ -45,9 +45,21 @@ def upsert_last_write_wins(current: DataFrame | None, updates: DataFrame, key: s
     Both inputs carry the ordering column ``seq``; the result keeps it so the
     merge can be applied again with later batches. Applying a batch twice, or
     the same rows split into batches in order, gives the same table.
+
+    The batch is reduced to one row per key first. Rows of the current table
+    whose key the batch does not touch pass through an anti-join against the
+    batch's keys (broadcast when their measured size allows), so the large
+    table is read once and never shuffled; only touched keys are re-reduced.
     """
-    combined = updates if current is None else current.unionByName(updates)
-    return latest_by_key(combined, key, seq, keep_order=True)
+    from shopflow.operators.joins import join_small
+    winners = latest_by_key(updates, key, seq, keep_order=True)
+    if current is None:
+        return winners
+    keys = winners.select(key)
+    untouched = join_small(current, keys, key, "left_anti")
+    touched = join_small(current, keys, key, "left_semi")
+    contested = latest_by_key(touched.unionByName(winners), key, seq, keep_order=True)
+    return untouched.unionByName(contested)
 
 
 def nest_column_families(df: DataFrame, entity: Entity, key_alias: str | None = None) -> DataFrame:

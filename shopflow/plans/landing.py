@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.entities import CLICK_STREAM, CUSTOMER, ENTITIES, PRODUCT, TRANSACTIONS, Entity
+from shopflow.entities import CLICK_STREAM, CUSTOMER, PRODUCT, TRANSACTIONS, Entity
 from shopflow.functions.json import parse_with_retry
 from shopflow.functions.text import decimal_or_null, integral_key
 from shopflow.operators import clean

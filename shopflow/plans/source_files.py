@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from shopflow.entities import (CLICK_STREAM, CUSTOMER, ENTITIES, PRODUCT, TRANSACTIONS, Entity, column_spec,
                                from_column_spec, from_wire_schemas)
 from shopflow.functions.text import (DECIMAL_NUMBER, csv_fields, field_at, integral_key, null_if_empty,
-                                     raw_fields, strip_trailing_cr)
-from shopflow.operators.keyed import latest_by_key
+                                     strip_trailing_cr)
+from shopflow.operators.keyed import upsert_last_write_wins
 from shopflow.plans import sql_text as q
 from shopflow.session import work_path
 from shopflow.sinks import versioned
@@ -169,9 +169,8 @@ def load_lines(lines: DataFrame, entity: Entity, table_path: str, key: str | Non
     cols += [F.col("row_key").alias(n) if n == key else F.col(n) for n in entity.names]
     accepted = parsed.filter(F.col("reject").isNull()).select(*cols, arrival.alias("arrival"))
     current = versioned.read_latest(spark, table_path)
-    if current is not None:
-        accepted = _unnest(current, entity).unionByName(accepted)
-    merged = latest_by_key(accepted, "_key", "arrival", keep_order=True)
+    merged = upsert_last_write_wins(None if current is None else _unnest(current, entity), accepted,
+                                    "_key", "arrival")
     versioned.write_version(_nest(merged, entity), table_path, load_no)
     rejects = parsed.filter(F.col("reject").isNotNull()).select(
         "file_name", "line_no", F.col("text").alias("line"), F.col("reject").alias("reason"))

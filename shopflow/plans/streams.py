@@ -8,9 +8,8 @@ final result read back from the sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopflow.entities import CLICK_STREAM, ENTITIES, NUMERIC_KEYS, from_wire_schemas
+from shopflow.entities import CLICK_STREAM, from_wire_schemas
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
 from shopflow.streaming import jobs

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopflow.entities import CLICK_STREAM, ENTITIES, NUMERIC_KEYS, Entity
 from shopflow.functions.json import is_object, parse_object
-from shopflow.operators.keyed import latest_by_key
+from shopflow.operators.keyed import latest_by_key, upsert_last_write_wins
 from shopflow.operators.messages import decode_by_topic, decode_record, row_key_text, value_text
 from shopflow.operators.once import with_columns_once
 from shopflow.sinks import versioned
@@ -133,16 +133,17 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
             path = paths[topic]
             if batch_id in versioned.committed_versions(spark, path):
                 continue
-            rows = _keyed_rows(batch, entity, null_tokens)
+            rows = _keyed_rows(batch, entity, null_tokens).persist()
             accepted = F.col("ok") & F.col("row_key").isNotNull()
             good = rows.filter(accepted).drop("ok")
             reason = F.when(~F.col("ok"), F.lit("bad_payload")).otherwise(F.lit("bad_key"))
             bad = rows.filter(~accepted).select("arrival", reason.alias("reason"))
             current = versioned.read_latest(spark, path, before=batch_id)
-            merged = good if current is None else _flat(current, entity).unionByName(good)
-            updates = latest_by_key(merged, "row_key", "arrival", keep_order=True)
-            versioned.write_version(_nested(updates, entity), path, batch_id)
+            merged = upsert_last_write_wins(None if current is None else _flat(current, entity), good,
+                                            "row_key", "arrival")
+            versioned.write_version(_nested(merged, entity), path, batch_id)
             bad.write.mode("overwrite").parquet(f"{out}/rejects/topic={topic}/batch_id={batch_id}")
+            rows.unpersist()
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from shopflow.operators.sketches import heavy_hitters
 from shopflow.plans import approx
 
