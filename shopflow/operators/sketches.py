@@ -30,11 +30,15 @@ def _prune(counts: dict, k: int) -> dict:
 def _partition_summary(column: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             for key, c in batch[column].value_counts(dropna=False).items():
                 counts[key] = counts.get(key, 0) + int(c)
             counts = _prune(counts, k)
-        yield pd.DataFrame({"label": list(counts.keys()), "n": list(counts.values())})
+        labels = [None if isinstance(x, float) else x for x in counts]
+        yield pd.DataFrame({"label": labels, "n": list(counts.values()), "rows": [0] * len(counts)})
+        yield pd.DataFrame({"label": [None], "n": [0], "rows": [rows]})
     return run
 
 
@@ -50,9 +54,11 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
     """
     k = math.ceil(1 / error)
     labels = df.select(F.col(column).cast("string").alias(column))
-    total = labels.count()
-    summaries = labels.mapInPandas(_partition_summary(column, k), "label string, n long")
-    merged = summaries.groupBy("label").agg(F.sum("n").alias("n"))
+    # One pass: each partition yields its summary and its row count.
+    summaries = labels.mapInPandas(_partition_summary(column, k), "label string, n long, rows long")
+    summaries = summaries.persist()
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
+    merged = summaries.filter(F.col("rows") == 0).groupBy("label").agg(F.sum("n").alias("n"))
     kth = merged.orderBy(F.desc("n")).limit(k + 1).collect()
     cut = kth[k]["n"] if len(kth) > k else 0
     pruned = merged.select("label", (F.col("n") - F.lit(cut)).alias("n_est"))

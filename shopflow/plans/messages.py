@@ -14,6 +14,7 @@ from shopflow.operators.once import with_columns_once
 from shopflow.operators.sampling import sample_with_replacement
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
+from shopflow.streaming.sources import ENVELOPE_SCHEMA, publish_messages
 
 KNOWN_TOPICS = tuple(ENTITIES)
 
@@ -116,15 +117,14 @@ def sampled_messages(spark: SparkSession, tables_dir: str, seed: int = 1,
 def publish_sampled_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Producer job: sampled, conformed, encoded rows published per topic.
 
-    Messages are appended to one folder per topic; the count per topic is
-    written beside them as the send report. Returns the published messages.
+    Messages are appended as envelopes to one folder per topic, where the
+    stream jobs can read them; the count per topic is written beside them as
+    the send report. Returns the published messages.
     """
     out = work_path(spark, "published_messages")
-    sampled_messages(spark, tables_dir).write.mode("append").partitionBy("topic").parquet(out)
-    published = spark.read.parquet(out)
-    published.groupBy("topic").agg(F.count(F.lit(1)).alias("sent")).write.mode("overwrite").json(
-        out + "_report")
-    return published.select("topic", "value")
+    report = publish_messages(sampled_messages(spark, tables_dir), path=out)
+    report.write.mode("overwrite").json(out + "_report")
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(out).select("topic", "value")
 
 
 _MSG = "(SELECT topic, partition, \"offset\", decode(value) AS v FROM topic_messages)"

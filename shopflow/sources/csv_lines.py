@@ -20,16 +20,23 @@ def entity_of(file_name: Column) -> Column:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line)`` without a shuffle.
+    """Read text files as ``(file_name, line_no, line)``, numbering lines exactly.
 
-    Line numbers come from each file's own position: files are read whole
-    (one task per file) so numbering is exact; very large inputs should be
-    stored as numbered lines instead.
+    Files are read by Spark's splittable text reader, so a large file is
+    spread over many tasks. Rows of one split arrive in file order; a split
+    is identified by its file and block start, and line numbers are running
+    counts over (block start, position in split), computed per split and
+    offset by the counts of the earlier splits of the same file.
     """
-    df = (spark.read.option("wholetext", "true").text(path)
-          .select(F.input_file_name().alias("file_name"), F.col("value")))
-    exploded = df.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    return (exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    from shopflow.operators.positions import prefix_sums
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"))
+    numbered = prefix_sums(raw, ["file_name"], ["_block", "_pos"], [F.col("_block")],
+                           {"line_no": F.lit(1)}, inclusive=True)
+    return numbered.select("file_name", "line_no", "line")
 
 
 def with_clean_line(lines: DataFrame) -> DataFrame:

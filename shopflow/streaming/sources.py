@@ -40,3 +40,34 @@ def message_stream(spark: SparkSession, path: str | None = None, pattern: str =
 def table_stream_path(tables_dir: str, name: str) -> str:
     """Stream path of one table file: a one-file glob (file streams need a folder or glob)."""
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def publish_messages(messages: DataFrame, path: str | None = None,
+                     kafka_options: dict[str, str] | None = None, partitions: int = 3) -> DataFrame:
+    """Publish ``(topic, value)`` messages; returns what was sent per topic.
+
+    With ``kafka_options`` the messages go to Kafka, which assigns partitions
+    and offsets. Otherwise they are appended as envelope files under ``path``
+    (one folder per topic) that ``message_stream`` reads: the partition comes
+    from a hash of the value, and offsets continue after the largest offset
+    already published, numbered without a sort (``with_row_index``).
+    """
+    from shopflow.operators.sampling import with_row_index
+    if kafka_options:
+        messages.select("topic", "value").write.format("kafka").options(**kafka_options).save()
+        return messages.groupBy("topic").agg(F.count(F.lit(1)).alias("sent"))
+    spark = messages.sparkSession
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    exists = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root)
+    start = 0
+    if exists:
+        last = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+        start = 0 if last is None else last + 1
+    numbered, _ = with_row_index(messages.select("topic", "value"), "_i")
+    envelopes = numbered.select(
+        "topic", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.col("_i") + F.lit(start)).alias("offset"), F.lit(None).cast("binary").alias("key"), "value",
+        F.current_timestamp().alias("timestamp"))
+    envelopes.write.mode("append").partitionBy("topic").parquet(path)
+    return messages.groupBy("topic").agg(F.count(F.lit(1)).alias("sent"))

@@ -43,3 +43,21 @@ def test_customer_keys_and_reload(spark, tmp_path):
     table = versioned.read_latest(spark, path)
     assert set(table.columns) >= {"personal_info", "device_info", "location_info"}
     assert table.select(F.col("personal_info.first_name")).count() == 2
+
+
+def test_read_text_lines_numbers_lines_across_splits(spark, tmp_path):
+    from shopflow.sources.csv_lines import read_text_lines
+    # Made-up files: one large enough to be split, one with CRLF and blank lines.
+    big = [f'{i},name {i},"quoted, {i}"' for i in range(60000)]
+    (tmp_path / "big.csv").write_text("\n".join(big) + "\n", encoding="utf-8")
+    (tmp_path / "small.csv").write_bytes(b"h1,h2\r\na,b\r\n\r\nc,d\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        got = read_text_lines(spark, str(tmp_path / "*.csv")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.file_name.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
+    assert sorted(by_file["big.csv"]) == [(i + 1, line) for i, line in enumerate(big)]
+    assert sorted(by_file["small.csv"]) == [(1, "h1,h2"), (2, "a,b"), (3, ""), (4, "c,d")]

@@ -54,3 +54,20 @@ def test_sample_clicks_draws_exactly_n_rows_of_the_feed(spark, sf_dir):
     assert s.drop("draw").subtract(feed).count() == 0
     again = m.sample_clicks(spark, sf_dir, n=500, seed=3)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_published_envelopes_stream_back(spark, sf_dir, tmp_path):
+    from shopflow.streaming import jobs
+    from shopflow.streaming.sources import publish_messages
+    msgs = m.sampled_messages(spark, sf_dir, draws={"customer": 50, "product": 40, "transactions": 30,
+                                                    "click_stream": 60})
+    path = str(tmp_path / "envelopes")
+    sent = {r.topic: r.sent for r in publish_messages(msgs, path=path).collect()}
+    assert sum(sent.values()) <= 180 and sent["customer"] <= 50
+    publish_messages(msgs.limit(5), path=path)
+    back = jobs.capture_stream(spark, path, str(tmp_path / "captured"))
+    rows = back.collect()
+    assert len(rows) == sum(sent.values()) + 5
+    assert len({(r.topic, r.partition, r.offset) for r in rows}) == len(rows)
+    decoded = jobs.ingest_landing(spark, path, str(tmp_path / "landing"))
+    assert decoded.count() == len(rows)
