@@ -72,6 +72,18 @@ class Entity:
             for f in self.fields
         ])
 
+    def avro_schema_json(self) -> str:
+        """The wire record schema as an Avro schema document."""
+        import json
+        fields = []
+        for f in self.fields:
+            t = f.wire_type if not f.nullable else ["null", f.wire_type]
+            field = {"name": f.name, "type": t}
+            if f.default is not None:
+                field["default"] = f.default
+            fields.append(field)
+        return json.dumps({"type": "record", "name": self.schema_name, "fields": fields})
+
     def text_schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, T.StringType(), True) for f in self.fields])
 

@@ -65,3 +65,8 @@ def null_profile(df: DataFrame) -> DataFrame:
     """Nulls per column as ``(column_name, null_count)``, in one pass."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
     return counts.unpivot([], df.columns, "column_name", "null_count")
+
+
+def flatten_struct(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Promote a struct column's fields to top-level columns (``keep`` first)."""
+    return df.select(*keep, f"{column}.*")

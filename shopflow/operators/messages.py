@@ -76,13 +76,34 @@ def row_key_text(record: Column, entity: Entity, numeric_key: bool) -> Column:
     return F.when(raw.isNotNull() & ~raw.isin(*KEY_NULL_TOKENS), raw)
 
 
-def encode_rows(df: DataFrame, entity: Entity, topic: str | None = None) -> DataFrame:
-    """One message per row: ``topic`` and ``value``, UTF-8 JSON of the wire fields.
+def encode_rows(df: DataFrame, entity: Entity, topic: str | None = None, codec: str = "json") -> DataFrame:
+    """One message per row: ``topic`` and ``value`` holding the wire fields.
 
-    Nulls are written as JSON null so decoding gives every field back.
+    ``json`` (default) writes UTF-8 JSON with nulls as JSON null, so decoding
+    gives every field back. ``avro`` writes one bare Avro record in the wire
+    schema and needs the spark-avro package on the classpath.
     """
-    body = to_json_keep_nulls(F.struct(*[F.col(n) for n in entity.names]))
-    return df.select(F.lit(topic or entity.name).alias("topic"), F.encode(body, "UTF-8").alias("value"))
+    record = F.struct(*[F.col(n) for n in entity.names])
+    if codec == "avro":
+        from pyspark.sql.avro.functions import to_avro
+        wire = F.struct(*[F.col(f.name).cast("double" if f.wire_type == "double" else "string").alias(f.name)
+                          for f in entity.fields])
+        value = to_avro(wire, entity.avro_schema_json())
+    elif codec == "json":
+        value = F.encode(to_json_keep_nulls(record), "UTF-8")
+    else:
+        raise ValueError(f"unknown codec {codec!r}")
+    return df.select(F.lit(topic or entity.name).alias("topic"), value.alias("value"))
+
+
+def decode_avro(messages: DataFrame, entity: Entity) -> DataFrame:
+    """Decode bare Avro records of one topic; undecodable values give nulls.
+
+    Needs the spark-avro package on the classpath.
+    """
+    from pyspark.sql.avro.functions import from_avro
+    decoded = from_avro(F.col("value"), entity.avro_schema_json(), {"mode": "PERMISSIVE"})
+    return messages.select("partition", "offset", decoded.alias("r")).select("partition", "offset", "r.*")
 
 
 def conform_records(records: DataFrame, entity: Entity, required: tuple[str, ...] | None = None,

@@ -99,8 +99,9 @@ def parse_landed(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame
     """(accepted rows with typed fields, rejected lines with reason)."""
     body = clean.drop_header_rows(lines, "payload", HEADER_WORD).select("file_name", "line_no", "payload")
     parsed = _with_attempt(body, entity.names)
-    accepted = parsed.filter(F.col("attempt") > 0).select(
-        "file_name", "line_no", *typed_fields(F.col("r"), entity))
+    typed = parsed.filter(F.col("attempt") > 0).select(
+        "file_name", "line_no", F.struct(*typed_fields(F.col("r"), entity)).alias("record"))
+    accepted = clean.flatten_struct(typed, "record", keep=["file_name", "line_no"])
     rejected = parsed.filter(F.col("attempt") == 0).select(
         "file_name", "line_no", "payload", F.lit("bad_json").alias("reason"))
     return accepted, rejected

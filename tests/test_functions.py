@@ -144,3 +144,11 @@ def test_scale_rows_small_table_example(spark):
     df = spark.createDataFrame([(i, f"r{i}") for i in range(1, 5)], "seq long, v string")
     assert scale_rows(df, 2.5).count() == 10
     assert sorted(r.seq for r in scale_rows(df, 0.5).collect()) == [1, 2]
+
+
+def test_avro_schema_document_lists_wire_fields():
+    import json
+    from shopflow.entities import CLICK_STREAM
+    doc = json.loads(CLICK_STREAM.avro_schema_json())
+    assert doc["name"] == "click_stream_schema" and [f["name"] for f in doc["fields"]] == CLICK_STREAM.names
+    assert doc["fields"][5]["type"] == ["null", "string"]
