@@ -51,13 +51,15 @@ def upsert_last_write_wins(current: DataFrame | None, updates: DataFrame, key: s
     batch's keys (broadcast when their measured size allows), so the large
     table is read once and never shuffled; only touched keys are re-reduced.
     """
-    from shopflow.operators.joins import join_small
+    from shopflow.operators.joins import broadcast_fits
     winners = latest_by_key(updates, key, seq, keep_order=True)
     if current is None:
         return winners
     keys = winners.select(key)
-    untouched = join_small(current, keys, key, "left_anti")
-    touched = join_small(current, keys, key, "left_semi")
+    if broadcast_fits(keys):
+        keys = F.broadcast(keys)
+    untouched = current.join(keys, key, "left_anti")
+    touched = current.join(keys, key, "left_semi")
     contested = latest_by_key(touched.unionByName(winners), key, seq, keep_order=True)
     return untouched.unionByName(contested)
 
