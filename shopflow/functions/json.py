@@ -64,3 +64,14 @@ def parse_numbers(text: Column, names) -> Column:
     fields = [T.StructField(n, T.DoubleType(), True) for n in names]
     schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
     return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def json_string_field(variant: Column, name: str) -> Column:
+    """A top-level field of a parsed VARIANT when it is a JSON string, else null."""
+    field = F.variant_get(variant, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(variant, f"$.{name}", "string"))
+
+
+def is_json_object(variant: Column) -> Column:
+    """True when a VARIANT parsed from text holds a JSON object."""
+    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))

@@ -81,9 +81,10 @@ STREAM_CLICK_SESSIONS_KEYED_SQL = (
     f"WITH j AS (SELECT partition, \"offset\", \"timestamp\", CAST(CASE WHEN {_OBJ} THEN v END AS JSON) AS j "
     f"FROM {_MSG} WHERE topic = 'click_stream' AND {_OBJ}) SELECT "
     + ", ".join(f"j ->> '{n}' AS {n}" for n in CLICK_STREAM.names)
-    + " FROM j WHERE (j ->> 'session_id') <> '' QUALIFY row_number() OVER (PARTITION BY j ->> 'session_id' "
+    + " FROM j WHERE json_type(j -> 'session_id') = 'VARCHAR' AND (j ->> 'session_id') <> '' QUALIFY row_number() OVER (PARTITION BY j ->> 'session_id' "
     "ORDER BY \"timestamp\" DESC, partition DESC, \"offset\" DESC) = 1")
 STREAM_EVENT_NAME_COUNTS_SQL = (
-    f"SELECT coalesce(CAST(j ->> 'event_name' AS VARCHAR), 'Unknown') AS label, CAST(count(*) AS BIGINT) AS n "
+    f"SELECT coalesce(CASE WHEN json_type(j -> 'event_name') = 'VARCHAR' THEN j ->> 'event_name' END, 'Unknown') "
+    f"AS label, CAST(count(*) AS BIGINT) AS n "
     f"FROM (SELECT CAST(CASE WHEN {_OBJ} THEN v END AS JSON) AS j FROM {_MSG} WHERE topic = 'click_stream' "
     f"AND {_OBJ}) GROUP BY 1")

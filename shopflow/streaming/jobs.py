@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.entities import CLICK_STREAM, ENTITIES, NUMERIC_KEYS, Entity
-from shopflow.functions.json import is_object, parse_object
+from shopflow.functions.json import is_json_object, json_string_field
 from shopflow.operators.keyed import latest_by_key, upsert_last_write_wins
 from shopflow.operators.messages import decode_by_topic, decode_record, row_key_text, value_text
 from shopflow.operators.once import with_columns_once
@@ -88,15 +88,23 @@ def ingest_landing(spark: SparkSession, source: str, out: str, entities: Mapping
 
 # --- keyed tables --------------------------------------------------------------
 
-def _keyed_rows(stream: DataFrame, entity: Entity, null_tokens) -> DataFrame:
-    """Decodable messages of one topic with their row key and arrival order."""
+def _keyed_rows(stream: DataFrame, entity: Entity, null_tokens, string_key: bool = False) -> DataFrame:
+    """Decodable messages of one topic with their row key and arrival order.
+
+    With ``string_key`` a text key must be a JSON string in the message.
+    """
     text = value_text(F.col("value"))
     ok, record = decode_record(text, entity)
+    once = {"ok": ok, "r": record}
+    if string_key:
+        once["_sk"] = json_string_field(F.try_parse_json(text), entity.key)
     rows = with_columns_once(stream.filter(F.col("topic") == entity.name).select(
-        "partition", "offset", "timestamp", "value"), {"ok": ok, "r": record})
+        "partition", "offset", "timestamp", "value"), once)
     key = row_key_text(F.col("r"), entity, NUMERIC_KEYS[entity.name])
     if not NUMERIC_KEYS[entity.name]:
         key = F.when(~F.col(f"r.{entity.key}").isin(*null_tokens), key)
+    if string_key:
+        key = F.when(F.col("_sk").isNotNull(), key)
     arrival = F.struct("timestamp", "partition", "offset")
     return rows.select(F.col("ok"), key.alias("row_key"), arrival.alias("arrival"),
                        *[F.col(f"r.{f.name}").alias(f.name) for f in entity.value_fields])
@@ -114,7 +122,7 @@ def _flat(df: DataFrame, entity: Entity) -> DataFrame:
 
 def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
                         entities: Mapping[str, Entity] = ENTITIES, null_tokens=KEY_NULL_TOKENS,
-                        max_files_per_trigger: int | None = None) -> dict[str, str]:
+                        max_files_per_trigger: int | None = None, string_key: bool = False) -> dict[str, str]:
     """Carry streamed messages into one keyed table per entity; latest arrival wins.
 
     Arrival order is (timestamp, partition, offset), so late messages cannot
@@ -133,7 +141,7 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
             path = paths[topic]
             if batch_id in versioned.committed_versions(spark, path):
                 continue
-            rows = _keyed_rows(batch, entity, null_tokens).persist()
+            rows = _keyed_rows(batch, entity, null_tokens, string_key).persist()
             accepted = F.col("ok") & F.col("row_key").isNotNull()
             good = rows.filter(accepted).drop("ok")
             reason = F.when(~F.col("ok"), F.lit("bad_payload")).otherwise(F.lit("bad_key"))
@@ -175,7 +183,7 @@ def click_sessions(spark: SparkSession, source: str, out: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming upsert of click messages into the session-keyed click table."""
     paths = upsert_keyed_tables(spark, source, out, {"click_stream": CLICK_STREAM}, null_tokens=("",),
-                                max_files_per_trigger=max_files_per_trigger)
+                                max_files_per_trigger=max_files_per_trigger, string_key=True)
     table = keyed_table(spark, paths["click_stream"], CLICK_STREAM)
     if table is None:
         return spark.createDataFrame([], ", ".join(f"{n} string" for n in CLICK_STREAM.names))
@@ -194,9 +202,9 @@ def event_name_counts(spark: SparkSession, source: str, out: str,
     """
     stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     text = value_text(F.col("value"))
-    parsed = stream.filter(F.col("topic") == "click_stream").select(parse_object(text, ["event_name"]).alias("p"))
-    labels = parsed.filter(is_object(F.col("p"))).select(
-        F.coalesce(F.col("p.event_name"), F.lit("Unknown")).alias("label"))
+    parsed = stream.filter(F.col("topic") == "click_stream").select(F.try_parse_json(text).alias("v"))
+    labels = parsed.filter(is_json_object(F.col("v"))).select(
+        F.coalesce(json_string_field(F.col("v"), "event_name"), F.lit("Unknown")).alias("label"))
     counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     path = f"{out}/counts"
 

@@ -65,3 +65,21 @@ def test_click_sessions_survive_restart(spark, sf_dir, duck):
     def run(src, out):
         return jobs.click_sessions(spark, src, out, max_files_per_trigger=1)
     assert_same(_staged_run(spark, sf_dir, run), duck, st.STREAM_CLICK_SESSIONS_KEYED_SQL)
+
+
+def test_stream_type_rules_on_made_up_messages(spark, tmp_path):
+    import datetime as dt
+    # Made-up click messages: odd types, an empty key, a truncated value, an unknown topic.
+    t0 = dt.datetime(2020, 1, 1)
+    vals = ['{"session_id": "s1", "event_name": "CLICK"}', '{"session_id": "s1", "event_name": 5}',
+            '{"session_id": 7, "event_name": "VIEW"}', '{"session_id": "", "event_name": "VIEW"}',
+            '{"session_id": "s2", "event_name": "VIEW", "event_id": "e"', '{"session_id": "s2"}']
+    rows = [("click_stream", 0, i, None, v.encode(), t0 + dt.timedelta(seconds=i)) for i, v in enumerate(vals)]
+    rows.append(("click-stream", 0, 0, None, vals[0].encode(), t0))
+    src = str(tmp_path / "src")
+    spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, "
+                                "timestamp timestamp").write.parquet(src)
+    counts = {r.label: r.n for r in jobs.event_name_counts(spark, src, str(tmp_path / "c")).collect()}
+    assert counts == {"CLICK": 1, "Unknown": 2, "VIEW": 2}
+    sessions = {r.session_id: r.event_name for r in jobs.click_sessions(spark, src, str(tmp_path / "s")).collect()}
+    assert sessions == {"s1": "5", "s2": None}
