@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,14 @@ def bulk_load_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     Loaded fields are text; empty fields are '' and count as their own label.
     """
     root = work_path(spark, "bulk_dashboard")
-    tables = {}
-    for name, entity in ENTITIES.items():
+
+    def load(name: str) -> DataFrame:
         lines = source_lines(spark, tables_dir, f"{name}/")
-        tables[name] = load_lines(lines, entity, f"{root}/{name}")
+        return load_lines(lines, ENTITIES[name], f"{root}/{name}")
+
+    # The four loads are independent Spark jobs; submitting them together lets
+    # small ones share the cluster instead of waiting in line.
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        tables = dict(zip(ENTITIES, pool.map(load, ENTITIES)))
     customers = tables["customer"].withColumn("customer_id", F.col("customer_id").cast("bigint"))
     return dashboard_numbers(customers, tables["product"], tables["transactions"], tables["click_stream"])

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.joins import join_small
 from shopflow.operators.positions import integer_buckets, line_buckets, prefix_sums
 from shopflow.session import work_path
 from shopflow.sinks.text import write_copies_with_header, write_lines_with_header
@@ -242,7 +243,8 @@ def chunk_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     keys = keyed.groupBy("entity", "_b", "_nb", "_kind").agg(F.lit(1).alias("_one"))
     ranked = prefix_sums(keys, ["entity"], ["_b", "_nb", "_kind"], [F.floor(F.col("_b") / 65536)],
                          {"chunk": F.col("_one")})
-    chunked = keyed.join(ranked.select("entity", "_b", "_nb", "_kind", "chunk"), ["entity", "_b", "_nb", "_kind"])
+    chunked = join_small(keyed, ranked.select("entity", "_b", "_nb", "_kind", "chunk"),
+                         ["entity", "_b", "_nb", "_kind"])
     return chunked.select("entity", F.col("chunk").cast("int").alias("chunk"), "file_name", "line_no", "line")
 
 

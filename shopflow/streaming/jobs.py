@@ -10,6 +10,7 @@ overwrites its own output instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,23 +136,28 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
     stream = stream.filter(F.col("topic").isin(*entities))
     paths = {t: f"{out}/tables/{t}" for t in entities}
 
+    def merge_one(batch: DataFrame, batch_id: int, topic: str) -> None:
+        entity = entities[topic]
+        path = paths[topic]
+        if batch_id in versioned.committed_versions(spark, path):
+            return
+        rows = _keyed_rows(batch, entity, null_tokens, string_key).persist()
+        accepted = F.col("ok") & F.col("row_key").isNotNull()
+        good = rows.filter(accepted).drop("ok")
+        reason = F.when(~F.col("ok"), F.lit("bad_payload")).otherwise(F.lit("bad_key"))
+        bad = rows.filter(~accepted).select("arrival", reason.alias("reason"))
+        current = versioned.read_latest(spark, path, before=batch_id)
+        merged = upsert_last_write_wins(None if current is None else _flat(current, entity), good,
+                                        "row_key", "arrival")
+        versioned.write_version(_nested(merged, entity), path, batch_id)
+        bad.write.mode("overwrite").parquet(f"{out}/rejects/topic={topic}/batch_id={batch_id}")
+        rows.unpersist()
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for topic, entity in entities.items():
-            path = paths[topic]
-            if batch_id in versioned.committed_versions(spark, path):
-                continue
-            rows = _keyed_rows(batch, entity, null_tokens, string_key).persist()
-            accepted = F.col("ok") & F.col("row_key").isNotNull()
-            good = rows.filter(accepted).drop("ok")
-            reason = F.when(~F.col("ok"), F.lit("bad_payload")).otherwise(F.lit("bad_key"))
-            bad = rows.filter(~accepted).select("arrival", reason.alias("reason"))
-            current = versioned.read_latest(spark, path, before=batch_id)
-            merged = upsert_last_write_wins(None if current is None else _flat(current, entity), good,
-                                            "row_key", "arrival")
-            versioned.write_version(_nested(merged, entity), path, batch_id)
-            bad.write.mode("overwrite").parquet(f"{out}/rejects/topic={topic}/batch_id={batch_id}")
-            rows.unpersist()
+        # Each entity's table is independent; their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+            list(pool.map(lambda t: merge_one(batch, batch_id, t), list(entities)))
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
