@@ -39,9 +39,11 @@ def uniform_unit(seed: int, draw: Column) -> Column:
     return bits.cast("double") / float(1 << 53)
 
 
-def sample_with_replacement(df: DataFrame, n: int, seed: int = 1, draw_col: str = "draw") -> DataFrame:
+def sample_with_replacement(df: DataFrame, n: int | None, seed: int = 1, draw_col: str = "draw") -> DataFrame:
     """Exactly ``n`` rows drawn uniformly with replacement, tagged 0..n-1.
 
+    ``n=None`` draws as many rows as the table holds.
+
     Each draw picks a row position from a seeded hash, independent of how the
     draws are partitioned; the draws are joined to the numbered rows on
     position, so a row drawn k times appears k times.
@@ -50,6 +52,7 @@ def sample_with_replacement(df: DataFrame, n: int, seed: int = 1, draw_col: str
     if total == 0:
         raise ValueError("cannot sample from an empty table")
     spark = df.sparkSession
+    n = total if n is None else n
     draws = spark.range(n).select(F.col("id").alias(draw_col))
     draws = draws.withColumn("_pos", F.floor(uniform_unit(seed, F.col(draw_col)) * total).cast("bigint"))
     return join_small(indexed, draws, "_pos").drop("_pos")

@@ -103,8 +103,7 @@ def sampled_messages(spark: SparkSession, tables_dir: str, seed: int = 1,
     out = None
     for name, entity in entities.items():
         feed = read_table(spark, tables_dir, FEEDS[name])
-        n = (draws or {}).get(name) or feed.count()
-        drawn = sample_with_replacement(feed, n, seed)
+        drawn = sample_with_replacement(feed, (draws or {}).get(name), seed)
         tokens = {"event_metadata": NULL_TOKENS} if name == "click_stream" else None
         conformed = conform_records(drawn, entity, null_tokens=tokens)
         key = F.col(entity.key)

@@ -50,9 +50,9 @@ def publish_messages(messages: DataFrame, path: str | None = None,
     and offsets. Otherwise they are appended as envelope files under ``path``
     (one folder per topic) that ``message_stream`` reads: the partition comes
     from a hash of the value, and offsets continue after the largest offset
-    already published, numbered without a sort (``with_row_index``).
+    already published. Offsets are unique and rising but not dense, so they
+    are assigned in the same pass that writes the messages.
     """
-    from shopflow.operators.sampling import with_row_index
     if kafka_options:
         messages.select("topic", "value").write.format("kafka").options(**kafka_options).save()
         return messages.groupBy("topic").agg(F.count(F.lit(1)).alias("sent"))
@@ -64,10 +64,10 @@ def publish_messages(messages: DataFrame, path: str | None = None,
     if exists:
         last = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
         start = 0 if last is None else last + 1
-    numbered, _ = with_row_index(messages.select("topic", "value"), "_i")
-    envelopes = numbered.select(
+    envelopes = messages.select(
         "topic", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.col("_i") + F.lit(start)).alias("offset"), F.lit(None).cast("binary").alias("key"), "value",
-        F.current_timestamp().alias("timestamp"))
+        (F.monotonically_increasing_id() + F.lit(start)).alias("offset"), F.lit(None).cast("binary").alias("key"),
+        "value", F.current_timestamp().alias("timestamp"))
     envelopes.write.mode("append").partitionBy("topic").parquet(path)
-    return messages.groupBy("topic").agg(F.count(F.lit(1)).alias("sent"))
+    written = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).filter(F.col("offset") >= start)
+    return written.groupBy("topic").agg(F.count(F.lit(1)).alias("sent"))
