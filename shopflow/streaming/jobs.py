@@ -26,12 +26,21 @@ from shopflow.streaming.sources import message_stream
 KEY_NULL_TOKENS = ("", "nan")
 
 
+# How the stream jobs run. By default each run processes everything available
+# and stops (catch-up runs, also used by the tests); set a processing-time
+# trigger, for example {"processingTime": "30 seconds"}, to keep a job running
+# as a service. A running service is not awaited; its sinks fill as batches
+# commit.
+TRIGGER: dict = {"availableNow": True}
+
+
 def _run(writer, checkpoint: str) -> None:
-    """Process everything available, in as many micro-batches as the source gives."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    """Start the query with ``TRIGGER``; a catch-up run is awaited to the end."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(**TRIGGER).start()
+    if TRIGGER.get("availableNow") or TRIGGER.get("once"):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
 
 
 # --- source and fan-out --------------------------------------------------------
