@@ -286,3 +286,16 @@ OVERSAMPLE_TO_BYTES_SQL = (
     f"SELECT CAST(unnest(range(k.c)) AS INTEGER) AS copy, file_name, line_no, line FROM x, k UNION ALL "
     f"SELECT CAST(k.c AS INTEGER) AS copy, file_name, line_no, line FROM x, k "
     f"WHERE NOT k.big AND upto <= {OVERSAMPLE_TARGET_BYTES} - k.h - k.c * k.d")
+SPLIT_INTO_CHUNKS_SQL = (
+    f"WITH s AS {_LINES}, "
+    f"h AS (SELECT entity, arg_min(bytes, file_name) AS h FROM s WHERE line_no = 1 GROUP BY entity), "
+    f"d AS (SELECT s.*, {CHUNK_BYTES} - h.h AS p, CASE WHEN bytes > {CHUNK_BYTES} - h.h THEN 1 ELSE 0 END AS big "
+    f"FROM s JOIN h USING (entity) WHERE line_no <> 1), "
+    f"m AS (SELECT entity, max(CASE WHEN big = 0 THEN bytes END) AS m, any_value(p) AS p FROM d GROUP BY entity), "
+    f"g AS (SELECT entity, CASE WHEN m IS NULL THEN p ELSE greatest(1, p - m + 1) END AS g FROM m), "
+    f"w AS (SELECT d.*, coalesce(sum(bytes) OVER (PARTITION BY entity ORDER BY file_name, line_no "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start, sum(big) OVER (PARTITION BY entity "
+    f"ORDER BY file_name, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nb FROM d), "
+    f"k AS (SELECT w.*, floor(start / g.g) AS b, 1 - big AS kind FROM w JOIN g USING (entity)) "
+    f"SELECT entity, CAST(dense_rank() OVER (PARTITION BY entity ORDER BY b, nb, kind) - 1 AS INTEGER) AS chunk, "
+    f"file_name, line_no FROM k")

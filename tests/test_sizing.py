@@ -75,3 +75,7 @@ def test_grown_files_hold_header_then_rows_in_order(spark, sf_dir, tmp_path):
         want = [r.line for r in rows.filter(F.col("entity") == entity).orderBy("copy", "file_name", "line_no")
                 .select("line").collect()]
         assert got[0] == header and got[1:] == want
+
+
+def test_split_into_chunks_matches_serial_sql(spark, sf_dir, duck):
+    assert_same(z.split_into_chunks(spark, sf_dir), duck, z.SPLIT_INTO_CHUNKS_SQL)
