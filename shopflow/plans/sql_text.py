@@ -1,4 +1,4 @@
-"""Shared DuckDB text fragments for the reference SQL of the jobs."""
+"""Shared DuckDB text fragments for the SQL that states each job's result."""
 
 from __future__ import annotations
 
