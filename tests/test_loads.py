@@ -13,6 +13,7 @@ def _lines(spark, name, rows):
 
 
 def test_click_defaults_and_last_event_per_session(spark, tmp_path):
+    # Made-up click file: short rows, an empty key, a repeated header and a blank line.
     header = ",".join(CLICK_STREAM.names)
     lines = _lines(spark, "click_stream/a.csv", [header, "s1,click", "s2,,,,,", "s3,view,t,e1,WEB,m",
                                                  "s3,purchase,t2,e2,WEB,", ",x,y,z,w,v", header, ""])
@@ -26,6 +27,7 @@ def test_click_defaults_and_last_event_per_session(spark, tmp_path):
 
 
 def test_customer_keys_and_reload(spark, tmp_path):
+    # Made-up customer file: keys 12 and 12.0, a short row, empty and fractional keys, an extra field.
     header = ",".join(CUSTOMER.names)
     base = ["F", "L", "u", "e", "F", "2000-01-01", "iOS", "d", "v", "1.5", "2.5", '"City, Province"', "C", "2020-01-01"]
     rows = [header, "12," + ",".join(base), "12.0," + ",".join(["G"] + base[1:]), header,
