@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.joins import join_small
 from shopflow.operators.positions import integer_buckets, line_buckets, prefix_sums
 from shopflow.session import work_path
-from shopflow.sinks.text import write_copies_with_header, write_lines_with_header
+from shopflow.sinks.text import write_copies_with_header, write_lines_with_header, write_ordered_with_header
 from shopflow.sources.csv_lines import entity_of, line_bytes, with_clean_line
 from shopflow.sources.tables import read_table
 
@@ -186,8 +186,8 @@ def oversample_to_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_copies_with_header(data, head["line"].rstrip("\r"), work_path(spark, "oversampled"), copies,
                                  lead_bytes=target - h - copies * d)
     elif d:
-        write_copies_with_header(data, head["line"].rstrip("\r"), work_path(spark, "oversampled"), 1,
-                                 lead_rows=0)
+        # Already at or above the target: the data once, written in parallel.
+        write_ordered_with_header(data, head["line"].rstrip("\r"), work_path(spark, "oversampled"))
     return out
 
 

@@ -76,3 +76,18 @@ def write_copies_with_header(block: DataFrame, header: str, out: str, copies: in
         "file_name", "line_no")
     lines = ordered.mapInArrow(_copies_generator(header, copies, lead_rows, lead_bytes), "line string")
     lines.write.mode("errorifexists").text(out)
+
+
+def write_ordered_with_header(lines: DataFrame, header: str, out: str, partitions: int | None = None) -> None:
+    """Write ordered lines of any size as part files whose concatenation is one file.
+
+    Lines are range-partitioned by (file, line), so part files in name order
+    hold consecutive runs; the header sorts before every line and opens the
+    first part only. Writing runs in parallel across all parts.
+    """
+    spark = lines.sparkSession
+    head = spark.createDataFrame([("", 0, header)], "file_name string, line_no long, line string")
+    both = lines.select("file_name", "line_no", "line").unionByName(head)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = both.repartitionByRange(n, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    ordered.select("line").write.mode("errorifexists").text(out)

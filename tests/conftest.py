@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,8 +12,9 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    checkpoints = tempfile.mkdtemp(prefix="shopflow-test-")
+def spark(tmp_path_factory):
+    # pytest's own temporary folders: it keeps only the latest few runs.
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
     session = (SparkSession.builder.master("local[4]").appName("shopflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")

@@ -79,3 +79,18 @@ def test_grown_files_hold_header_then_rows_in_order(spark, sf_dir, tmp_path):
 
 def test_split_into_chunks_matches_serial_sql(spark, sf_dir, duck):
     assert_same(z.split_into_chunks(spark, sf_dir), duck, z.SPLIT_INTO_CHUNKS_SQL)
+
+
+def test_ordered_parts_concatenate_to_one_file(spark, sf_dir, tmp_path):
+    import glob
+    from shopflow.sinks.text import write_ordered_with_header
+    lines = z._source(spark, sf_dir, "product/").filter("line_no <> 1")
+    out = str(tmp_path / "ordered")
+    write_ordered_with_header(lines, "HEADER", out, partitions=5)
+    text = ""
+    for f in sorted(glob.glob(out + "/part-*")):
+        with open(f, encoding="utf-8", newline="") as fh:
+            text += fh.read()
+    got = text.split("\n")[:-1]
+    want = [r.line for r in lines.orderBy("file_name", "line_no").collect()]
+    assert got[0] == "HEADER" and got[1:] == want
