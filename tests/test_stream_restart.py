@@ -1,7 +1,6 @@
 """Streams over several files, stopped and restarted, equal one batch run."""
 
 import os
-import tempfile
 
 from pyspark.sql import functions as F
 
@@ -20,8 +19,8 @@ def _write_parts(spark, sf_dir, folder, parts):
         tagged.filter(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part{p}")
 
 
-def _staged_run(spark, sf_dir, run):
-    root = tempfile.mkdtemp(prefix="stream-restart-")
+def _staged_run(spark, sf_dir, run, root):
+    root = str(root)
     source = os.path.join(root, "source")
     out = os.path.join(root, "out")
     _write_parts(spark, sf_dir, source, [0, 1])
@@ -30,30 +29,30 @@ def _staged_run(spark, sf_dir, run):
     return run(f"{source}/*", out)
 
 
-def test_keyed_tables_survive_restart(spark, sf_dir, duck):
+def test_keyed_tables_survive_restart(spark, sf_dir, duck, tmp_path):
     def run(src, out):
         paths = jobs.upsert_keyed_tables(spark, src, out, ENTITIES, max_files_per_trigger=1)
         return jobs.keyed_positions(spark, paths)
-    assert_same(_staged_run(spark, sf_dir, run), duck, st.STREAM_TO_KEYED_TABLES_SQL)
+    assert_same(_staged_run(spark, sf_dir, run, tmp_path), duck, st.STREAM_TO_KEYED_TABLES_SQL)
 
 
-def test_event_counts_survive_restart(spark, sf_dir, duck):
+def test_event_counts_survive_restart(spark, sf_dir, duck, tmp_path):
     def run(src, out):
         return jobs.event_name_counts(spark, src, out, max_files_per_trigger=1)
-    assert_same(_staged_run(spark, sf_dir, run), duck, st.STREAM_EVENT_NAME_COUNTS_SQL)
+    assert_same(_staged_run(spark, sf_dir, run, tmp_path), duck, st.STREAM_EVENT_NAME_COUNTS_SQL)
 
 
-def test_fan_out_adds_no_duplicates_on_rerun(spark, sf_dir, duck):
+def test_fan_out_adds_no_duplicates_on_rerun(spark, sf_dir, duck, tmp_path):
     def run(src, out):
         return jobs.fan_out_by_topic(spark, src, out, max_files_per_trigger=1)
-    result = _staged_run(spark, sf_dir, run)
+    result = _staged_run(spark, sf_dir, run, tmp_path)
     assert_same(result, duck, st.STREAM_FAN_OUT_BY_TOPIC_SQL)
 
 
-def test_landing_neither_loses_nor_repeats(spark, sf_dir, duck):
+def test_landing_neither_loses_nor_repeats(spark, sf_dir, duck, tmp_path):
     def run(src, out):
         return jobs.ingest_landing(spark, src, out, max_files_per_trigger=1)
-    landed = _staged_run(spark, sf_dir, run)
+    landed = _staged_run(spark, sf_dir, run, tmp_path)
     keys = landed.select("topic", "partition", "offset")
     want = ("SELECT topic, partition, \"offset\" FROM topic_messages WHERE topic IN "
             "('customer', 'product', 'transactions', 'click_stream') AND CASE WHEN json_valid(decode(value)) "
@@ -61,10 +60,10 @@ def test_landing_neither_loses_nor_repeats(spark, sf_dir, duck):
     assert_same(keys, duck, want)
 
 
-def test_click_sessions_survive_restart(spark, sf_dir, duck):
+def test_click_sessions_survive_restart(spark, sf_dir, duck, tmp_path):
     def run(src, out):
         return jobs.click_sessions(spark, src, out, max_files_per_trigger=1)
-    assert_same(_staged_run(spark, sf_dir, run), duck, st.STREAM_CLICK_SESSIONS_KEYED_SQL)
+    assert_same(_staged_run(spark, sf_dir, run, tmp_path), duck, st.STREAM_CLICK_SESSIONS_KEYED_SQL)
 
 
 def test_stream_type_rules_on_made_up_messages(spark, tmp_path):
