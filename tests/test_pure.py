@@ -86,3 +86,38 @@ def test_duckdb_csv_split_matches_the_rules(line, fields):
     got = con.execute(f"SELECT {sql_text.csv_fields('t')}, len({sql_text.csv_raw('t')}) FROM (SELECT ? AS t)",
                       [line]).fetchall()[0]
     assert got[0] == fields and got[1] == len(fields)
+
+
+def test_duckdb_iso_timestamps_follow_the_rules():
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    cases = {
+        "2019-01-06T04:04:33Z": "2019-01-06 04:04:33", "2019-01-06T04:04:33.123456Z": "2019-01-06 04:04:33.123456",
+        "2019-01-06T04:04:33+07:00": "2019-01-05 21:04:33", "2019-01-06 04:04:33": "2019-01-06 04:04:33",
+        "2019-01-06": "2019-01-06 00:00:00", "2019-1-6": None, "1987-02-30": None, "not-a-date": None, "": None,
+    }
+    for text, want in cases.items():
+        got = con.execute(f"SELECT CAST({sql_text.utc(sql_text.iso_ts('t'))} AS VARCHAR) FROM (SELECT ? AS t)",
+                          [text]).fetchall()[0][0]
+        assert got == want, text
+
+
+def test_duckdb_integral_keys():
+    import duckdb
+    con = duckdb.connect()
+    vals = ["12", "12.0", "12.5", "", "1.2345678E7", "abc", "-3"]
+    got = [con.execute(f"SELECT {sql_text.integral_key('t')} FROM (SELECT ? AS t)", [v]).fetchall()[0][0]
+           for v in vals]
+    assert got == [12, 12, None, None, 12345678, None, -3]
+
+
+def test_half_up_share_formula_against_exact_arithmetic():
+    import duckdb
+    from fractions import Fraction
+    con = duckdb.connect()
+    for n, total in [(1, 16), (1, 8), (3, 8), (2, 3), (1, 3), (956, 1434), (5, 200), (1, 2000)]:
+        got = con.execute(f"SELECT CAST((2000 * {n} + {total}) // (2 * {total}) AS DOUBLE) / 10").fetchall()[0][0]
+        tenths = Fraction(1000 * n, total)
+        want = float(int(tenths + Fraction(1, 2))) / 10
+        assert got == want, (n, total)
