@@ -119,3 +119,38 @@ def test_landed_parse_attempts_match_strict_json(data):
     assert len(got) == len(body)
     for r in body.itertuples():
         assert got[(r.file_name, r.line_no)] == _attempt(r.payload), (r.file_name, r.line_no)
+
+
+def _utc(text):
+    import datetime as dt
+    import re
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?", text):
+        return None
+    try:
+        value = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc)
+
+
+def test_bookings_per_year(data):
+    con, frames = data
+    years = _keyed(frames["booking_feed"], "booking_id", True)["created_at"].map(_utc).dropna().map(lambda t: t.year)
+    assert dict(con.sql(dashboard.TRANSACTIONS_PER_YEAR_SQL).fetchall()) == years.value_counts().to_dict()
+
+
+def test_events_per_hour(data):
+    con, frames = data
+    clicks = frames["click_feed"].drop_duplicates("seq")
+    hours = clicks["event_time"].map(_utc).dropna().map(lambda t: t.hour)
+    assert dict(con.sql(dashboard.EVENTS_PER_HOUR_SQL).fetchall()) == hours.value_counts().to_dict()
+
+
+def test_age_distribution(data):
+    con, frames = data
+    births = _keyed(frames["customer_feed"], "customer_id", False)["birthdate"]
+    ages = births[births.map(_utc).notna()].map(lambda b: 2024 - int(b[:4]))
+    counts = sorted(ages.value_counts().items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    assert sorted(con.sql(dashboard.CUSTOMER_AGE_DISTRIBUTION_SQL).fetchall()) == sorted(counts)
