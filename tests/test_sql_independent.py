@@ -13,15 +13,16 @@ from shopflow.plans import dashboard, source_files
 TABLES = ["customer_feed", "booking_feed", "click_feed", "source_lines"]
 
 
-@pytest.fixture(scope="module")
-def data():
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(request):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     frames = {}
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
         frames[t] = pd.read_parquet(f"{root}/{t}.parquet")
+    frames["_root"] = root
     return con, frames
 
 
@@ -110,8 +111,8 @@ def _attempt(payload):
 
 def test_landed_parse_attempts_match_strict_json(data):
     from shopflow.plans import landing
-    con, _ = data
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con, frames = data
+    root = frames["_root"]
     lines = pd.read_parquet(f"{root}/landing_lines.parquet")
     con.execute(f"CREATE OR REPLACE VIEW landing_lines AS SELECT * FROM read_parquet('{root}/landing_lines.parquet')")
     got = {(r[0], r[1]): r[3] for r in con.sql(landing.PARSE_ATTEMPTS_SQL).fetchall()}
@@ -154,3 +155,68 @@ def test_age_distribution(data):
     ages = births[births.map(_utc).notna()].map(lambda b: 2024 - int(b[:4]))
     counts = sorted(ages.value_counts().items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     assert sorted(con.sql(dashboard.CUSTOMER_AGE_DISTRIBUTION_SQL).fetchall()) == sorted(counts)
+
+
+def test_click_load_defaults_and_last_line_wins(data):
+    con, frames = data
+    lines = frames["source_lines"]
+    lines = lines[lines.file_name.str.startswith("click_stream/")].sort_values(["file_name", "line_no"])
+    headers = {r.file_name: r.line.rstrip("\r") for r in lines[lines.line_no == 1].itertuples()}
+    defaults = ["UNKNOWN_SESSION", "UNKNOWN_EVENT", "1970-01-01T00:00:00Z", "UNKNOWN_EVENT_ID", "UNKNOWN_SOURCE", "event"]
+    table = {}
+    for r in lines.itertuples():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_no == 1 or text == "" or text == headers.get(r.file_name):
+            continue
+        f = _fields(text)[:6]
+        if f[0] == "":
+            continue
+        row = f + defaults[len(f):]
+        if row[5] == "":
+            row[5] = "event"
+        table[f[0]] = tuple(row)
+    got = {r[0]: tuple(r) for r in con.sql(source_files.LOAD_CLICK_STREAM_SQL).fetchall()}
+    assert got == table
+
+
+def test_keyed_stream_winners(data):
+    import json
+    from shopflow.plans import streams
+    con, frames = data
+    root = frames["_root"]
+    msgs = pd.read_parquet(f"{root}/topic_messages.parquet")
+    con.execute(f"CREATE OR REPLACE VIEW topic_messages AS SELECT * FROM read_parquet('{root}/topic_messages.parquet')")
+    keys = {"customer": "customer_id", "product": "id", "transactions": "booking_id", "click_stream": "session_id"}
+    best = {}
+    for r in msgs.sort_values(["timestamp", "partition", "offset"]).itertuples():
+        if r.topic not in keys:
+            continue
+        try:
+            rec = json.loads(bytes(r.value).decode())
+        except ValueError:
+            continue
+        if not isinstance(rec, dict):
+            continue
+        k = rec.get(keys[r.topic])
+        if r.topic in ("customer", "product"):
+            if isinstance(k, bool) or not isinstance(k, (int, float)) or k != int(k):
+                continue
+            k = str(int(k))
+        elif not isinstance(k, str) or k in ("", "nan"):
+            continue
+        best[(r.topic, k)] = (r.partition, r.offset)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in con.sql(streams.STREAM_TO_KEYED_TABLES_SQL).fetchall()}
+    assert got == best
+
+
+def test_size_profile(data):
+    con, frames = data
+    lines = frames["source_lines"].copy()
+    lines["entity"] = lines.file_name.str.split("/").str[0]
+    lines["b"] = lines.line.map(lambda x: len(x.encode()) + 1)
+    want = {}
+    for e, g in lines.groupby("entity"):
+        d = g[g.line_no != 1]
+        want[e] = (g.file_name.nunique(), len(d), int(g.b.sum()), int(d.b.max()) if len(d) else None)
+    got = {r[0]: tuple(r[1:]) for r in con.sql(source_files.TABLE_SIZE_PROFILE_SQL).fetchall()}
+    assert got == want
