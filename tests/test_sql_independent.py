@@ -220,3 +220,108 @@ def test_size_profile(data):
         want[e] = (g.file_name.nunique(), len(d), int(g.b.sum()), int(d.b.max()) if len(d) else None)
     got = {r[0]: tuple(r[1:]) for r in con.sql(source_files.TABLE_SIZE_PROFILE_SQL).fetchall()}
     assert got == want
+
+
+def _object(text):
+    import json
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _num(v):
+    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+
+def _text(v):
+    import json
+    if v is None or isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return repr(v) if isinstance(v, float) else str(v)
+    return json.dumps(v, separators=(",", ":"))
+
+
+def test_customer_merge_types(data):
+    from shopflow.entities import CUSTOMER
+    from shopflow.plans import landing
+    con, frames = data
+    root = frames["_root"]
+    lines = pd.read_parquet(f"{root}/landing_lines.parquet")
+    con.execute(f"CREATE OR REPLACE VIEW landing_lines AS SELECT * FROM read_parquet('{root}/landing_lines.parquet')")
+    want = {}
+    for r in lines[(lines.topic == "customer") & lines.payload.notna() & (lines.payload != "processed")].itertuples():
+        rec = _object(r.payload) or _object(r.payload.replace("\\", ""))
+        if rec is None:
+            continue
+        row = []
+        for f in CUSTOMER.fields:
+            v = rec.get(f.name)
+            if f.name == "customer_id":
+                n = _num(v)
+                row.append(int(n) if n is not None and n == int(n) else None)
+            elif f.wire_type == "double":
+                row.append(_num(v))
+            else:
+                row.append(_text(v))
+        want[(r.file_name, r.line_no)] = tuple(row)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in con.sql(landing.MERGE_CUSTOMER_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    for k, row in want.items():
+        assert got[k] == row, k
+
+
+def test_load_row_counts(data):
+    con, frames = data
+    lines = frames["source_lines"].sort_values(["file_name", "line_no"])
+    headers = {r.file_name: r.line.rstrip("\r") for r in lines[lines.line_no == 1].itertuples()}
+    rules = {"customer": (15, 0, True), "product": (10, 0, True), "transactions": (14, 2, False),
+             "click_stream": (0, 0, False)}
+    want = {}
+    for r in lines.itertuples():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_no == 1 or text == "" or text == headers.get(r.file_name):
+            continue
+        entity = r.file_name.split("/")[0]
+        width, kpos, numeric = rules[entity]
+        f = _fields(text)
+        ok = len(f) >= width and len(f) > kpos and f[kpos] != "" and (not numeric or _integral(f[kpos]) is not None)
+        acc, rej = want.get(entity, (0, 0))
+        want[entity] = (acc + ok, rej + (not ok))
+    got = {r[0]: (r[1], r[2]) for r in con.sql(source_files.LOAD_ROW_COUNTS_SQL).fetchall()}
+    assert got == want
+
+
+def test_chunk_statement_obeys_the_rules(data):
+    from shopflow.plans import sizing
+    con, frames = data
+    lines = frames["source_lines"].copy()
+    lines["entity"] = lines.file_name.str.split("/").str[0]
+    lines["b"] = lines.line.map(lambda x: len(x.encode()) + 1)
+    head = {e: int(g.sort_values("file_name").b.iloc[0]) for e, g in lines[lines.line_no == 1].groupby("entity")}
+    chunks = pd.DataFrame(con.sql(sizing.SPLIT_INTO_CHUNKS_SQL).fetchall(),
+                          columns=["entity", "chunk", "file_name", "line_no"])
+    merged = chunks.merge(lines, on=["entity", "file_name", "line_no"])
+    assert len(merged) == len(lines[lines.line_no != 1])
+    for e, g in merged.sort_values(["file_name", "line_no"]).groupby("entity"):
+        assert list(g.chunk) == sorted(g.chunk) and g.chunk.min() == 0
+        assert sorted(g.chunk.unique()) == list(range(g.chunk.max() + 1))
+        for _, c in g.groupby("chunk"):
+            assert len(c) == 1 or head[e] + c.b.sum() <= sizing.CHUNK_BYTES
+
+
+def test_scale_plan(data):
+    con, frames = data
+    lines = frames["source_lines"].copy()
+    lines["entity"] = lines.file_name.str.split("/").str[0]
+    lines["b"] = lines.line.map(lambda x: len(x.encode()) + 1)
+    total = int(lines.b.sum())
+    factor = 3221225472 / total
+    want = {e: (int((g.line_no != 1).sum()), int(g.b.sum()), factor, int((g.line_no != 1).sum() * factor))
+            for e, g in lines.groupby("entity")}
+    got = {r[0]: tuple(r[1:]) for r in con.sql(source_files.SCALE_PLAN_SQL).fetchall()}
+    assert got == want
