@@ -325,3 +325,79 @@ def test_scale_plan(data):
             for e, g in lines.groupby("entity")}
     got = {r[0]: tuple(r[1:]) for r in con.sql(source_files.SCALE_PLAN_SQL).fetchall()}
     assert got == want
+
+
+def test_transaction_decoding(data):
+    from shopflow.entities import TRANSACTIONS
+    from shopflow.plans import messages
+    con, frames = data
+    root = frames["_root"]
+    msgs = pd.read_parquet(f"{root}/topic_messages.parquet")
+    con.execute(f"CREATE OR REPLACE VIEW topic_messages AS SELECT * FROM read_parquet('{root}/topic_messages.parquet')")
+    want = {}
+    for r in msgs[msgs.topic == "transactions"].itertuples():
+        rec = _object(bytes(r.value).decode())
+        if rec is None:
+            continue
+        cid = rec.get("customer_id")
+        if cid is not None and (_num(cid) is None or _num(cid) != int(_num(cid))):
+            continue
+        row = []
+        for f in TRANSACTIONS.fields:
+            v = rec.get(f.name)
+            if f.name == "customer_id":
+                row.append(None if v is None else int(v))
+            elif f.wire_type == "double":
+                row.append(_num(v))
+            else:
+                row.append(_text(v))
+        want[(r.partition, r.offset)] = tuple(row)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in con.sql(messages.DECODE_TRANSACTIONS_SQL).fetchall()}
+    assert got == want
+
+
+def test_header_mapped_product_scan(data):
+    from shopflow.entities import PRODUCT
+    con, frames = data
+    lines = frames["source_lines"]
+    lines = lines[lines.file_name.str.startswith("product/")]
+    heads = {r.file_name: _fields(r.line.rstrip("\r")) for r in lines[lines.line_no == 1].itertuples()}
+    want = []
+    for r in lines.itertuples():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_no == 1 or text == "":
+            continue
+        f = _fields(text)
+        names = heads[r.file_name]
+        row = []
+        for n in PRODUCT.names:
+            v = f[names.index(n)] if n in names and names.index(n) < len(f) else None
+            row.append(v if v != "" else None)
+        want.append(tuple(row))
+    got = con.sql(source_files.CSV_SCAN_HEADER_SQL).fetchall()
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_wire_schema_inference(data):
+    import re
+    con, frames = data
+    lines = frames["source_lines"].sort_values(["file_name", "line_no"])
+    lines = lines.assign(entity=lines.file_name.str.split("/").str[0])
+    want = []
+    for e, g in lines.groupby("entity"):
+        own = {r.file_name: r.line.rstrip("\r") for r in g[g.line_no == 1].itertuples()}
+        names = _fields(own[sorted(own)[0]])
+        flags = [True] * len(names)
+        for r in g.itertuples():
+            text = r.line[:-1] if r.line.endswith("\r") else r.line
+            if r.line_no == 1 or text == "" or text == own.get(r.file_name):
+                continue
+            f = _fields(text)
+            if len(f) != len(_fields(own[r.file_name])):
+                continue
+            for i, v in enumerate(f[:len(names)]):
+                typed = v in ("", "nan", "true", "false") or re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", v)
+                flags[i] = flags[i] and bool(typed)
+        want += [(f"{e}_schema", i, n, "double" if flags[i] else "string") for i, n in enumerate(names)]
+    got = con.sql(source_files.INFER_WIRE_SCHEMA_SQL).fetchall()
+    assert sorted(got) == sorted(want)
