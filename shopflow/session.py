@@ -47,10 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running shopflow jobs")
-    local = tempfile.mkdtemp(prefix="shopflow-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    # The setting itself is a core config fixed at start-up; the context's
+    # checkpoint directory can still be set, and later calls read it back.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
