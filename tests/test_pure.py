@@ -121,3 +121,24 @@ def test_half_up_share_formula_against_exact_arithmetic():
         tenths = Fraction(1000 * n, total)
         want = float(int(tenths + Fraction(1, 2))) / 10
         assert got == want, (n, total)
+
+
+def test_entities_agree_with_the_wire_schema_table():
+    import os
+    from shopflow.entities import ENTITIES
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = pd.read_parquet(f"{root}/wire_schemas.parquet").sort_values(["topic", "position"])
+    for topic, rows in table.groupby("topic"):
+        entity = ENTITIES[topic]
+        assert entity.schema_name == rows.schema_name.iloc[0]
+        assert entity.names == list(rows.field_name)
+        assert [f.wire_type for f in entity.fields] == list(rows.wire_type)
+        assert [f.label for f in entity.fields] == list(rows.label)
+        assert [f.family for f in entity.fields] == [None if pd.isna(x) else x for x in rows.family]
+        assert entity.key == rows[rows.family.isna()].field_name.iloc[0]
+
+
+def test_version_paths_sort_by_number():
+    from shopflow.sinks.versioned import version_path
+    paths = [version_path("/t", v) for v in (10, 2, 1)]
+    assert sorted(paths) == [version_path("/t", v) for v in (1, 2, 10)]
