@@ -401,3 +401,64 @@ def test_wire_schema_inference(data):
         want += [(f"{e}_schema", i, n, "double" if flags[i] else "string") for i, n in enumerate(names)]
     got = con.sql(source_files.INFER_WIRE_SCHEMA_SQL).fetchall()
     assert sorted(got) == sorted(want)
+
+
+def test_grow_statement_counts(data):
+    from shopflow.plans import sizing
+    con, frames = data
+    lines = frames["source_lines"].copy()
+    lines["entity"] = lines.file_name.str.split("/").str[0]
+    lines["b"] = lines.line.map(lambda x: len(x.encode()) + 1)
+    factor = 3221225472 / int(lines.b.sum())
+    want = {}
+    for e, g in lines.groupby("entity"):
+        d = g[g.line_no != 1].sort_values(["file_name", "line_no"])
+        n = len(d)
+        whole, rem = divmod(int(n * factor), n)
+        for c in range(whole):
+            want[(e, c)] = (n, int(d.line_no.sum()))
+        if rem:
+            want[(e, whole)] = (rem, int(d.line_no.iloc[:rem].sum()))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in con.sql(
+        f"SELECT entity, copy, count(*), sum(line_no) FROM ({sizing.GROW_TO_TARGET_SIZE_SQL}) GROUP BY 1, 2").fetchall()}
+    assert got == want
+
+
+def test_oversample_statement_counts(data):
+    from shopflow.plans import sizing
+    con, frames = data
+    lines = frames["source_lines"]
+    lines = lines[lines.file_name.str.startswith("product/")].sort_values(["file_name", "line_no"])
+    b = lines.line.map(lambda x: len(x.encode()) + 1)
+    h = int(b[lines.line_no == 1].iloc[0])
+    d_rows = lines[lines.line_no != 1]
+    d_bytes = b[lines.line_no != 1]
+    total, target = int(d_bytes.sum()), 524288000
+    if h + total >= target:
+        want = {0: len(d_rows)}
+    else:
+        copies = (target - h) // total
+        room = target - h - copies * total
+        want = {c: len(d_rows) for c in range(copies)}
+        lead = int((d_bytes.cumsum() <= room).sum())
+        if lead:
+            want[copies] = lead
+    got = dict(con.sql(f"SELECT copy, count(*) FROM ({sizing.OVERSAMPLE_TO_BYTES_SQL}) GROUP BY 1").fetchall())
+    assert got == want
+
+
+def test_scale_statement(data):
+    from shopflow.plans import sizing
+    con, frames = data
+    feed = frames["product_feed"] if "product_feed" in frames else pd.read_parquet(
+        os.path.join(frames["_root"], "product_feed.parquet"))
+    con.execute(f"CREATE OR REPLACE VIEW product_feed AS SELECT * FROM read_parquet('{frames['_root']}/product_feed.parquet')")
+    seqs = sorted(feed.seq)
+    n = len(seqs)
+    whole, rem = divmod(int(n * 2.5), n)
+    want = {c: (n, sum(seqs)) for c in range(whole)}
+    if rem:
+        want[whole] = (rem, sum(seqs[:rem]))
+    got = {r[0]: (r[1], r[2]) for r in con.sql(
+        f"SELECT copy, count(*), sum(seq) FROM ({sizing.SCALE_PRODUCT_FEED_SQL}) GROUP BY 1").fetchall()}
+    assert got == want
