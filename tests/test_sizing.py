@@ -13,7 +13,9 @@ def test_oversample_matches_sql(spark, sf_dir, duck):
 
 
 def test_grow_matches_sql(spark, sf_dir, duck):
-    assert_same_summary(z.grow_to_target_size(spark, sf_dir), duck, z.GROW_TO_TARGET_SIZE_SQL,
+    # The rows grow_to_target_size returns; its file writing is checked with a
+    # small target in test_grown_files_hold_header_then_rows_in_order.
+    assert_same_summary(z.grow_lines(z._source(spark, sf_dir)), duck, z.GROW_TO_TARGET_SIZE_SQL,
                         ["entity", "copy"])
 
 
