@@ -462,3 +462,45 @@ def test_scale_statement(data):
     got = {r[0]: (r[1], r[2]) for r in con.sql(
         f"SELECT copy, count(*), sum(seq) FROM ({sizing.SCALE_PRODUCT_FEED_SQL}) GROUP BY 1").fetchall()}
     assert got == want
+
+
+def _frame(frames, name):
+    return pd.read_parquet(os.path.join(frames["_root"], f"{name}.parquet"))
+
+
+def _view(con, frames, name):
+    con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{frames['_root']}/{name}.parquet')")
+
+
+def test_null_profile_and_overview(data):
+    from shopflow.plans import feeds
+    con, frames = data
+    bookings = frames["booking_feed"]
+    assert dict(con.sql(feeds.BOOKING_NULL_PROFILE_SQL).fetchall()) == bookings.isna().sum().astype(int).to_dict()
+    _view(con, frames, "product_feed")
+    products = _frame(frames, "product_feed")
+    want = (products.id.dropna().nunique(), frames["customer_feed"].customer_id.dropna().nunique(),
+            bookings.booking_id[bookings.booking_id.notna() & (bookings.booking_id != "")].nunique())
+    assert con.sql(dashboard.DASHBOARD_OVERVIEW_SQL).fetchall()[0] == want
+
+
+def test_cells_unknown_fill_and_colours(data):
+    from shopflow.entities import PRODUCT
+    from shopflow.plans import keyed_jobs
+    con, frames = data
+    _view(con, frames, "product_feed")
+    table = _keyed(_frame(frames, "product_feed"), "id", False)
+    cells = set()
+    for r in table.itertuples():
+        for f in PRODUCT.value_fields:
+            v = getattr(r, f.name)
+            if v is not None and not (isinstance(v, float) and pd.isna(v)):
+                cells.add((str(int(r.id)), f.family, f.name, str(int(v)) if f.name == "year" else v))
+    assert set(con.sql(keyed_jobs.PRODUCT_CELLS_SQL).fetchall()) == cells
+    filled = {r[0]: r[1:] for r in con.sql(keyed_jobs.PRODUCTS_UNKNOWN_FILLED_SQL).fetchall()}
+    for r in table.itertuples():
+        row = filled[int(r.id)]
+        assert row[0] == (r.gender if r.gender is not None else "Unknown")
+        assert (row[6] is None) == pd.isna(r.year)
+    colours = table.baseColour.dropna().value_counts().to_dict()
+    assert dict(con.sql(dashboard.BASE_COLOUR_COUNTS_SQL).fetchall()) == colours
