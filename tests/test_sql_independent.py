@@ -504,3 +504,85 @@ def test_cells_unknown_fill_and_colours(data):
         assert (row[6] is None) == pd.isna(r.year)
     colours = table.baseColour.dropna().value_counts().to_dict()
     assert dict(con.sql(dashboard.BASE_COLOUR_COUNTS_SQL).fetchall()) == colours
+
+
+def _data_lines(frames, prefix):
+    lines = frames["source_lines"]
+    lines = lines[lines.file_name.str.startswith(prefix)].sort_values(["file_name", "line_no"])
+    heads = {r.file_name: r.line.rstrip("\r") for r in lines[lines.line_no == 1].itertuples()}
+    for r in lines.itertuples():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_no == 1 or text == "" or text == heads.get(r.file_name):
+            continue
+        yield r.file_name, r.line_no, text, _fields(text)
+
+
+def test_transaction_scans_and_load(data):
+    con, frames = data
+    rows = list(_data_lines(frames, "transactions/"))
+    bad = {(f, n): t for f, n, t, x in rows if len(x) > 14}
+    got_bad = {(r[0], r[1]): r[2] for r in con.sql(source_files.CSV_MALFORMED_REPORT_SQL).fetchall()}
+    assert got_bad == bad
+    ok = {(f, n): tuple((x + [None] * 14)[i] or None for i in range(14)) for f, n, t, x in rows if len(x) <= 14}
+    got_ok = {(r[0], r[1]): tuple(r[2:]) for r in con.sql(source_files.CSV_SCAN_SKIP_MALFORMED_SQL).fetchall()}
+    assert got_ok == ok
+    table = {}
+    for f, n, t, x in rows:
+        if len(x) >= 14 and x[2] != "":
+            table[x[2]] = tuple(x[:14])
+    assert {r[2]: tuple(r) for r in con.sql(source_files.LOAD_TRANSACTIONS_SQL).fetchall()} == table
+
+
+def test_click_load_by_event(data):
+    con, frames = data
+    defaults = ["", "UNKNOWN_EVENT", "1970-01-01T00:00:00Z", "UNKNOWN_EVENT_ID", "UNKNOWN_SOURCE", "event"]
+    table = {}
+    for f, n, t, x in _data_lines(frames, "click_stream/"):
+        if x[0] == "" or (len(x) > 3 and x[3] == ""):
+            continue
+        row = x[:6] + defaults[len(x[:6]):]
+        if row[5] == "":
+            row[5] = "event"
+        table[row[3]] = tuple(row)
+    assert {r[3]: tuple(r) for r in con.sql(source_files.LOAD_CLICK_STREAM_BY_EVENT_SQL).fetchall()} == table
+
+
+def test_transaction_repair(data):
+    from shopflow.entities import TRANSACTIONS
+    from shopflow.plans import landing
+    con, frames = data
+    _view(con, frames, "landing_lines")
+    merged = {(r[0], r[1]): r[2:] for r in con.sql(landing.MERGE_TRANSACTIONS_SQL).fetchall()}
+    want = {}
+    for k, row in merged.items():
+        row = list(row)
+        row[TRANSACTIONS.names.index("product_metadata")] = "metadata"
+        if all(v is not None for n, v in zip(TRANSACTIONS.names, row) if n != "promo_code"):
+            want[k] = tuple(row)
+    assert {(r[0], r[1]): tuple(r[2:]) for r in con.sql(landing.REPAIR_TRANSACTIONS_SQL).fetchall()} == want
+
+
+def test_customer_conform_and_stream_counts(data):
+    from shopflow.plans import messages, streams
+    con, frames = data
+    _view(con, frames, "topic_messages")
+    msgs = _frame(frames, "topic_messages")
+    conform, counts, sessions = {}, {}, {}
+    for r in msgs.sort_values(["timestamp", "partition", "offset"]).itertuples():
+        rec = _object(bytes(r.value).decode())
+        if rec is None:
+            continue
+        if r.topic == "customer":
+            conform[(r.partition, r.offset)] = _num(rec.get("customer_id")) is not None
+        if r.topic == "click_stream":
+            name = rec.get("event_name")
+            label = name if isinstance(name, str) else "Unknown"
+            counts[label] = counts.get(label, 0) + 1
+            sid = rec.get("session_id")
+            if isinstance(sid, str) and sid != "":
+                sessions[sid] = tuple(_text(rec.get(n)) for n in
+                                      ["session_id", "event_name", "event_time", "event_id", "traffic_source",
+                                       "event_metadata"])
+    assert {(r[0], r[1]): r[2] for r in con.sql(messages.CONFORM_CUSTOMER_MESSAGES_SQL).fetchall()} == conform
+    assert dict(con.sql(streams.STREAM_EVENT_NAME_COUNTS_SQL).fetchall()) == counts
+    assert {r[0]: tuple(r) for r in con.sql(streams.STREAM_CLICK_SESSIONS_KEYED_SQL).fetchall()} == sessions
