@@ -586,3 +586,61 @@ def test_customer_conform_and_stream_counts(data):
     assert {(r[0], r[1]): r[2] for r in con.sql(messages.CONFORM_CUSTOMER_MESSAGES_SQL).fetchall()} == conform
     assert dict(con.sql(streams.STREAM_EVENT_NAME_COUNTS_SQL).fetchall()) == counts
     assert {r[0]: tuple(r) for r in con.sql(streams.STREAM_CLICK_SESSIONS_KEYED_SQL).fetchall()} == sessions
+
+
+def test_event_keyed_distribution(data):
+    con, frames = data
+    got = {r[0]: (r[1], r[2]) for r in con.sql(dashboard.EVENT_NAME_DISTRIBUTION_ALL_EVENTS_SQL).fetchall()}
+    assert got == _distribution(_keyed(frames["click_feed"], "event_id", True)["event_name"], 5)
+
+
+def _nan_safe(rows):
+    return sorted((tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in rows), key=repr)
+
+
+def test_inferred_customer_scan_and_product_load(data):
+    con, frames = data
+    heads = {}
+    for r in frames["source_lines"][frames["source_lines"].line_no == 1].itertuples():
+        heads[r.file_name] = len(_fields(r.line.rstrip("\r")))
+    doubles = {0, 10, 11}
+    want = []
+    for f, n, t, x in _data_lines(frames, "customer/"):
+        if len(x) != heads[f]:
+            continue
+        want.append(tuple((float(v) if v != "" else None) if i in doubles else (v or None) for i, v in enumerate(x)))
+    got = con.sql(source_files.CSV_SCAN_INFERRED_SQL).fetchall()
+    assert _nan_safe(got) == _nan_safe(want)
+    table = {}
+    for f, n, t, x in _data_lines(frames, "product/"):
+        if len(x) >= 10 and x[0] != "" and _integral(x[0]) is not None:
+            table[_integral(x[0])] = tuple(x[1:10])
+    assert {r[0]: tuple(r[1:]) for r in con.sql(source_files.LOAD_PRODUCT_SQL).fetchall()} == table
+
+
+@pytest.mark.parametrize("topic", ["product", "click_stream"])
+def test_other_merges(data, topic):
+    from shopflow.entities import ENTITIES
+    from shopflow.plans import landing
+    con, frames = data
+    _view(con, frames, "landing_lines")
+    lines = _frame(frames, "landing_lines")
+    entity = ENTITIES[topic]
+    want = {}
+    for r in lines[(lines.topic == topic) & lines.payload.notna() & (lines.payload != "processed")].itertuples():
+        rec = _object(r.payload) or _object(r.payload.replace("\\", ""))
+        if rec is None:
+            continue
+        row = []
+        for f in entity.fields:
+            v = rec.get(f.name)
+            if f.name == "id":
+                num = _num(v)
+                row.append(int(num) if num is not None and num == int(num) else None)
+            elif f.wire_type == "double":
+                row.append(_num(v))
+            else:
+                row.append(_text(v))
+        want[(r.file_name, r.line_no)] = tuple(row)
+    sql = landing.MERGE_PRODUCT_SQL if topic == "product" else landing.MERGE_CLICK_STREAM_SQL
+    assert {(r[0], r[1]): tuple(r[2:]) for r in con.sql(sql).fetchall()} == want
