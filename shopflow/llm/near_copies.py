@@ -33,7 +33,7 @@ SKETCH = 64
 INDEXED = 8
 # How far the estimate may fall below the threshold (over 3 standard errors).
 MARGIN = 0.15
-LIST_BLOCK = 500
+LIST_BLOCK = 1500
 FAMILY_BLOCK = 400_000
 GROUP_ROWS = 2_000
 GROUP_SHINGLES = 800_000
