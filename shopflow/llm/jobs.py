@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontaminate, language, mixing, near_copies, tokens, url_rules
+from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, tokens, url_rules
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
 
@@ -77,3 +77,8 @@ URL_RULES = (
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by url rules and host reputation."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
