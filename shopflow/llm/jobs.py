@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, tokens, url_rules
+from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, repeats, tokens, url_rules
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    left = repeats.cut_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
