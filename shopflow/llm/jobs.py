@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, repeats, tokens, url_rules
+from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, ngrams, repeats, tokens, url_rules
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
 
@@ -88,3 +88,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without passages of 35 words that occur elsewhere."""
     left = repeats.cut_repeats(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    held_out = F.coalesce(hash_part("doc_id", 7) == 2, F.lit(False))
+    scored = ngrams.score(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
