@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, ngrams, repeats, tokens, url_rules
+from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, ngrams, personal_data, repeats, tokens, url_rules
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
 
@@ -95,3 +95,12 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(hash_part("doc_id", 7) == 2, F.lit(False))
     scored = ngrams.score(read_table(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.learn(docs))
+    count = lambda kind: F.size(F.filter("personal.base", lambda s: s.startswith(f"{kind}:"))).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(F.array_join("personal.base", ","), 256).alias("base_sha256"),
+                        F.array_join("personal.all", ",").alias("spans"))
