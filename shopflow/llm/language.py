@@ -27,7 +27,7 @@ BUCKETS = 1 << 16
 SAMPLE_TEXTS = 4000
 SWITCH_PENALTY = 12.0
 SCORING_BYTES = 2 << 20
-DECODING_BYTES = 16 << 20
+DECODING_BYTES = 8 << 20
 UNKNOWN = "und"
 
 # First code point of each script block; a block ends where the next begins.
@@ -165,8 +165,13 @@ def decode(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
 def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> list[pa.Array]:
     """Language, its share of the letters, and spans in code points, per text."""
     batch = pa.RecordBatch.from_arrays([texts], ["text"])
-    parts = [LetterWords(p.column("text")) for p in slices(batch, size=SCORING_BYTES)] if model.languages else []
-    scores = np.concatenate([word_scores(p, model) for p in parts]) if parts else np.zeros((0, 1), np.float32)
+    parts, scored = [], [np.zeros((0, max(1, len(model.languages))), np.float32)]
+    for part in slices(batch, size=SCORING_BYTES) if model.languages else ():
+        words = LetterWords(part.column("text"))
+        scored.append(word_scores(words, model))
+        words.buckets = None
+        parts.append(words)
+    scores = np.concatenate(scored)
     counts = np.concatenate([np.diff(p.first) for p in parts]) if parts else np.zeros(len(texts), np.int64)
     first = np.concatenate([[0], np.cumsum(counts)])
     label = decode(scores, first, penalty)

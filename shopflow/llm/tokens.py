@@ -30,9 +30,9 @@ SHARD_TOKENS = 2_000_000
 ROUNDS = 6
 LEAST_COUNT = 64
 PAIR_BUCKETS = 1 << 20
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 # Words whose ids a Python worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 SHARDS = """part int, shard int, keys array<bigint>, lengths array<bigint>, symbols int, left binary, right binary,
  spans binary, sequence binary"""
