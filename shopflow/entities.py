@@ -240,15 +240,19 @@ ROW_KEY = "ROW_KEY"
 def from_column_spec(name: str, spec, key_name: str = "row_key") -> Entity:
     """Entity from a positional spec: ROW_KEY, then 'family:qualifier' per field.
 
-    Every field is text; the key is a text key.
+    Every field is text; the key is a text key. A qualifier that several
+    families use keeps its family in the field name.
     """
+    spec = list(spec)
+    qualifiers = [item.split(":", 1)[-1] for item in spec]
     fields = []
     for item in spec:
         if item == ROW_KEY:
             fields.append(Field(key_name, "string", None, key_name))
         else:
             family, qualifier = item.split(":", 1)
-            fields.append(Field(qualifier, "string", family, qualifier))
+            name_in_row = item if qualifiers.count(qualifier) > 1 or qualifier == key_name else qualifier
+            fields.append(Field(name_in_row, "string", family, qualifier))
     keys = [f for f in fields if f.family is None]
     if len(keys) != 1:
         raise ValueError("a column spec needs exactly one ROW_KEY entry")

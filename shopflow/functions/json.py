@@ -8,29 +8,37 @@ from pyspark.sql import types as T
 
 from shopflow.functions.text import strip_backslashes
 
-CORRUPT = "_corrupt_record"
+# Closes the object that a text is wrapped in; read only if the text was one whole value.
+WHOLE = "_read_to_the_end"
 
 
-def _text_schema(names) -> T.StructType:
-    fields = [T.StructField(n, T.StringType(), True) for n in names]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
+def _parse_whole(text: Column, fields: list[T.StructField]) -> Column:
+    """The one JSON object that ``text`` is, as a struct; null for any other text.
+
+    A JSON reader stops after the first value. Inside another object, text
+    after that value is an error, and the closing field stays unread.
+    """
+    fields = fields or [T.StructField(WHOLE, T.StringType())]
+    schema = T.StructType([T.StructField("value", T.StructType(fields)), T.StructField(WHOLE, T.BooleanType())])
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{WHOLE}":true}}'))
+    read = F.from_json(wrapped, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # Through an array, so that the parse is one expression used twice.
+    return F.get(F.transform(F.array(read), lambda r: F.when(r[WHOLE], r["value"])), 0)
 
 
 def parse_object(text: Column, names) -> Column:
-    """Parse JSON object text into a struct of text fields plus a corrupt flag.
+    """Parse the text of one JSON object into a struct of text fields.
 
     Every field is read as text: JSON numbers keep their token text and
     nested values their JSON text, so typing happens afterwards. Text that is
-    not one JSON object gives a struct whose ``_corrupt_record`` is set, or
-    null for null or empty input.
+    not exactly one JSON object gives null.
     """
-    return F.from_json(text, _text_schema(names),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return _parse_whole(text, [T.StructField(n, T.StringType()) for n in names])
 
 
 def is_object(parsed: Column) -> Column:
     """True when ``parse_object`` read one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def parse_with_retry(text: Column, names) -> tuple[Column, Column]:
@@ -61,9 +69,7 @@ def parse_numbers(text: Column, names) -> Column:
     others keep their values, so comparing with ``parse_object`` tells numbers
     from strings.
     """
-    fields = [T.StructField(n, T.DoubleType(), True) for n in names]
-    schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return _parse_whole(text, [T.StructField(n, T.DoubleType()) for n in names])
 
 
 def json_string_field(variant: Column, name: str) -> Column:
@@ -71,7 +77,3 @@ def json_string_field(variant: Column, name: str) -> Column:
     field = F.variant_get(variant, f"$.{name}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(variant, f"$.{name}", "string"))
 
-
-def is_json_object(variant: Column) -> Column:
-    """True when a VARIANT parsed from text holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))

@@ -82,6 +82,9 @@ def decimal_or_null(c: Column) -> Column:
 
 
 def integral_key(c: Column) -> Column:
-    """A number text with integral value ('12', '12.0') as bigint, else null."""
-    as_dec = F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("decimal(38,6)"))
-    return F.when(as_dec == F.floor(as_dec), as_dec.cast("bigint"))
+    """A number text with integral value ('12', '12.0') as bigint, else null.
+
+    Numbers outside the bigint range and those with a fraction are null too.
+    """
+    as_dec = F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("decimal(38,18)"))
+    return F.when(as_dec == F.floor(as_dec), as_dec.try_cast("bigint"))

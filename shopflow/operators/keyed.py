@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.entities import Entity
-from shopflow.operators.joins import broadcast_fits
 
 
 def latest_by_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
@@ -45,21 +44,13 @@ def upsert_last_write_wins(current: DataFrame | None, updates: DataFrame, key: s
     merge can be applied again with later batches. Applying a batch twice, or
     the same rows split into batches in order, gives the same table.
 
-    The batch is reduced to one row per key first. Rows of the current table
-    whose key the batch does not touch pass through an anti-join against the
-    batch's keys (broadcast when their measured size allows), so the large
-    table is read once and never shuffled; only touched keys are re-reduced.
+    The batch is reduced to one row per key first, then joins the table in one
+    reduction, so each side is read once.
     """
     winners = latest_by_key(updates, key, seq, keep_order=True)
     if current is None:
         return winners
-    keys = winners.select(key)
-    if broadcast_fits(keys):
-        keys = F.broadcast(keys)
-    untouched = current.join(keys, key, "left_anti")
-    touched = current.join(keys, key, "left_semi")
-    contested = latest_by_key(touched.unionByName(winners), key, seq, keep_order=True)
-    return untouched.unionByName(contested)
+    return latest_by_key(current.unionByName(winners), key, seq, keep_order=True)
 
 
 def nest_column_families(df: DataFrame, entity: Entity, key_alias: str | None = None) -> DataFrame:

@@ -23,7 +23,9 @@ KEY_NULL_TOKENS = ("", "nan")
 
 
 def value_text(value: Column) -> Column:
-    return value.cast("string")
+    """A message value as text; null if it is not valid UTF-8."""
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def decode_record(text: Column, entity: Entity) -> tuple[Column, Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.entities import ENTITIES, from_wire_schemas
+from shopflow.functions.text import normalize_null_tokens
 from shopflow.plans.dashboard import dashboard_numbers
 from shopflow.plans.source_files import load_lines, source_lines
 from shopflow.session import work_path
@@ -28,6 +29,9 @@ def ingest_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
             table = spark.createDataFrame([], entity.text_schema())
         else:
             table = table.withColumnRenamed("row_key", entity.key).drop("arrival")
+            # Missing text travels as the word nan; reports count it as unknown.
+            table = table.withColumns({f.name: normalize_null_tokens(F.col(f.name), ("nan",)) for f in entity.value_fields
+                                       if f.wire_type != "double"})
         tables[topic] = table
     return dashboard_numbers(tables["customer"], tables["product"], tables["transactions"],
                              tables["click_stream"])

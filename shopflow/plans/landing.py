@@ -107,18 +107,6 @@ def parse_landed(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame
     return accepted, rejected
 
 
-def output_files(df: DataFrame, target_file_bytes: int = 512 * 1024 * 1024) -> int:
-    """Few large files: one per ``target_file_bytes`` of input, at least one."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return max(1, -(-total // target_file_bytes))
-
-
 def merge_topic(spark: SparkSession, tables_dir: str, entity: Entity, repair: bool = False) -> DataFrame:
     """Landed parts of one topic merged into one typed table with a header.
 
@@ -130,7 +118,8 @@ def merge_topic(spark: SparkSession, tables_dir: str, entity: Entity, repair: bo
     if repair:
         accepted = repair_transactions_of(accepted)
     out = work_path(spark, f"merged_{entity.name}")
-    write_csv(accepted, out, mode="overwrite" if repair else "errorifexists", files=output_files(lines))
+    # Rebalanced by the size of what is written, whatever the number of input parts.
+    write_csv(accepted.hint("rebalance"), out, mode="overwrite" if repair else "errorifexists")
     rejected.write.mode("errorifexists").parquet(out + "_rejects")
     return read_csv(spark, out, merged_schema(entity))
 

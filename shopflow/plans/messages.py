@@ -9,7 +9,7 @@ from shopflow.entities import CUSTOMER, ENTITIES, FEEDS, TRANSACTIONS, from_wire
 from shopflow.functions.json import is_object, parse_numbers, parse_object
 from shopflow.functions.text import integral_key
 from shopflow.operators.clean import NULL_TOKENS
-from shopflow.operators.messages import conform_records, decode_by_topic, encode_rows, value_text
+from shopflow.operators.messages import decode_record, conform_records, decode_by_topic, encode_rows, value_text
 from shopflow.operators.once import with_columns_once
 from shopflow.operators.sampling import sample_with_replacement
 from shopflow.session import work_path
@@ -57,7 +57,7 @@ def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = with_columns_once(filter_topic(messages(spark, tables_dir), entity.name).select(
         "partition", "offset", "value"), {"t": parse_object(text, entity.names), "d": parse_numbers(text, doubles)})
     cid_text, cid_num = F.col("t.customer_id"), F.col("d.customer_id")
-    customer_id = integral_key(cid_num.cast("decimal(38,6)").cast("string"))
+    customer_id = integral_key(cid_text)
     cid_ok = cid_text.isNull() | (cid_num.isNotNull() & customer_id.isNotNull())
     cols = []
     for f in entity.fields:
@@ -75,15 +75,20 @@ def encode_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_rows(read_table(spark, tables_dir, "customer_feed"), CUSTOMER)
 
 
+def conformed_customers(customer_messages: DataFrame) -> DataFrame:
+    """Customer messages as wire records with every schema field, and ``ok``.
+
+    ``ok`` tells whether the required customer_id is present and a number.
+    Messages that are not one JSON object are left out.
+    """
+    ok, record = decode_record(value_text(F.col("value")), CUSTOMER)
+    decoded = with_columns_once(customer_messages.select("partition", "offset", "value"), {"parsed": ok, "r": record})
+    return conform_records(decoded.filter("parsed").select("partition", "offset", "r.*"), CUSTOMER)
+
+
 def conform_customer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer JSON message: ok when its customer_id is present and a number."""
-    text = value_text(F.col("value"))
-    df = with_columns_once(filter_topic(messages(spark, tables_dir), "customer").select(
-        "partition", "offset", "value"),
-        {"t": parse_object(text, CUSTOMER.names), "d": parse_numbers(text, ["customer_id"])})
-    df = df.filter(is_object(F.col("t")))
-    records = df.select("partition", "offset", F.col("d.customer_id").alias("customer_id"))
-    return conform_records(records, CUSTOMER).select("partition", "offset", "ok")
+    return conformed_customers(filter_topic(messages(spark, tables_dir), "customer")).select("partition", "offset", "ok")
 
 
 def sample_clicks(spark: SparkSession, tables_dir: str, n: int = 10000, seed: int = 1) -> DataFrame:

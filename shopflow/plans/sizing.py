@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.joins import join_small
@@ -24,6 +24,8 @@ from shopflow.sources.tables import read_table
 GROW_TARGET_BYTES = 3 * 1024 ** 3
 OVERSAMPLE_TARGET_BYTES = 500 * 1024 ** 2
 SAMPLE_TARGET_BYTES = 400 * 1024 ** 2
+# Hash buckets (as bits) that a sample is cut by.
+SAMPLE_BUCKET_BITS = 12
 CHUNK_BYTES = 102_400
 
 
@@ -173,21 +175,18 @@ def oversample_lines(lines: DataFrame, target: int = OVERSAMPLE_TARGET_BYTES) ->
     return whole.unionByName(lead.drop("upto")).select("copy", "file_name", "line_no", "line")
 
 
-def oversample_to_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product source data grown to 500 MiB of whole lines, written as one file."""
+def oversample_to_bytes(spark: SparkSession, tables_dir: str, files: int = 1) -> DataFrame:
+    """Product source data grown to 500 MiB of whole lines, written with one header.
+
+    The data is written in order as ``files`` parts, one by default, whatever
+    its size; more parts are written in parallel.
+    """
     lines = _source(spark, tables_dir, "product/")
     out = oversample_lines(lines)
-    data = lines.filter(F.col("line_no") != 1)
-    head = lines.filter(F.col("line_no") == 1).orderBy("file_name").select("line", "bytes").first()
-    h, d = (head["bytes"], data.agg(F.sum("bytes")).first()[0] or 0) if head else (0, 0)
-    target = OVERSAMPLE_TARGET_BYTES
-    if d and h + d < target:
-        copies = (target - h) // d
-        write_copies_with_header(data, head["line"].rstrip("\r"), work_path(spark, "oversampled"), copies,
-                                 lead_bytes=target - h - copies * d)
-    elif d:
-        # Already at or above the target: the data once, written in parallel.
-        write_ordered_with_header(data, head["line"].rstrip("\r"), work_path(spark, "oversampled"))
+    head = lines.filter(F.col("line_no") == 1).orderBy("file_name").select("line").first()
+    if head:
+        write_ordered_with_header(out, head["line"].rstrip("\r"), work_path(spark, "oversampled"), files,
+                                  order=["copy", "file_name", "line_no"])
     return out
 
 
@@ -206,10 +205,19 @@ def sample_lines(lines: DataFrame, target: int = SAMPLE_TARGET_BYTES, seed: int
     k = min(r, math.floor(r * target / b))
     if k == r:
         return data.select("file_name", "line_no", "line")
-    hashed = data.withColumn("_h", F.xxhash64(F.lit(seed), "file_name", "line_no"))
-    ranked = prefix_sums(hashed, [], ["_h", "file_name", "line_no"], [F.floor(F.col("_h") / float(1 << 44))],
-                         {"_pos": F.lit(1)})
-    return ranked.filter(F.col("_pos") < k).select("file_name", "line_no", "line")
+    h = F.xxhash64(F.lit(seed), "file_name", "line_no")
+    hashed = data.withColumns({"_h": h, "_b": F.shiftright(h, 64 - SAMPLE_BUCKET_BITS)})
+    # Whole buckets before the cut pass at the scan; only the cut's own bucket is ranked.
+    counts = sorted((r["_b"], r["n"]) for r in hashed.groupBy("_b").agg(F.count("*").alias("n")).collect())
+    taken, cut = 0, 0
+    for cut, n in counts:
+        if taken + n > k:
+            break
+        taken += n
+    last = hashed.filter(F.col("_b") == cut).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_b").orderBy("_h", "file_name", "line_no")))
+    columns = ["file_name", "line_no", "line"]
+    return hashed.filter(F.col("_b") < cut).select(*columns).unionByName(last.filter(F.col("_rank") <= k - taken).select(*columns))
 
 
 def sample_to_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,8 +228,9 @@ def sample_to_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chunk_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Assign each entity's data lines, in order, to consecutive chunks.
 
-    A chunk is the header plus whole lines within ``chunk_bytes``; a line too
-    long for any chunk sits alone. With P = chunk_bytes - header and M the
+    A chunk is the header plus whole lines within ``chunk_bytes``; a line of
+    over half the room sits alone, so one long line never makes other chunks
+    small. With P = chunk_bytes - header and M the
     longest line that fits, lines are grouped by floor(start / (P - M + 1)) of
     their running byte offset, which bounds every group by P; long lines
     split the groups. Chunk numbers are the dense rank of the groups.
@@ -231,7 +240,7 @@ def chunk_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     room = {r["entity"]: chunk_bytes - r["h"] for r in heads}
     data = lines.filter(F.col("line_no") != 1)
     p = _lookup(room, F.col("entity"), "bigint")
-    data = data.withColumn("_big", (F.col("bytes") > p).cast("int"))
+    data = data.withColumn("_big", (2 * F.col("bytes") > p).cast("int"))
     fit = data.filter(F.col("_big") == 0).groupBy("entity").agg(F.max("bytes").alias("m")).collect()
     grain = {e: room[e] for e in room}
     grain.update({r["entity"]: max(1, room[r["entity"]] - r["m"] + 1) for r in fit})
@@ -289,7 +298,7 @@ OVERSAMPLE_TO_BYTES_SQL = (
 SPLIT_INTO_CHUNKS_SQL = (
     f"WITH s AS {_LINES}, "
     f"h AS (SELECT entity, arg_min(bytes, file_name) AS h FROM s WHERE line_no = 1 GROUP BY entity), "
-    f"d AS (SELECT s.*, {CHUNK_BYTES} - h.h AS p, CASE WHEN bytes > {CHUNK_BYTES} - h.h THEN 1 ELSE 0 END AS big "
+    f"d AS (SELECT s.*, {CHUNK_BYTES} - h.h AS p, CASE WHEN 2 * bytes > {CHUNK_BYTES} - h.h THEN 1 ELSE 0 END AS big "
     f"FROM s JOIN h USING (entity) WHERE line_no <> 1), "
     f"m AS (SELECT entity, max(CASE WHEN big = 0 THEN bytes END) AS m, any_value(p) AS p FROM d GROUP BY entity), "
     f"g AS (SELECT entity, CASE WHEN m IS NULL THEN p ELSE greatest(1, p - m + 1) END AS g FROM m), "

@@ -115,7 +115,7 @@ def _load_exprs(entity: Entity, key: str | None = None) -> dict[str, Column]:
     """Field values, ``row_key`` and ``reject`` (null if accepted) for one entity's load."""
     f = F.col("fields")
     n = F.col("n_fields")
-    if entity.name == "click_stream":
+    if entity.click_defaults:
         key = key or entity.key
         defaults = entity.click_defaults
         values = {"session_id": F.get(f, 0)}

@@ -44,9 +44,9 @@ def csv_fields(text: str) -> str:
 
 
 def integral_key(text: str) -> str:
-    dec = f"TRY_CAST({text} AS DECIMAL(38,6))"
+    dec = f"TRY_CAST({text} AS DECIMAL(38,18))"
     return (f"(CASE WHEN regexp_matches({text}, '{DECIMAL_RE}') AND {dec} = floor({dec}) "
-            f"THEN CAST({dec} AS BIGINT) END)")
+            f"THEN TRY_CAST({dec} AS BIGINT) END)")
 
 
 def source_lines_cte(prefix: str | None, data_only: bool = True, drop_header_copies: bool = True) -> str:

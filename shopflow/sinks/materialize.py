@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,16 @@ def input_version(df: DataFrame) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha256()
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        digest.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+    folders: dict[str, set[str]] = {}
+    for f in df.inputFiles():
+        folder, _, name = f.rpartition("/")
+        folders.setdefault(folder, set()).add(unquote(name))
+    # One listing per folder instead of one call per file.
+    for folder, names in sorted(folders.items()):
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        for st in p.getFileSystem(conf).listStatus(p):
+            if st.getPath().getName() in names:
+                digest.update(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}\n".encode())
     return digest.hexdigest()[:32]
 
 

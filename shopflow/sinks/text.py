@@ -78,16 +78,19 @@ def write_copies_with_header(block: DataFrame, header: str, out: str, copies: in
     lines.write.mode("errorifexists").text(out)
 
 
-def write_ordered_with_header(lines: DataFrame, header: str, out: str, partitions: int | None = None) -> None:
+def write_ordered_with_header(lines: DataFrame, header: str, out: str, partitions: int | None = None,
+                              order: Sequence[str] = ("file_name", "line_no")) -> None:
     """Write ordered lines of any size as part files whose concatenation is one file.
 
-    Lines are range-partitioned by (file, line), so part files in name order
-    hold consecutive runs; the header sorts before every line and opens the
-    first part only. Writing runs in parallel across all parts.
+    Lines are range-partitioned by ``order``, so part files in name order hold
+    consecutive runs; the header sorts before every line and opens the first
+    part only. Parts are written in parallel, and sorting spills to disk.
     """
     spark = lines.sparkSession
-    head = spark.createDataFrame([("", 0, header)], "file_name string, line_no long, line string")
-    both = lines.select("file_name", "line_no", "line").unionByName(head)
+    keys = [f"_k{i}" for i in range(len(order))]
+    body = lines.select(F.lit(1).alias("_body"), *[F.col(c).alias(k) for c, k in zip(order, keys)], "line")
+    head = spark.range(1).select(F.lit(0).alias("_body"), *[F.lit(None).cast(body.schema[k].dataType).alias(k) for k in keys],
+                                 F.lit(header).alias("line"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = both.repartitionByRange(n, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    ordered = body.unionByName(head).repartitionByRange(n, "_body", *keys).sortWithinPartitions("_body", *keys)
     ordered.select("line").write.mode("errorifexists").text(out)

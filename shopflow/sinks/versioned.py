@@ -59,3 +59,9 @@ def write_version(df: DataFrame, table_path: str, version: int) -> bool:
         return False
     df.write.mode("overwrite").parquet(version_path(table_path, version))
     return True
+
+
+def remove_version(spark: SparkSession, table_path: str, version: int) -> None:
+    """Delete one version folder; the caller removes only what it wrote itself."""
+    fs, folder, _ = _fs(spark, version_path(table_path, version))
+    fs.delete(folder, True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.entities import CLICK_STREAM, ENTITIES, NUMERIC_KEYS, Entity
-from shopflow.functions.json import is_json_object, json_string_field
+from shopflow.functions.json import is_object, json_string_field, parse_object
 from shopflow.operators.keyed import latest_by_key, upsert_last_write_wins
 from shopflow.operators.messages import decode_by_topic, decode_record, row_key_text, value_text
 from shopflow.operators.once import with_columns_once
@@ -96,6 +96,10 @@ def ingest_landing(spark: SparkSession, source: str, out: str, entities: Mapping
             .parquet(f"{out}/landed").select("topic", "partition", "offset", "processed"))
 
 
+# Batches whose changes wait before they are folded into the keyed tables.
+FOLD_BATCHES = 20
+
+
 # --- keyed tables --------------------------------------------------------------
 
 def _keyed_rows(stream: DataFrame, entity: Entity, null_tokens, string_key: bool = False) -> DataFrame:
@@ -136,40 +140,61 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
     """Carry streamed messages into one keyed table per entity; latest arrival wins.
 
     Arrival order is (timestamp, partition, offset), so late messages cannot
-    overwrite newer ones whatever batch they come in. Batch ``b`` writes table
-    version ``b`` from the newest version before it; a replayed batch whose
-    version is committed is skipped. Rejects (no key, bad key, bad payload)
-    are kept with their reason. Returns the table paths by topic.
+    overwrite newer ones whatever batch they come in. A batch writes only its own
+    winners, as changes numbered by the batch, and nothing for topics without
+    rows; a replayed batch whose changes are committed is skipped. Every
+    ``FOLD_BATCHES`` batches and at the end of a run, changes are folded into a
+    new table version, and those this run wrote are removed. Rejects (no key,
+    bad key, bad payload) are written first, with their reason, so that a crash
+    in between repeats them instead of losing them. Returns the table paths by topic.
     """
     stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     stream = stream.filter(F.col("topic").isin(*entities))
     paths = {t: f"{out}/tables/{t}" for t in entities}
+    # Changes that this run has written and not yet folded.
+    written: dict[str, list[int]] = {t: [] for t in entities}
 
     def merge_one(batch: DataFrame, batch_id: int, topic: str) -> None:
         entity = entities[topic]
-        path = paths[topic]
-        if batch_id in versioned.committed_versions(spark, path):
+        path = f"{paths[topic]}_changes"
+        if batch.filter(F.col("topic") == topic).isEmpty() or batch_id in versioned.committed_versions(spark, path):
             return
         rows = _keyed_rows(batch, entity, null_tokens, string_key).persist()
         accepted = F.col("ok") & F.col("row_key").isNotNull()
         good = rows.filter(accepted).drop("ok")
         reason = F.when(~F.col("ok"), F.lit("bad_payload")).otherwise(F.lit("bad_key"))
         bad = rows.filter(~accepted).select("arrival", reason.alias("reason"))
-        current = versioned.read_latest(spark, path, before=batch_id)
-        merged = upsert_last_write_wins(None if current is None else _flat(current, entity), good,
-                                        "row_key", "arrival")
-        versioned.write_version(_nested(merged, entity), path, batch_id)
         bad.write.mode("overwrite").parquet(f"{out}/rejects/topic={topic}/batch_id={batch_id}")
+        winners = latest_by_key(good, "row_key", "arrival", keep_order=True)
+        versioned.write_version(_nested(winners, entity), path, batch_id)
+        written[topic].append(batch_id)
         rows.unpersist()
 
+    def fold(topic: str) -> None:
+        entity, path = entities[topic], paths[topic]
+        done = versioned.latest_version(spark, path)
+        new = [v for v in versioned.committed_versions(spark, f"{path}_changes") if done is None or v > done]
+        if new:
+            changes = spark.read.parquet(*[versioned.version_path(f"{path}_changes", v) for v in new])
+            current = versioned.read_latest(spark, path)
+            merged = upsert_last_write_wins(None if current is None else _flat(current, entity), _flat(changes, entity), "row_key", "arrival")
+            versioned.write_version(_nested(merged, entity), path, new[-1])
+        for version in written[topic]:
+            versioned.remove_version(spark, f"{path}_changes", version)
+        written[topic].clear()
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         # Each entity's table is independent; their jobs run side by side.
         with ThreadPoolExecutor(max_workers=len(entities)) as pool:
             list(pool.map(lambda t: merge_one(batch, batch_id, t), list(entities)))
+            if batch_id % FOLD_BATCHES == FOLD_BATCHES - 1:
+                list(pool.map(fold, list(entities)))
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+        list(pool.map(fold, list(entities)))
     return paths
 
 
@@ -217,8 +242,8 @@ def event_name_counts(spark: SparkSession, source: str, out: str,
     """
     stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     text = value_text(F.col("value"))
-    parsed = stream.filter(F.col("topic") == "click_stream").select(F.try_parse_json(text).alias("v"))
-    labels = parsed.filter(is_json_object(F.col("v"))).select(
+    clicks = stream.filter(F.col("topic") == "click_stream").filter(is_object(parse_object(text, [])))
+    labels = clicks.select(F.try_parse_json(text).alias("v")).select(
         F.coalesce(json_string_field(F.col("v"), "event_name"), F.lit("Unknown")).alias("label"))
     counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     path = f"{out}/counts"
