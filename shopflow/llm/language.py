@@ -26,8 +26,8 @@ BUCKETS = 1 << 16
 # Training texts per language; more hardly move the trigram statistics.
 SAMPLE_TEXTS = 4000
 SWITCH_PENALTY = 12.0
-SCORING_BYTES = 2 << 20
-DECODING_BYTES = 8 << 20
+SCORING_BYTES = 1 << 20
+DECODING_BYTES = 6 << 20
 UNKNOWN = "und"
 
 # First code point of each script block; a block ends where the next begins.

@@ -31,8 +31,9 @@ ROUNDS = 6
 LEAST_COUNT = 64
 PAIR_BUCKETS = 1 << 20
 SLICE_BYTES = 8 << 20
+ENCODED_AT_ONCE = 10_000
 # Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 SHARDS = """part int, shard int, keys array<bigint>, lengths array<bigint>, symbols int, left binary, right binary,
  spans binary, sequence binary"""
@@ -56,17 +57,20 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
+    def _flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after the other, and the number of ids per text."""
+        found = [np.array(e.ids, np.uint32) for e in self._encode(texts)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(ids) for ids in found], np.int64)
+
     def forget(self) -> None:
         self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Remember the ids of new words; ``hashes`` are sorted."""
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        found = [e.ids for e in self._encode(texts)]
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(count.sum()))
+        # The tokenizer's own results are large, so they are asked for piece by piece.
+        parts = [self._flat(texts[i:i + ENCODED_AT_ONCE]) for i in range(0, len(texts), ENCODED_AT_ONCE)]
+        flat, count = (np.concatenate(a) for a in zip(*parts))
         place = len(self.ids) + np.cumsum(count) - count
         at = np.searchsorted(self.known, hashes)
         self.known, self.place, self.count = (np.insert(a, at, b) for a, b in ((self.known, hashes), (self.place, place), (self.count, count)))
@@ -75,9 +79,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids per text."""
         if not self.by_word:
-            found = [e.ids for e in self._encode([t or "" for t in texts.to_pylist()])]
-            count = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for ids in found for i in ids), np.uint32, int(count.sum())), count
+            return self._flat([t or "" for t in texts.to_pylist()])
         words = Words(texts, space_separated())
         distinct, first, inverse = np.unique(words.hashes(self.codes), return_index=True, return_inverse=True)
         new = ~np.isin(distinct, self.known, assume_unique=True)
