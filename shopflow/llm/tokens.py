@@ -13,6 +13,7 @@ committed by Spark and can lie in any store that Spark reaches.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,14 +27,14 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.words import Words, byte_codes, slices, space_separated
 
-SHARD_TOKENS = 2_000_000
-ROUNDS = 6
+SHARD_TOKENS = 1_000_000
+ROUNDS = 4
 LEAST_COUNT = 64
 PAIR_BUCKETS = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 ENCODED_AT_ONCE = 10_000
 # Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 SHARDS = """part int, shard int, keys array<bigint>, lengths array<bigint>, symbols int, left binary, right binary,
  spans binary, sequence binary"""
@@ -52,6 +53,8 @@ class Encoder:
         ids = [e.ids for e in self._encode(probe)]
         self.by_word = all(self._encode([s.join(["", *probe, ""])])[0].ids == sum(ids, []) for s in (" ", "\n", "\t \r"))
         self.codes = byte_codes(lower=False)
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        self.closes = np.array([bool(suffix) and (self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.size)])
         self.forget()
 
     def _encode(self, texts: list[str]) -> list:
@@ -62,16 +65,33 @@ class Encoder:
         found = [np.array(e.ids, np.uint32) for e in self._encode(texts)]
         return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(ids) for ids in found], np.int64)
 
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_flat``, for words without white space.
+
+        Words of letters go through the tokenizer as one text if its ids tell
+        where a word ends; that takes half the time. Should the ends not match
+        the words, each word is encoded by itself.
+        """
+        ids = np.array(self._encode([" ".join(words)])[0].ids, np.uint32)
+        ends = np.flatnonzero(self.closes[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._flat(words)
+
     def forget(self) -> None:
         self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        """Remember the ids of new words; ``hashes`` are sorted."""
+        """Remember the ids of new words."""
         # The tokenizer's own results are large, so they are asked for piece by piece.
-        parts = [self._flat(texts[i:i + ENCODED_AT_ONCE]) for i in range(0, len(texts), ENCODED_AT_ONCE)]
+        letters = np.array([t.isalpha() for t in texts])
+        order, parts = np.argsort(~letters, kind="stable"), []
+        for encode, own in ((self._words, order[:letters.sum()]), (self._flat, order[letters.sum():])):
+            parts += [encode([texts[j] for j in own[i:i + ENCODED_AT_ONCE]]) for i in range(0, len(own), ENCODED_AT_ONCE)]
         flat, count = (np.concatenate(a) for a in zip(*parts))
+        hashes = hashes[order]
         place = len(self.ids) + np.cumsum(count) - count
+        order = np.argsort(hashes)
+        hashes, place, count = hashes[order], place[order], count[order]
         at = np.searchsorted(self.known, hashes)
         self.known, self.place, self.count = (np.insert(a, at, b) for a, b in ((self.known, hashes), (self.place, place), (self.count, count)))
         self.ids = np.concatenate([self.ids, flat])
