@@ -12,6 +12,19 @@ from pyspark.sql import types as T
 from shopflow.llm.words import SLICE_BYTES, slices
 
 
+# Rows per Arrow batch; texts can be long, and batches count in every executor's memory.
+TEXT_ROWS = 2000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def text_batches(docs: DataFrame) -> DataFrame:
+    """Lower the session's Arrow batches to ``TEXT_ROWS`` rows; returns ``docs`` itself."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= TEXT_ROWS:
+        conf.set(BATCH_SETTING, str(TEXT_ROWS))
+    return docs
+
+
 def with_text_result(df: DataFrame, text: str, result: str, result_type: T.StructType,
                      function: Callable[[pa.Array], list[pa.Array]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add a struct column ``result`` computed from whole texts.
@@ -21,7 +34,7 @@ def with_text_result(df: DataFrame, text: str, result: str, result_type: T.Struc
     """
     kept = [c for c in df.columns if c != result]
     names = result_type.fieldNames()
-    packed = df.select(F.col(f"`{text}`").alias("text"),
+    packed = text_batches(df).select(F.col(f"`{text}`").alias("text"),
                        F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

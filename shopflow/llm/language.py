@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.frames import with_text_result
+from shopflow.llm.frames import text_batches, with_text_result
 from shopflow.llm.words import slices
 
 BUCKETS = 1 << 16
@@ -97,7 +97,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_te
     the model knows no language and calls every text ``und``. What reaches the
     driver is one number per language and trigram bucket.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    rows = text_batches(labelled).select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import components, saved
+from shopflow.llm.frames import text_batches
 from shopflow.llm.words import Words, byte_codes, slices, space_separated
 from shopflow.operators.joins import join_small
 
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     no word has no shingle and is linked with nothing. A row without a key is
     kept and linked with nothing; rows that repeat a key share its answer.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = text_batches(docs).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signs = saved(sketches(texts, width), "sketches")
     usable = signs.where("id IS NOT NULL AND n > 0")
     classes = saved(usable.groupBy("n", "low", "high").agg(F.min("id").alias("first"), F.count("*").alias("size"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.llm import tagger
-from shopflow.llm.frames import with_text_result
+from shopflow.llm.frames import text_batches, with_text_result
 
 KINDS = ("email", "ip", "card", "phone")
 # Runs of digits start only after another character, so long runs are read once.
@@ -100,7 +100,7 @@ def window_of(text: str, start: int) -> str:
 
 def labelled_windows(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
     """Characters and tags of windows of a bounded sample of texts, labelled by the patterns."""
-    rows = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
+    rows = text_batches(docs).select(F.col(text).alias("text")).where("text IS NOT NULL")
     share = min(1.0, SAMPLE_TEXTS / max(1, rows.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import saved
+from shopflow.llm.frames import text_batches
 from shopflow.llm.words import Words, byte_codes, mix, slices, space_separated
 from shopflow.operators.joins import join_small
 
@@ -146,7 +147,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     joined by single spaces. A null text has no words. Rows that repeat a key
     count as one text, and rows without a key are compared with nothing.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = text_batches(docs).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     texts = rows.where("id IS NOT NULL AND text IS NOT NULL")
     copies = whole_copies(texts, least)
     # One text stands for all that are the same; that all of them go is settled.

@@ -25,6 +25,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.frames import text_batches
 from shopflow.llm.words import Words, byte_codes, slices, space_separated
 
 SHARD_TOKENS = 1_000_000
@@ -255,7 +256,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
         if waiting:
             yield shard_row()
 
-    ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    ordered = text_batches(docs).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = ordered.repartitionByRange(parts, "key").sortWithinPartitions("key", "text")
     ordered.mapInArrow(run, SHARDS).write.parquet(path)
