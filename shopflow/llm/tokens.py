@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.frames import text_batches
 from shopflow.llm.words import Words, byte_codes, slices, space_separated
+from shopflow.operators.joins import join_small
 
 SHARD_TOKENS = 1_000_000
 ROUNDS = 4
@@ -292,4 +293,4 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([row["keys"].values, pa.array(ends - count + row["start"].as_py()), pa.array(count), raw],
                                                  ["key", "start", "n_tokens", "ids"])
 
-    return shards.join(starts, ["part", "shard"]).mapInArrow(run, "key long, start long, n_tokens long, ids binary")
+    return join_small(shards, starts, ["part", "shard"]).mapInArrow(run, "key long, start long, n_tokens long, ids binary")

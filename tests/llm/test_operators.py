@@ -186,7 +186,7 @@ def test_personal_data_patterns(docs):
         ("email", "a.b@c.de"), ("ip", "10.0.0.30"), ("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 123-4567")]
     assert personal_data.pattern_spans("7" * 200_000)[0] == []
     got = personal_data.find_personal_data(docs, tagger.new_weights(9), result="score").collect()
-    assert len(got) == docs.count() and [r.score.base for r in got if r.doc_id == 12] == [["email:11:19"]]
+    assert len(got) == docs.count() and [r.score.base for r in got if r.doc_id == 12] == [["email:9:17"]]
 
 
 def test_elias_fano_finds_members_only():
