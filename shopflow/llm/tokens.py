@@ -79,8 +79,8 @@ class Encoder:
         return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._flat(words)
 
     def forget(self) -> None:
-        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.count, self.ids = np.zeros(0, np.uint32), np.zeros(0, np.uint16 if self.size <= 1 << 16 else np.uint32)
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Remember the ids of new words."""
@@ -96,7 +96,7 @@ class Encoder:
         hashes, place, count = hashes[order], place[order], count[order]
         at = np.searchsorted(self.known, hashes)
         self.known, self.place, self.count = (np.insert(a, at, b) for a, b in ((self.known, hashes), (self.place, place), (self.count, count)))
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, flat.astype(self.ids.dtype)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids per text."""
@@ -111,10 +111,10 @@ class Encoder:
         if new.any():
             self.learn(distinct[new], [words.word(i).decode() for i in first[new]])
         at = np.searchsorted(self.known, distinct)[inverse]
-        count = self.count[at]
+        count = self.count[at].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(count)])
         ids = self.ids[np.repeat(self.place[at] - total[:-1], count) + np.arange(total[-1])]
-        return ids, np.diff(total[words.first])
+        return ids.astype(np.uint32), np.diff(total[words.first])
 
 
 @lru_cache(maxsize=2)
@@ -256,6 +256,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
                         waiting, held, shard = [], 0, shard + 1
         if waiting:
             yield shard_row()
+        # The worker lives on for other work; what Arrow holds in reserve goes back.
+        pa.default_memory_pool().release_unused()
 
     ordered = text_batches(docs).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
