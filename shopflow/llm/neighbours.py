@@ -3,8 +3,8 @@
 Vectors are centred, scaled to length one and turned by a random rotation; one
 bit per dimension keeps the signs. With two correction numbers per vector the
 bits give an unbiased estimate of its inner product with a query, and a bound on
-the error. Only vectors whose upper bound reaches the k-th best lower bound are
-compared exactly. Codes lie in blocks of some thousand vectors and queries in
+the error. The k vectors with the best estimates are compared exactly, then all
+whose upper bound reaches the worst of these. Codes lie in blocks of some thousand vectors and queries in
 blocks of a thousand; every pair of blocks is a row of work of bounded size.
 """
 
@@ -64,12 +64,15 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, block: dict, centre
     for at in range(0, len(queries), QUERIES_AT_ONCE):
         own, own_ids = queries[at:at + QUERIES_AT_ONCE], query_ids[at:at + QUERIES_AT_ONCE]
         products = (own @ turn).astype(np.float32) @ signs.T / np.sqrt(size)
-        estimate = (own @ centre)[:, None] + products * (block["lengths"] / block["agreement"])
-        error = BOUND * np.sqrt((own * own).sum(axis=1))[:, None] * (block["lengths"] * spread)
-        other = own_ids[:, None] != ids
-        lower = np.where(other, estimate - error, -np.inf)
-        least = np.partition(lower, len(ids) - k, axis=1)[:, len(ids) - k] if len(ids) > k else np.full(len(own), -np.inf)
-        query, vector = np.nonzero(other & (estimate + error >= least[:, None]))
+        estimate = products * (block["lengths"] / block["agreement"]).astype(np.float32) + (own @ centre).astype(np.float32)[:, None]
+        estimate[own_ids[:, None] == ids] = -np.inf
+        least = np.full(len(own), np.finfo(np.float32).min)
+        if len(ids) > k + 1:
+            # The k best estimates, compared exactly, tell what the others must be able to reach.
+            first = np.argpartition(estimate, len(ids) - k, axis=1)[:, len(ids) - k:]
+            least = (own[:, None, :] * vectors[first]).sum(axis=2).min(axis=1)
+        estimate += (BOUND * np.sqrt((own * own).sum(axis=1))).astype(np.float32)[:, None] * (block["lengths"] * spread).astype(np.float32)
+        query, vector = np.nonzero(estimate >= (least - 1e-5 * np.abs(least)).astype(np.float32)[:, None])
         score = np.concatenate([np.zeros(0), *[(own[query[i:i + EXACT_PAIRS]] * vectors[vector[i:i + EXACT_PAIRS]]).sum(axis=1)
                                               for i in range(0, len(query), EXACT_PAIRS)]])
         order = np.lexsort((ids[vector], -score, query))
