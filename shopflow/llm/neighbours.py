@@ -1,11 +1,13 @@
 """Nearest neighbours by inner product with rotated one-bit codes.
 
-Vectors are centred, scaled to length one and turned by a random rotation; one
-bit per dimension keeps the signs. With two correction numbers per vector the
-bits give an unbiased estimate of its inner product with a query, and a bound on
-the error. The k vectors with the best estimates are compared exactly, then all
-whose upper bound reaches the worst of these. Codes lie in blocks of some thousand vectors and queries in
-blocks of a thousand; every pair of blocks is a row of work of bounded size.
+Vectors are centred, scaled to length one, padded with zeros and turned by a
+random rotation; one bit per padded dimension keeps the signs. With two
+correction numbers per vector the bits give an unbiased estimate of its inner
+product with a query, and a bound on the error, which shrinks with the root of
+the code's length. Some vectors with the best estimates are compared exactly,
+then all whose upper bound reaches the k-th best of these. Codes lie in blocks
+of some thousand vectors and queries in blocks of a thousand; every pair of
+blocks is a row of work of bounded size.
 """
 
 from __future__ import annotations
@@ -22,17 +24,21 @@ from shopflow.operators.joins import join_small
 SEED = 7
 # Error bound in standard deviations of the estimate.
 BOUND = 2.5
+# Bits of a code per dimension of a vector.
+BITS = 4
+# Vectors compared exactly before the others, as a multiple of k.
+FIRST = 4
 QUERY_BLOCK = 1024
 QUERIES_AT_ONCE = 128
-EXACT_PAIRS = 50_000
+EXACT_PAIRS = 2048
 
 CODED = "ids array<bigint>, codes binary, lengths array<double>, agreement array<double>, vectors binary"
 
 
 def rotation(dimensions: int) -> np.ndarray:
-    """A fixed random orthogonal matrix."""
-    q, r = np.linalg.qr(np.random.default_rng(SEED).standard_normal((dimensions, dimensions)))
-    return q * np.sign(np.diag(r))
+    """The rows of a fixed random rotation that vectors padded to ``BITS`` times their length meet."""
+    q, r = np.linalg.qr(np.random.default_rng(SEED).standard_normal((BITS * dimensions, dimensions)))
+    return (q * np.sign(np.diag(r))).T
 
 
 def usable(vector: Column) -> Column:
@@ -50,31 +56,42 @@ def encode(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[n
     rest = vectors - centre
     length = np.sqrt((rest * rest).sum(axis=1))
     turned = rest @ turn / np.maximum(length, 1e-300)[:, None]
-    agreement = np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
+    agreement = np.abs(turned).sum(axis=1) / np.sqrt(turn.shape[1])
     return np.packbits(turned > 0, axis=1), length, np.maximum(agreement, 1e-9)
 
 
+def exact_scores(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Inner product of every pair of positions, a cache-sized run of pairs at a time."""
+    out = np.empty(len(query))
+    for i in range(0, len(out), EXACT_PAIRS):
+        run = slice(i, i + EXACT_PAIRS)
+        out[run] = (queries[query[run]] * vectors[vector[run]]).sum(axis=1)
+    return out
+
+
 def search_block(queries: np.ndarray, query_ids: np.ndarray, block: dict, centre: np.ndarray, turn: np.ndarray,
                  k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(query id, vector id, exact score) of the k best of one block for every query."""
     ids, vectors = block["ids"], block["vectors"]
-    size = vectors.shape[1]
+    size = turn.shape[1]
     signs = np.unpackbits(block["codes"], axis=1, count=size).astype(np.float32) * 2 - 1
-    spread = np.sqrt(np.maximum(1 - block["agreement"] ** 2, 0)) / block["agreement"] / np.sqrt(max(size - 1, 1))
+    scale = (block["lengths"] / block["agreement"] / np.sqrt(size)).astype(np.float32)
+    spread = (block["lengths"] * np.sqrt(np.maximum(1 - block["agreement"] ** 2, 0)) / block["agreement"] / np.sqrt(max(size - 1, 1))).astype(np.float32)
+    first = min(FIRST * k, len(ids))
     for at in range(0, len(queries), QUERIES_AT_ONCE):
         own, own_ids = queries[at:at + QUERIES_AT_ONCE], query_ids[at:at + QUERIES_AT_ONCE]
-        products = (own @ turn).astype(np.float32) @ signs.T / np.sqrt(size)
-        estimate = products * (block["lengths"] / block["agreement"]).astype(np.float32) + (own @ centre).astype(np.float32)[:, None]
+        estimate = (own @ turn).astype(np.float32) @ signs.T * scale + (own @ centre).astype(np.float32)[:, None]
         estimate[own_ids[:, None] == ids] = -np.inf
         least = np.full(len(own), np.finfo(np.float32).min)
         if len(ids) > k + 1:
-            # The k best estimates, compared exactly, tell what the others must be able to reach.
-            first = np.argpartition(estimate, len(ids) - k, axis=1)[:, len(ids) - k:]
-            least = (own[:, None, :] * vectors[first]).sum(axis=2).min(axis=1)
-        estimate += (BOUND * np.sqrt((own * own).sum(axis=1))).astype(np.float32)[:, None] * (block["lengths"] * spread).astype(np.float32)
+            # Exact scores of the best estimates tell what the others must be able to reach.
+            best = np.argpartition(estimate, len(ids) - first, axis=1)[:, len(ids) - first:]
+            score = exact_scores(own, np.repeat(np.arange(len(own)), first), vectors, best.ravel()).reshape(best.shape)
+            score[own_ids[:, None] == ids[best]] = -np.inf
+            least = np.partition(score, first - k, axis=1)[:, first - k]
+        estimate += (BOUND * np.sqrt((own * own).sum(axis=1))).astype(np.float32)[:, None] * spread
         query, vector = np.nonzero(estimate >= (least - 1e-5 * np.abs(least)).astype(np.float32)[:, None])
-        score = np.concatenate([np.zeros(0), *[(own[query[i:i + EXACT_PAIRS]] * vectors[vector[i:i + EXACT_PAIRS]]).sum(axis=1)
-                                              for i in range(0, len(query), EXACT_PAIRS)]])
+        score = exact_scores(own, query, vectors, vector)
         order = np.lexsort((ids[vector], -score, query))
         query, vector, score = query[order], vector[order], score[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
