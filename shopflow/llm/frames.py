@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,6 +26,18 @@ def text_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def release_memory() -> None:
+    """Return what this Python worker has freed to the system.
+
+    Workers outlive a partition and wait for other work; without this they
+    hold what Arrow and the C library keep in reserve.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def with_text_result(df: DataFrame, text: str, result: str, result_type: T.StructType,
                      function: Callable[[pa.Array], list[pa.Array]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add a struct column ``result`` computed from whole texts.
@@ -42,8 +55,7 @@ def with_text_result(df: DataFrame, text: str, result: str, result_type: T.Struc
             for part in slices(batch, size=slice_bytes):
                 found = pa.StructArray.from_arrays(function(part.column("text")), names)
                 yield pa.RecordBatch.from_arrays([part.column("row"), found], ["row", "found"])
-        # The worker lives on for other work; what Arrow holds in reserve goes back.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     schema = T.StructType([T.StructField("row", packed.schema["row"].dataType), T.StructField("found", result_type)])
     out = packed.mapInArrow(run, schema)

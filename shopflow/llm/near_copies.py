@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import components, saved
-from shopflow.llm.frames import text_batches
+from shopflow.llm.frames import release_memory, text_batches
 from shopflow.llm.words import Words, byte_codes, slices, space_separated
 from shopflow.operators.joins import join_small
 
@@ -68,6 +68,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(total), pa.array(other),
                      pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary())], ["id", "n", "low", "high", "sketch"])
+        release_memory()
 
     return docs.mapInArrow(run, "id long, n long, low long, high long, sketch binary")
 

@@ -25,7 +25,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.frames import text_batches
+from shopflow.llm.frames import release_memory, text_batches
 from shopflow.llm.words import Words, byte_codes, slices, space_separated
 from shopflow.operators.joins import join_small
 
@@ -256,8 +256,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
                         waiting, held, shard = [], 0, shard + 1
         if waiting:
             yield shard_row()
-        # The worker lives on for other work; what Arrow holds in reserve goes back.
-        pa.default_memory_pool().release_unused()
+        waiting = []
+        release_memory()
 
     ordered = text_batches(docs).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
