@@ -77,3 +77,21 @@ def json_string_field(variant: Column, name: str) -> Column:
     field = F.variant_get(variant, f"$.{name}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(variant, f"$.{name}", "string"))
 
+
+def parse_product_lines(text: Column) -> Column:
+    """The lines of a booking's product text: an array of product_id, quantity and item_price.
+
+    A field that is not a number, or not a whole one where ids and quantities
+    are asked for, is null, and so are all fields of an element that is no
+    object. Text that is not one JSON array gives null.
+    """
+    number = lambda v, name: F.when(F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
+                                    F.try_variant_get(v, f"$.{name}", "double"))
+    whole = lambda c: F.when(c == F.floor(c), c.try_cast("bigint"))
+    schema = T.StructType([T.StructField("value", T.ArrayType(T.VariantType())), T.StructField(WHOLE, T.BooleanType())])
+    read = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{WHOLE}":true}}')), schema,
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    elements = F.get(F.transform(F.array(read), lambda r: F.when(r[WHOLE], r["value"])), 0)
+    return F.transform(elements, lambda v: F.struct(
+        whole(number(v, "product_id")).alias("product_id"), whole(number(v, "quantity")).alias("quantity"),
+        number(v, "item_price").alias("item_price")))
