@@ -30,7 +30,7 @@ def keyed_from_feed(feed: DataFrame, key: str, text_key: bool,
 
     Selecting the needed columns first lets the Parquet scan read only them.
     """
-    cols = [c for c in (columns or feed.columns) if c not in (key, "seq")]
+    cols = [c for c in (feed.columns if columns is None else columns) if c not in (key, "seq")]
     df = feed.select("seq", key, *cols)
     df = df.filter(key_not_blank(F.col(key)) if text_key else F.col(key).isNotNull())
     return latest_by_key(df, key, "seq").select(key, *cols)

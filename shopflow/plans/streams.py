@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.entities import CLICK_STREAM, from_wire_schemas
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
-from shopflow.streaming import jobs
+from shopflow.streaming import jobs, payments
 from shopflow.streaming.sources import table_stream_path
 
 _KNOWN = "('customer', 'product', 'transactions', 'click_stream')"
@@ -55,6 +55,11 @@ def stream_event_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.event_name_counts(spark, _source(tables_dir), work_path(spark, "event_counts"))
 
 
+def stream_payment_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings and failed payments per day and payment method over the whole stream."""
+    return payments.payment_failures(spark, _source(tables_dir), work_path(spark, "payment_failures"))
+
+
 _MSG = "(SELECT topic, partition, \"offset\", \"timestamp\", decode(value) AS v FROM topic_messages)"
 _OBJ = "(CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE FALSE END)"
 _NUM = "('DOUBLE', 'UBIGINT', 'BIGINT')"
@@ -88,3 +93,12 @@ STREAM_EVENT_NAME_COUNTS_SQL = (
     f"AS label, CAST(count(*) AS BIGINT) AS n "
     f"FROM (SELECT CAST(CASE WHEN {_OBJ} THEN v END AS JSON) AS j FROM {_MSG} WHERE topic = 'click_stream' "
     f"AND {_OBJ}) GROUP BY 1")
+STREAM_PAYMENT_FAILURES_SQL = (
+    f"WITH j AS (SELECT partition, \"offset\", \"timestamp\", CAST(CASE WHEN {_OBJ} THEN v END AS JSON) AS j "
+    f"FROM {_MSG} WHERE topic = 'transactions' AND {_OBJ}), b AS (SELECT * FROM j WHERE json_type(j -> 'booking_id') = 'VARCHAR' "
+    f"AND (j ->> 'booking_id') NOT IN ('', 'nan') QUALIFY row_number() OVER (PARTITION BY j ->> 'booking_id' "
+    f"ORDER BY \"timestamp\" DESC, partition DESC, \"offset\" DESC) = 1) "
+    f"SELECT CAST(\"timestamp\" AS DATE) AS day, coalesce(nullif(j ->> 'payment_method', 'nan'), 'Unknown') AS payment_method, "
+    f"count(*) AS bookings, count(*) FILTER ((j ->> 'payment_status') = 'Failed') AS failed, "
+    f"CAST(coalesce(sum(CAST(j ->> 'total_amount' AS DECIMAL(38, 6))) FILTER ((j ->> 'payment_status') = 'Failed' "
+    f"AND json_type(j -> 'total_amount') IN {_NUM}), 0) AS DOUBLE) AS failed_amount FROM b GROUP BY 1, 2")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.entities import CLICK_STREAM, ENTITIES, NUMERIC_KEYS, Entity
@@ -34,7 +34,7 @@ KEY_NULL_TOKENS = ("", "nan")
 TRIGGER: dict = {"availableNow": True}
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
     """Start the query with ``TRIGGER``; a catch-up run is awaited to the end."""
     query = writer.option("checkpointLocation", checkpoint).trigger(**TRIGGER).start()
     if TRIGGER.get("availableNow") or TRIGGER.get("once"):
@@ -49,7 +49,7 @@ def capture_stream(spark: SparkSession, source: str, out: str, pattern: str = ".
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to all topics matching ``pattern`` and keep every message unchanged."""
     stream = message_stream(spark, source, pattern, max_files_per_trigger=max_files_per_trigger)
-    _run(stream.writeStream.format("parquet").option("path", f"{out}/messages"), f"{out}/_checkpoint")
+    run_stream(stream.writeStream.format("parquet").option("path", f"{out}/messages"), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/messages").select("topic", "partition", "offset", "value", "timestamp")
 
 
@@ -63,7 +63,7 @@ def fan_out_by_topic(spark: SparkSession, source: str, out: str, topics=tuple(EN
     stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     known = stream.filter(F.col("topic").isin(*topics)).select(
         "topic", "partition", "offset", value_text(F.col("value")).alias("value"))
-    _run(known.writeStream.format("parquet").partitionBy("topic").option("path", f"{out}/topics"),
+    run_stream(known.writeStream.format("parquet").partitionBy("topic").option("path", f"{out}/topics"),
          f"{out}/_checkpoint")
     return (spark.read.schema("partition int, offset bigint, value string, topic string")
             .parquet(f"{out}/topics").select("topic", "partition", "offset", "value"))
@@ -91,7 +91,7 @@ def ingest_landing(spark: SparkSession, source: str, out: str, entities: Mapping
         bad.write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
         batch.unpersist()
 
-    _run(decoded.writeStream.foreachBatch(land), f"{out}/_checkpoint")
+    run_stream(decoded.writeStream.foreachBatch(land), f"{out}/_checkpoint")
     return (spark.read.schema("partition int, offset bigint, processed string, batch_id bigint, topic string")
             .parquet(f"{out}/landed").select("topic", "partition", "offset", "processed"))
 
@@ -102,6 +102,27 @@ FOLD_BATCHES = 20
 
 # --- keyed tables --------------------------------------------------------------
 
+# Where a stored row comes from, in order: lines of files sort before messages, which alone have a timestamp.
+ARRIVAL = {"timestamp": "timestamp", "partition": "int", "offset": "bigint", "file_name": "string", "line_no": "bigint"}
+# Version of a table's rows that were there before the stream's first batch.
+BEFORE_STREAM = -1
+
+
+def arrival(*names: str) -> Column:
+    """The arrival of a row that has the columns ``names``; other parts are null."""
+    return F.struct(*[(F.col(n) if n in names else F.lit(None)).cast(t).alias(n) for n, t in ARRIVAL.items()])
+
+
+def start_keyed_table(rows: DataFrame, out: str, entity: Entity) -> None:
+    """Give the table of ``entity`` its first rows, before any message is read.
+
+    ``rows`` has row_key, arrival and the entity's fields; the last row per key
+    is stored. Once written, a repeated call changes nothing.
+    """
+    winners = latest_by_key(rows, "row_key", "arrival", keep_order=True)
+    versioned.write_version(_nested(winners, entity), f"{out}/tables/{entity.name}", BEFORE_STREAM)
+
+
 def _keyed_rows(stream: DataFrame, entity: Entity, null_tokens, string_key: bool = False) -> DataFrame:
     """Decodable messages of one topic with their row key and arrival order.
 
@@ -119,8 +140,7 @@ def _keyed_rows(stream: DataFrame, entity: Entity, null_tokens, string_key: bool
         key = F.when(~F.col(f"r.{entity.key}").isin(*null_tokens), key)
     if string_key:
         key = F.when(F.col("_sk").isNotNull(), key)
-    arrival = F.struct("timestamp", "partition", "offset")
-    return rows.select(F.col("ok"), key.alias("row_key"), arrival.alias("arrival"),
+    return rows.select(F.col("ok"), key.alias("row_key"), arrival("timestamp", "partition", "offset").alias("arrival"),
                        *[F.col(f"r.{f.name}").alias(f.name) for f in entity.value_fields])
 
 
@@ -192,7 +212,7 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
                 list(pool.map(fold, list(entities)))
         batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    run_stream(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
     with ThreadPoolExecutor(max_workers=len(entities)) as pool:
         list(pool.map(fold, list(entities)))
     return paths
@@ -256,7 +276,7 @@ def event_name_counts(spark: SparkSession, source: str, out: str,
         merged = fresh if current is None else current.unionByName(fresh)
         versioned.write_version(latest_by_key(merged, "label", "batch_id", keep_order=True), path, batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(store), f"{out}/_checkpoint")
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(store), f"{out}/_checkpoint")
     table = versioned.read_latest(spark, path)
     if table is None:
         return spark.createDataFrame([], "label string, n bigint")

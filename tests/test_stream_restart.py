@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shopflow.entities import ENTITIES
 from shopflow.plans import streams as st
-from shopflow.streaming import jobs
+from shopflow.streaming import jobs, payments
 from tests.compare import assert_same
 
 PARTS = 4
@@ -82,3 +82,9 @@ def test_stream_type_rules_on_made_up_messages(spark, tmp_path):
     assert counts == {"CLICK": 1, "Unknown": 2, "VIEW": 2}
     sessions = {r.session_id: r.event_name for r in jobs.click_sessions(spark, src, str(tmp_path / "s")).collect()}
     assert sessions == {"s1": "5", "s2": None}
+
+
+def test_payment_counts_survive_restart(spark, sf_dir, duck, tmp_path):
+    def run(src, out):
+        return payments.payment_failures(spark, src, out, max_files_per_trigger=1)
+    assert_same(_staged_run(spark, sf_dir, run, tmp_path), duck, st.STREAM_PAYMENT_FAILURES_SQL)
