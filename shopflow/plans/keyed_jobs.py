@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.entities import CUSTOMER, PRODUCT, from_wire_schemas
+from shopflow.entities import CLICK_STREAM, CUSTOMER, FEEDS, PRODUCT, TRANSACTIONS, Entity, from_wire_schemas
 from shopflow.operators import clean
 from shopflow.operators.keyed import (cells_to_rows, keyed_table_scan, label_columns, nest_column_families,
                                       rows_to_cells, upsert_last_write_wins)
@@ -80,10 +80,30 @@ PRODUCTS_UNKNOWN_FILLED_SQL = (
         for f in _VALUE_FIELDS) + f" FROM ({_P})")
 
 
+def display_columns(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Keyed table of a topic's feed with every column under its display label."""
+    entity = from_wire_schemas(read_table(spark, tables_dir, "wire_schemas"))[topic]
+    return label_columns(kt.keyed_table(spark, tables_dir, FEEDS[topic]), entity)
+
+
 def product_display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed products with every column under its display label."""
-    entity = from_wire_schemas(read_table(spark, tables_dir, "wire_schemas"))["product"]
-    return label_columns(kt.product_table(spark, tables_dir), entity)
+    return display_columns(spark, tables_dir, "product")
+
+
+def customer_display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed customers with every column under its display label."""
+    return display_columns(spark, tables_dir, "customer")
+
+
+def booking_display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed bookings with every column under its display label."""
+    return display_columns(spark, tables_dir, "transactions")
+
+
+def session_display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last click of every session with every column under its display label."""
+    return display_columns(spark, tables_dir, "click_stream")
 
 
 def scan_loaded_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,5 +122,13 @@ def scan_loaded_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_table_scan(table, mapping)
 
 
-PRODUCT_DISPLAY_COLUMNS_SQL = ("SELECT " + ", ".join(f'{f.name} AS "{f.label}"' for f in PRODUCT.fields)
-                               + f" FROM ({_P})")
+
+
+def _display_sql(entity: Entity, table: str) -> str:
+    return "SELECT " + ", ".join(f'{f.name} AS "{f.label}"' for f in entity.fields) + f" FROM ({table})"
+
+
+PRODUCT_DISPLAY_COLUMNS_SQL = _display_sql(PRODUCT, _P)
+CUSTOMER_DISPLAY_COLUMNS_SQL = _display_sql(CUSTOMER, kt.CUSTOMER_TABLE_SQL)
+BOOKING_DISPLAY_COLUMNS_SQL = _display_sql(TRANSACTIONS, kt.BOOKING_TABLE_SQL)
+SESSION_DISPLAY_COLUMNS_SQL = _display_sql(CLICK_STREAM, kt.SESSION_TABLE_SQL)

@@ -29,6 +29,9 @@ def test_feed_job_matches_sql(spark, sf_dir, duck, job, sql):
 
 def test_display_columns(spark, sf_dir, duck):
     assert_same(k.product_display_columns(spark, sf_dir), duck, k.PRODUCT_DISPLAY_COLUMNS_SQL)
+    assert_same(k.customer_display_columns(spark, sf_dir), duck, k.CUSTOMER_DISPLAY_COLUMNS_SQL)
+    assert_same(k.booking_display_columns(spark, sf_dir), duck, k.BOOKING_DISPLAY_COLUMNS_SQL)
+    assert_same(k.session_display_columns(spark, sf_dir), duck, k.SESSION_DISPLAY_COLUMNS_SQL)
 
 
 def test_keyed_table_scan_by_mapping(spark, sf_dir, duck):
