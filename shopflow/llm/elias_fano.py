@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# The low part of a value and the bits before it in its first byte fit into 64 bits.
+MOST_LOW_BITS = 56
+RUN = 1 << 16
 _BYTE_ZEROS = 8 - np.array([i.bit_count() for i in range(256)], np.uint8)
 # Per byte value and n: position of its n-th zero bit, lowest bit first.
 _ZERO_AT = np.array([[*[b for b in range(8) if not i >> b & 1], *[8] * 8][:8] for i in range(256)], np.uint8)
@@ -18,14 +21,16 @@ _ZERO_AT = np.array([[*[b for b in range(8) if not i >> b & 1], *[8] * 8][:8] fo
 def encode(values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
     """Arrays that hold ``values``, sorted distinct integers below ``universe``."""
     n = len(values)
-    low_bits = max(0, int(universe // max(n, 1)).bit_length() - 1)
+    low_bits = min(MOST_LOW_BITS, max(0, int(universe // max(n, 1)).bit_length() - 1))
     values = values.astype(np.int64)
     bits = np.zeros(n + (universe >> low_bits) + 2, bool)
     bits[(values >> low_bits) + np.arange(n)] = True
     upper = np.packbits(bits, bitorder="little")
     upper = np.concatenate([upper, np.zeros(8, np.uint8)])
-    low = (values[:, None] >> np.arange(low_bits) & 1).astype(bool)
-    lower = np.concatenate([np.packbits(low.ravel(), bitorder="little"), np.zeros(8, np.uint8)])
+    # Runs of a multiple of eight values end on a whole byte.
+    low = [np.unpackbits(values[i:i + RUN].astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, count=low_bits, bitorder="little")
+           for i in range(0, n, RUN)]
+    lower = np.concatenate([*[np.packbits(part.ravel(), bitorder="little") for part in low], np.zeros(8, np.uint8)])
     zeros = np.concatenate([[0], np.cumsum(_BYTE_ZEROS[upper], dtype=np.int64)])[::8].astype(np.uint32)
     return {"upper": upper, "lower": lower, "zeros": zeros, "shape": np.array([n, low_bits, universe], np.int64)}
 
@@ -45,7 +50,7 @@ def _low(parts: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
     bits = int(parts["shape"][1])
     start = at * bits
     value = np.zeros(len(at), np.uint64)
-    for k in range(5):
+    for k in range((bits + 14) // 8):
         value |= parts["lower"][np.minimum((start >> 3) + k, len(parts["lower"]) - 1)].astype(np.uint64) << np.uint64(8 * k)
     return ((value >> (start & 7).astype(np.uint64)) & np.uint64((1 << bits) - 1)).astype(np.int64)
 

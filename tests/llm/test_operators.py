@@ -216,6 +216,39 @@ def test_text_scores(spark, docs, empty, monkeypatch):
     assert ngrams.score(empty, F.lit(True)).count() == 0
 
 
+def test_text_scores_count_every_pair_and_triple(spark, monkeypatch):
+    """Against plain counting, with more words than any fixed list of frequent ones would hold."""
+    monkeypatch.setattr(ngrams, "LISTED_WORDS", 100)
+    monkeypatch.setattr(ngrams, "SHARD_TOKENS", 5_000)
+    r = np.random.default_rng(4)
+    texts = [" ".join(f"w{x}" for x in np.repeat(r.integers(0, 4000, 60), 2)) for _ in range(150)]
+    texts += texts[:20] + [texts[0][:200] + " unseen words"]
+    scored = {x.doc_id: x.score for x in ngrams.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3),
+                                                      F.col("doc_id") < 160).collect()}
+    rows = [["</s>", *t.split(), "</s>"] for t in texts]
+    count = [{}, {}, {}]
+    for row in rows[:160]:
+        for k in range(3):
+            for i in range(1 if k == 0 else k, len(row)):
+                gram = tuple(row[i - k:i + 1])
+                count[k][gram] = count[k].get(gram, 0) + 1
+    followers = {}
+    for gram in [*count[1], *count[2]]:
+        followers[gram[:-1]] = followers.get(gram[:-1], 0) + 1
+    n, v = sum(count[0].values()), len(count[0])
+    for i, row in enumerate(rows):
+        total = 0
+        for at in range(1, len(row)):
+            p = (count[0].get((row[at],), 0) + 1) / (n + v + 1)
+            for k in range(1, min(at, 2) + 1):
+                gram = tuple(row[at - k:at + 1])
+                seen = count[k - 1].get(gram[:-1], 0)
+                if seen:
+                    p = (max(count[k].get(gram, 0) - 0.75, 0) + 0.75 * followers.get(gram[:-1], 0) * p) / seen
+            total += np.log10(p)
+        assert scored[i] == pytest.approx(total)
+
+
 def test_contamination_spans_and_cut(spark, docs, empty):
     items = spark.createDataFrame([(1, "One TWO three four-five six seven eight nine ten eleven"), (2, "short, item"), (None, "no id"), (3, None), (4, "--")],
                                   "item_id long, text string")
