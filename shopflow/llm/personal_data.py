@@ -1,10 +1,11 @@
 """E-mail addresses, IP addresses, payment cards and phone numbers in texts.
 
 Patterns with checks find the spans that can be described exactly. A character
-tagger learns from them how such data looks in its surroundings and adds what
-the patterns miss. It reads overlapping windows around every digit and @, which
-all four kinds contain; the window that sees a span best decides on it, and a
-span that overlaps one found or refused by a pattern is dropped.
+tagger learns from them, and from generated forms that they miss, how such data
+looks in its surroundings and adds what the patterns leave out. It reads
+overlapping windows around every digit and @, which all four kinds contain. A
+span is dropped if it overlaps one that a pattern found, or one that the pattern
+of its own kind refused.
 """
 
 from __future__ import annotations
@@ -36,9 +37,17 @@ WINDOW, STEP = 96, 32
 # Texts and windows that train the tagger.
 SAMPLE_TEXTS = 20_000
 SAMPLE_WINDOWS = 4_000
+TRAINING_STEPS = 1200
 CONFIDENT = 0.97
 WINDOWS_AT_ONCE = 4096
 
+# Forms without a pattern, and what looks like them; 9 is any digit, a any letter.
+UNLISTED = {
+    "phone": ("099 9999999", "0999 999999", "0999/9999999", "0999 999 99 99", "(099) 9999999", "999-999-9999", "(999) 999-9999", "999.999.9999", "999 999 9999"),
+    "email": ("aaaa@aaaaaaaa", "aaaaa.aaaaa@aaaaaaaaa", "aaaaaa99@aaaaa", "aaa_aaaaaa@aaaa-aaa"),
+    None: ("2099-09-09", "09.09.2099", "09/09/2099", "1999-2099", "99:99:99", "9,999,999", "99999999", "999999", "9.9.99", "99-99", "@aaaaaaa", "999.99", "9999 9999", "2099-09-09 09:99"),
+}
+
 FOUND = T.StructType([T.StructField("base", T.ArrayType(T.StringType())), T.StructField("all", T.ArrayType(T.StringType()))])
 Span = tuple[int, int, int]
 
@@ -65,7 +74,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
-def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
+def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Spans (start, kind, end) that pass their checks, and the places of those that fail."""
     good, refused = [(a, 0, b) for a, b in emails(text)] if "@" in text else [], []
     if not re.search("[0-9]", text):
@@ -79,7 +88,7 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
             if fine:
                 good.append((match.start(), kind, match.end()))
             elif len(own) > 6:
-                refused.append(match.span())
+                refused.append((match.start(), kind, match.end()))
     return sorted(good), refused
 
 
@@ -98,8 +107,34 @@ def window_of(text: str, start: int) -> str:
     return (" " * max(0, -start) + text[max(0, start):start + WINDOW]).ljust(WINDOW)
 
 
+def with_unlisted_forms(chars: np.ndarray, tags: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """The windows, and each once more with a generated form put between two of its words."""
+    random = np.random.default_rng(seed)
+    more, more_tags = chars.copy(), tags.copy()
+    kinds = list(UNLISTED)
+    for own, tag in zip(more, more_tags):
+        gaps = np.flatnonzero((own[:-24] == 32) & (tag[:-24] == 0))
+        if not len(gaps):
+            continue
+        kind = kinds[random.integers(len(kinds))]
+        form = UNLISTED[kind][random.integers(len(UNLISTED[kind]))]
+        form = "".join(str(random.integers(10)) if c == "9" else chr(random.integers(97, 123)) if c == "a" else c for c in form)
+        after = (" ", " ", ", ", ". ")[random.integers(4)]
+        at = random.choice(gaps) + 1
+        label = np.zeros(len(form + after), np.uint8)
+        if kind:
+            label[:len(form)] = 2 * KINDS.index(kind) + 2
+            label[0] -= 1
+        own[:] = np.concatenate([own[:at], tagger.character_numbers(form + after), own[at:]])[:len(own)]
+        tag[:] = np.concatenate([tag[:at], label, tag[at:]])[:len(tag)]
+    return np.concatenate([chars, more]), np.concatenate([tags, more_tags])
+
+
 def labelled_windows(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Characters and tags of windows of a bounded sample of texts, labelled by the patterns."""
+    """Characters and tags of windows of a bounded sample of texts, labelled by the patterns.
+
+    Windows with a number that is no card but may be a phone number have no sure label and are left out.
+    """
     rows = text_batches(docs).select(F.col(text).alias("text")).where("text IS NOT NULL")
     share = min(1.0, SAMPLE_TEXTS / max(1, rows.count()))
 
@@ -107,8 +142,11 @@ def labelled_windows(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, n
         for batch in batches:
             chars, tags = [], []
             for own in batch.column("text").to_pylist():
-                spans = pattern_spans(own)[0]
+                spans, refused = pattern_spans(own)
+                unsure = [(a, b) for a, kind, b in refused if KINDS[kind] == "card" and b - a < 20]
                 for start in window_starts(own):
+                    if any(a < start + WINDOW and b > start for a, b in unsure):
+                        continue
                     tag = np.zeros(WINDOW, np.uint8)
                     for a, kind, b in spans:
                         if a < start + WINDOW and b > start:
@@ -155,10 +193,10 @@ def find_personal_data(docs: DataFrame, weights: dict, text: str = "text", resul
         own = [t or "" for t in texts.to_pylist()]
         base, whole = [], []
         for (good, refused), more in zip(map(pattern_spans, own), tagged_spans(weights, own)):
-            taken = [(a, b) for a, _, b in good] + refused
+            taken = [(a, b) for a, _, b in good]
             extra = []
             for a, kind, b in sorted(set(more)):
-                if not any(a < d and c < b for c, d in taken):
+                if not any(a < d and c < b for c, d in taken + [(c, d) for c, k, d in refused if k == kind]):
                     taken.append((a, b))
                     extra.append((a, kind, b))
             base.append([f"{KINDS[k]}:{a}:{b}" for a, k, b in good])
@@ -170,4 +208,4 @@ def find_personal_data(docs: DataFrame, weights: dict, text: str = "text", resul
 
 def learn(docs: DataFrame, text: str = "text") -> dict:
     """Train the tagger on a bounded sample of the texts."""
-    return tagger.train(*labelled_windows(docs, text), n_tags=2 * len(KINDS) + 1)
+    return tagger.train(*with_unlisted_forms(*labelled_windows(docs, text)), n_tags=2 * len(KINDS) + 1, steps=TRAINING_STEPS)

@@ -189,6 +189,21 @@ def test_personal_data_patterns(docs):
     assert len(got) == docs.count() and [r.score.base for r in got if r.doc_id == 12] == [["email:9:17"]]
 
 
+def test_tagger_finds_numbers_without_a_pattern(spark):
+    # All numbers and addresses are made up for the test.
+    r = np.random.default_rng(8)
+    plain = made_up_words(9, 400)
+    known = ["a.b@c.de", "10.0.0.30", "4111 1111 1111 1111", "+49 30 1234567", "17", "2021"]
+    text = lambda middle: " ".join([*r.choice(plain, 12), middle, *r.choice(plain, 12)])
+    weights = personal_data.learn(spark.createDataFrame([(text(known[i % 6]),) for i in range(600)], "text string"))
+    for kind, wanted in (("phone", ["030 1234567", "555-123-4567", "(212) 555-0187"]), (None, ["2023-11-05", "1234 5678 1234 5678"])):
+        texts = [text(w) for w in wanted for _ in range(10)]
+        found = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), weights).collect()
+        places = [(x.text.index(w), w) for x, w in zip(found, np.repeat(wanted, 10))]
+        right = [x.personal.all == ([f"{kind}:{at}:{at + len(w)}"] if kind else []) for x, (at, w) in zip(found, places)]
+        assert np.mean(right) >= 0.8
+
+
 def test_elias_fano_finds_members_only():
     r = np.random.default_rng(3)
     for n, universe in ((0, 9), (1, 5), (400, 600), (3000, 2**33)):
