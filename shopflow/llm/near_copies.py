@@ -32,8 +32,8 @@ from shopflow.operators.joins import join_small
 
 SKETCH = 64
 INDEXED = 8
-# How far the estimate may fall below the threshold (over 3 standard errors).
-MARGIN = 0.15
+# How far the estimate may fall below the threshold (6 standard errors at 80 %).
+MARGIN = 0.3
 LIST_BLOCK = 1500
 FAMILY_BLOCK = 400_000
 GROUP_ROWS = 2_000
@@ -137,7 +137,7 @@ def candidate_links(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
             def linked(i: int, others: np.ndarray) -> np.ndarray:
                 maybe = np.ones(len(others), bool)
                 if common is not None:
-                    maybe = common[i, others] >= 0.5 * np.minimum(sizes[i], sizes[others])
+                    maybe = common[i, others] >= least * np.minimum(sizes[i], sizes[others])
                 maybe[maybe] = estimate(own[i], own[others[maybe]]) >= least
                 return maybe
 
