@@ -10,6 +10,7 @@ of its own kind refused.
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 
@@ -33,11 +34,11 @@ MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 TRIGGER = re.compile(r"[0-9@]")
 
-WINDOW, STEP = 96, 32
+WINDOW, STEP = 128, 32
 # Texts and windows that train the tagger.
 SAMPLE_TEXTS = 20_000
 SAMPLE_WINDOWS = 4_000
-TRAINING_STEPS = 1200
+TRAINING_STEPS = 600
 CONFIDENT = 0.97
 WINDOWS_AT_ONCE = 4096
 
@@ -93,13 +94,14 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def window_starts(text: str) -> list[int]:
-    """Starts of the overlapping windows whose middle holds a digit or an @."""
-    starts, at = [], TRIGGER.search(text)
+    """Starts of the overlapping windows around every step with a digit or an @, and around the steps beside it."""
+    starts, at = set(), TRIGGER.search(text)
     while at:
         start = at.start() // STEP * STEP
-        starts.append(start - STEP)
+        middle = start - (WINDOW - STEP) // 2
+        starts.update((middle - STEP, middle, middle + STEP))
         at = TRIGGER.search(text, start + STEP)
-    return starts
+    return sorted(starts)
 
 
 def window_of(text: str, start: int) -> str:
@@ -163,8 +165,18 @@ def labelled_windows(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, n
     return table("chars"), table("tags")
 
 
+def best_spans(found: list[tuple[int, Span]]) -> list[Span]:
+    """Spans in order of their first number, without those that overlap an earlier one."""
+    kept = []
+    for _, (a, kind, b) in sorted(found):
+        at = bisect.bisect_left(kept, (a, kind, b))
+        if (at == 0 or kept[at - 1][2] <= a) and (at == len(kept) or kept[at][0] >= b):
+            kept.insert(at, (a, kind, b))
+    return kept
+
+
 def tagged_spans(weights: dict, texts: list[str]) -> list[list[Span]]:
-    """Confident spans per text; each comes from the window in whose middle it starts."""
+    """Confident spans per text; where windows overlap, the one that holds a span whole with most context decides."""
     found, where = [[] for _ in texts], [(i, s) for i, text in enumerate(texts) for s in window_starts(text)]
     for at in range(0, len(where), WINDOWS_AT_ONCE):
         own = where[at:at + WINDOWS_AT_ONCE]
@@ -173,13 +185,14 @@ def tagged_spans(weights: dict, texts: list[str]) -> list[list[Span]]:
         for row in np.flatnonzero((path > 0).any(axis=1)):
             (i, start), tags = own[row], path[row]
             for a in np.flatnonzero(tags % 2 == 1):
-                if STEP <= a < 2 * STEP or (a < STEP and start < 0):
-                    b = a + 1
-                    while b < WINDOW and tags[b] == tags[a] + 1:
-                        b += 1
-                    if b < WINDOW and sure[row, a:b].min() >= CONFIDENT:
-                        found[i].append((int(start + a), int(tags[a] - 1) // 2, int(min(start + b, len(texts[i])))))
-    return found
+                b = a + 1
+                while b < WINDOW and tags[b] == tags[a] + 1:
+                    b += 1
+                whole = (a > 0 or start <= 0) and (b < WINDOW or start + WINDOW >= len(texts[i]))
+                if whole and sure[row, a:b].min() >= CONFIDENT:
+                    span = (int(start + a), int(tags[a] - 1) // 2, int(min(start + b, len(texts[i]))))
+                    found[i].append((-int(min(a, WINDOW - b)), span))
+    return [best_spans(own) for own in found]
 
 
 def find_personal_data(docs: DataFrame, weights: dict, text: str = "text", result: str = "personal") -> DataFrame:
