@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,3 +60,22 @@ def with_text_result(df: DataFrame, text: str, result: str, result_type: T.Struc
     schema = T.StructType([T.StructField("row", packed.schema["row"].dataType), T.StructField("found", result_type)])
     out = packed.mapInArrow(run, schema)
     return out.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(kept)], F.col("found").alias(result))
+
+
+def with_column_result(df: DataFrame, column: Column, result: str, result_type: T.DataType,
+                       function: Callable[[pa.Array], pa.Array], drop: Sequence[str] = ()) -> DataFrame:
+    """Add the column ``result``, which ``function`` computes from a whole Arrow batch of ``column``.
+
+    A column already named ``result`` is replaced; all others but those in ``drop`` are kept.
+    """
+    kept = [c for c in df.columns if c != result and c not in drop]
+    packed = df.select(column.alias("value"), F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]).alias("row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("row"), function(batch.column("value"))], ["row", "found"])
+        release_memory()
+
+    schema = T.StructType([T.StructField("row", packed.schema["row"].dataType), T.StructField("found", result_type)])
+    out = packed.mapInArrow(run, schema)
+    return out.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(kept)], F.col("found").alias(result))

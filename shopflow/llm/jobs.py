@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, ngrams, personal_data, repeats, tokens, url_rules
+from shopflow.llm import decontaminate, language, mixing, near_copies, neighbours, ngrams, personal_data, repeats, tokens, url_rules, whitening
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
 
@@ -104,3 +104,19 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("personal.base", lambda s: s.startswith(f"{kind}:"))).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(F.array_join("personal.base", ","), 256).alias("base_sha256"),
                         F.array_join("personal.all", ",").alias("spans"))
+
+
+WHITENED_SCHEMA = ("vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four leading directions of all distinct embeddings, one row per direction."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.values]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).where("white IS NOT NULL")
+    rows = rows.select("vec_id", "white.deviation", F.posexplode("white.components").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(shares, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))

@@ -63,7 +63,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of codes[start:end] for every pair: a polynomial in the code values."""
     up, down = _power_tables(len(codes) + 1)
     total = np.zeros(len(codes) + 1, np.uint64)
@@ -105,7 +105,7 @@ class Words:
         while i < len(out):
             lo = self.starts[i]
             j = max(i + 1, int(np.searchsorted(self.ends, lo + BLOCK_BYTES, "right")))
-            out[i:j] = _run_hashes(codes[self.data[lo:self.ends[j - 1]]], self.starts[i:j] - lo, self.ends[i:j] - lo)
+            out[i:j] = run_hashes(codes[self.data[lo:self.ends[j - 1]]], self.starts[i:j] - lo, self.ends[i:j] - lo)
             i = j
         return out
 
@@ -113,7 +113,7 @@ class Words:
         """Start index and hash of every run of ``w`` words inside one text."""
         last = np.repeat(self.first[1:] - w, self.counts())
         at = np.flatnonzero(np.arange(len(self)) <= last)
-        return at, _run_hashes(hashes, at, at + w)
+        return at, run_hashes(hashes, at, at + w)
 
     def text_of(self) -> np.ndarray:
         """Per word, the index of its text."""
