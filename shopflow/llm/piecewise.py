@@ -35,6 +35,7 @@ ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0
 COMMON_RUN = 4
 SLICE_BYTES = 2 << 20
 PAIRS_AT_ONCE = 1000
+FOUND = "_piecewise"
 
 
 def _least_level(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -175,14 +176,31 @@ def with_fingerprints(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Every whole text is read. Equal texts have equal fingerprints, and a null or
     empty text has one without signatures. Other columns and repeated rows stay.
     """
-    for text, name in columns.items():
-        df = with_column_result(text_batches(df), F.col(f"`{text}`"), name, T.StringType(), fingerprints, drop=[text])
-    return df
+    names = list(columns.values())
 
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([fingerprints(texts.field(i)) for i in range(len(names))], names)
 
-def with_likeness(df: DataFrame, a: str, b: str, result: str) -> DataFrame:
-    """Add how alike two fingerprint columns are, from 0 to 1; a null fingerprint is like nothing."""
-    def compare(pairs: pa.Array) -> pa.Array:
-        return pa.array(likeness(pairs.field(0).to_pylist(), pairs.field(1).to_pylist()))
+    texts = F.struct(*[F.col(f"`{text}`").alias(f"t{i}") for i, text in enumerate(columns)])
+    result = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return _unpacked(with_column_result(text_batches(df), texts, FOUND, result, run, drop=[*columns, *names]))
 
-    return with_column_result(df, F.struct(F.col(f"`{a}`").alias("a"), F.col(f"`{b}`").alias("b")), result, T.DoubleType(), compare)
+
+def with_likeness(df: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Add how alike two fingerprint columns are, from 0 to 1; a null fingerprint is like nothing.
+
+    ``pairs`` maps the name of a new column to the two that it compares.
+    """
+    names = list(pairs)
+
+    def run(found: pa.Array) -> pa.Array:
+        sides = [found.field(i).to_pylist() for i in range(2 * len(names))]
+        return pa.StructArray.from_arrays([pa.array(likeness(a, b)) for a, b in zip(sides[::2], sides[1::2])], names)
+
+    both = F.struct(*[F.col(f"`{c}`").alias(f"p{i}") for i, c in enumerate(c for pair in pairs.values() for c in pair)])
+    result = T.StructType([T.StructField(name, T.DoubleType()) for name in names])
+    return _unpacked(with_column_result(df, both, FOUND, result, run, drop=names))
+
+
+def _unpacked(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c != FOUND], f"{FOUND}.*")

@@ -56,6 +56,6 @@ def test_columns_keep_other_data(spark):
     df = spark.createDataFrame([(1, "some text", "x"), (1, "some text", "x"), (2, None, None)], "id int, body string, print string")
     got = piecewise.with_fingerprints(df, {"body": "print"})
     assert got.columns == ["id", "print"] and got.count() == 3
-    alike = piecewise.with_likeness(got.selectExpr("print AS a", "print AS b"), "a", "b", "alike")
+    alike = piecewise.with_likeness(got.selectExpr("print AS a", "print AS b"), {"alike": ("a", "b")})
     assert [r.alike for r in alike.collect()] == [1.0] * 3
     assert piecewise.with_fingerprints(df.limit(0), {"body": "f"}).count() == 0
