@@ -8,22 +8,32 @@ from pyspark.sql import types as T
 
 from shopflow.functions.text import strip_backslashes
 
-# Closes the object that a text is wrapped in; read only if the text was one whole value.
-WHOLE = "_read_to_the_end"
+# Field of the element written behind a text; see _only_element.
+END = "_end"
+OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse_whole(text: Column, fields: list[T.StructField]) -> Column:
-    """The one JSON object that ``text`` is, as a struct; null for any other text.
+def _only_element(text: Column, element: T.DataType, end) -> Column:
+    """``text`` read as one JSON value of type ``element``; null for any other text.
 
-    A JSON reader stops after the first value. Inside another object, text
-    after that value is an error, and the closing field stays unread.
+    A JSON reader stops after the first value, whatever follows. Here the text
+    is the first element of an array and an object with the text's own hash is
+    the second. The array has just these two elements only if the text is one
+    value: text that adds elements makes it longer, and text that closes the
+    array early would have to hold its own hash. ``end`` takes the hash from
+    the second element.
     """
-    fields = fields or [T.StructField(WHOLE, T.StringType())]
-    schema = T.StructType([T.StructField("value", T.StructType(fields)), T.StructField(WHOLE, T.BooleanType())])
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{WHOLE}":true}}'))
-    read = F.from_json(wrapped, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    # Through an array, so that the parse is one expression used twice.
-    return F.get(F.transform(F.array(read), lambda r: F.when(r[WHOLE], r["value"])), 0)
+    own = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"value":['), text, F.lit(f',{{"{END}":'), own.cast("string"), F.lit("}]}"))
+    read = F.from_json(wrapped, T.StructType([T.StructField("value", T.ArrayType(element))]), OPTIONS)["value"]
+    # Through an array, so that the parse is one expression used several times.
+    return F.get(F.transform(F.array(read), lambda r: F.when((F.size(r) == 2) & (end(F.get(r, 1)) == own), F.get(r, 0))), 0)
+
+
+def _parse_whole(text: Column, fields: list[T.StructField]) -> Column:
+    """The one JSON object that ``text`` is, as a struct; null for any other text."""
+    found = _only_element(text, T.StructType([*fields, T.StructField(END, T.LongType())]), lambda e: e[END])
+    return found.dropFields(END) if fields else found
 
 
 def parse_object(text: Column, names) -> Column:
@@ -88,10 +98,8 @@ def parse_product_lines(text: Column) -> Column:
     number = lambda v, name: F.when(F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
                                     F.try_variant_get(v, f"$.{name}", "double"))
     whole = lambda c: F.when(c == F.floor(c), c.try_cast("bigint"))
-    schema = T.StructType([T.StructField("value", T.ArrayType(T.VariantType())), T.StructField(WHOLE, T.BooleanType())])
-    read = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{WHOLE}":true}}')), schema,
-                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    elements = F.get(F.transform(F.array(read), lambda r: F.when(r[WHOLE], r["value"])), 0)
+    array = _only_element(text, T.VariantType(), lambda e: F.try_variant_get(e, f"$.{END}", "bigint"))
+    elements = F.try_variant_get(array, "$", "array<variant>")
     return F.transform(elements, lambda v: F.struct(
         whole(number(v, "product_id")).alias("product_id"), whole(number(v, "quantity")).alias("quantity"),
         number(v, "item_price").alias("item_price")))

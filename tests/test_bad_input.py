@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shopflow.entities import CLICK_STREAM, CUSTOMER, PRODUCT
 from shopflow.functions.text import integral_key
-from shopflow.functions.json import is_object, parse_object
+from shopflow.functions.json import is_object, parse_object, parse_product_lines
 from shopflow.plans.landed_tables import load_landed
 from shopflow.plans.landing import merged_schema, parse_landed
 from shopflow.plans.messages import conformed_customers
@@ -41,6 +41,33 @@ def test_only_one_whole_json_object_counts(spark):
     assert got == [False] * 9 + [True, True]
 
 
+# Texts that are no single JSON value but would pass if they were only pasted into another object or array.
+SPLICED = ['{"id":1.0},"x":2', '{"id":1.0},"value":{"id":2.0}', '{"id":1.0},"_read_to_the_end":true} junk', '{"id":1.0}] junk', '{"id":1.0}]} junk',
+           '{"id":1.0},{"_end":1}]} junk', '{"id":1.0},{"_end":1}', '{"id":1.0},', ',{"id":1.0}', '{"id":1.0},null', '[{"id":1.0}]', 'null', '']
+
+
+def test_text_spliced_into_a_record_is_rejected_everywhere(spark, tmp_path):
+    texts = [*SPLICED, '{"id":5.0,"usage":"]} \\"}"}']
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, payload string")
+    accepted, rejected = parse_landed(lines, PRODUCT)
+    assert [(r.id, r.usage) for r in accepted.collect()] == [(5, ']} "}')]
+    assert sorted(r.line_no for r in rejected.collect()) == list(range(len(SPLICED)))
+    sent = lines.select(F.lit("product").alias("topic"), F.lit(0).alias("partition"), F.col("line_no").alias("offset"),
+                        F.lit(None).cast("binary").alias("key"), F.encode("payload", "UTF-8").alias("value"),
+                        F.timestamp_seconds("line_no").alias("timestamp"))
+    sent.coalesce(1).write.parquet(str(tmp_path / "in"))
+    assert [r.offset for r in jobs.ingest_landing(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()] == [len(SPLICED)]
+    assert spark.read.parquet(str(tmp_path / "out/rejects")).count() == len(SPLICED)
+
+
+def test_product_text_must_be_one_array(spark):
+    line = '{"product_id":1,"quantity":2,"item_price":3.5}'
+    texts = [f"[{line}]", f"[{line}],1", f"[{line}] junk", f"[{line}]]}} junk", line, "[]", "[5]", "", None, "5", '"a"']
+    df = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    got = [r.p for r in df.select(parse_product_lines(F.col("t")).alias("p")).collect()]
+    assert [None if p is None else [tuple(x) for x in p] for p in got] == [[(1, 2, 3.5)], None, None, None, None, [], [(None,) * 3], None, None, None, None]
+
+
 def test_csv_keeps_line_ends_and_backslashes(spark, tmp_path):
     texts = ["a\nb", "a\r\nb", 'say "x"', "\\N", "\\n", "c:\\new\\\\", "", None, " , "]
     df = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
