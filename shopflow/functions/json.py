@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.text import strip_backslashes
+from shopflow.operators.once import once
 
 # Field of the element written behind a text; see _only_element.
 END = "_end"
 OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _only_element(text: Column, element: T.DataType, end) -> Column:
-    """``text`` read as one JSON value of type ``element``; null for any other text.
+def _only_element(text: Column, element: T.DataType, end: Callable[[Column], Column],
+                  use: Callable[[Column], Column] = lambda value: value) -> Column:
+    """``use`` of ``text`` read as one JSON value of type ``element``; null for any other text.
 
     A JSON reader stops after the first value, whatever follows. Here the text
     is the first element of an array and an object with the text's own hash is
@@ -26,14 +30,14 @@ def _only_element(text: Column, element: T.DataType, end) -> Column:
     own = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"value":['), text, F.lit(f',{{"{END}":'), own.cast("string"), F.lit("}]}"))
     read = F.from_json(wrapped, T.StructType([T.StructField("value", T.ArrayType(element))]), OPTIONS)["value"]
-    # Through an array, so that the parse is one expression used several times.
-    return F.get(F.transform(F.array(read), lambda r: F.when((F.size(r) == 2) & (end(F.get(r, 1)) == own), F.get(r, 0))), 0)
+    single = lambda r: (F.size(r) == 2) & (end(F.get(r, 1)) == own) & F.get(r, 0).isNotNull()
+    return once(read, lambda r: F.when(single(r), use(F.get(r, 0))))
 
 
 def _parse_whole(text: Column, fields: list[T.StructField]) -> Column:
     """The one JSON object that ``text`` is, as a struct; null for any other text."""
-    found = _only_element(text, T.StructType([*fields, T.StructField(END, T.LongType())]), lambda e: e[END])
-    return found.dropFields(END) if fields else found
+    kept = lambda e: F.struct(*[e[f.name].alias(f.name) for f in fields]) if fields else e
+    return _only_element(text, T.StructType([*fields, T.StructField(END, T.LongType())]), lambda e: e[END], kept)
 
 
 def parse_object(text: Column, names) -> Column:
@@ -51,20 +55,16 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull()
 
 
-def parse_with_retry(text: Column, names) -> tuple[Column, Column]:
+def parse_with_retry(text: Column, names) -> Column:
     """Parse as is; only if that fails, parse again with backslashes removed.
 
-    Returns ``(attempt, record)``: attempt 1 for a first-try parse (the text is
-    never altered, so valid escapes survive), 2 for a parse after the repair,
-    0 when both fail; record is the parsed struct or null.
+    Returns a struct: ``attempt`` is 1 for a first-try parse (the text is never
+    altered, so valid escapes survive), 2 for a parse after the repair, 0 when
+    both fail; ``record`` is the parsed struct or null.
     """
-    first = parse_object(text, names)
-    second = parse_object(strip_backslashes(text), names)
-    attempt = (F.when(is_object(first), F.lit(1))
-               .when(is_object(second), F.lit(2))
-               .otherwise(F.lit(0)))
-    record = F.when(attempt == 1, first).when(attempt == 2, second)
-    return attempt, record
+    outcome = lambda attempt, record: F.struct(attempt.alias("attempt"), record.alias("record"))
+    second = once(parse_object(strip_backslashes(text), names), lambda r: outcome(F.when(is_object(r), 2).otherwise(0), r))
+    return once(parse_object(text, names), lambda r: F.when(is_object(r), outcome(F.lit(1), r)).otherwise(second))
 
 
 def to_json_keep_nulls(struct_col: Column) -> Column:
@@ -98,8 +98,7 @@ def parse_product_lines(text: Column) -> Column:
     number = lambda v, name: F.when(F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
                                     F.try_variant_get(v, f"$.{name}", "double"))
     whole = lambda c: F.when(c == F.floor(c), c.try_cast("bigint"))
-    array = _only_element(text, T.VariantType(), lambda e: F.try_variant_get(e, f"$.{END}", "bigint"))
-    elements = F.try_variant_get(array, "$", "array<variant>")
-    return F.transform(elements, lambda v: F.struct(
+    lines = lambda array: F.transform(F.try_variant_get(array, "$", "array<variant>"), lambda v: F.struct(
         whole(number(v, "product_id")).alias("product_id"), whole(number(v, "quantity")).alias("quantity"),
         number(v, "item_price").alias("item_price")))
+    return _only_element(text, T.VariantType(), lambda e: F.try_variant_get(e, f"$.{END}", "bigint"), lines)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopflow.entities import Entity
 from shopflow.functions.json import is_object, parse_numbers, parse_object, to_json_keep_nulls
 from shopflow.functions.text import integral_key
-from shopflow.operators.once import with_columns_once
+from shopflow.operators.once import once, with_columns_once
 
 # Row keys are stored as text: numeric keys as their integral value.
 KEY_NULL_TOKENS = ("", "nan")
@@ -28,19 +28,17 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def decode_record(text: Column, entity: Entity) -> tuple[Column, Column]:
-    """``(ok, record)`` for one entity: record is a struct of wire-typed fields.
+def decode_record(text: Column, entity: Entity) -> Column:
+    """A struct of wire-typed fields; null for text that is not one JSON object.
 
     Numbers must be JSON numbers; a number field holding anything else is null.
     """
-    parsed = parse_object(text, entity.names)
-    double_names = [f.name for f in entity.fields if f.wire_type == "double"]
-    numbers = parse_numbers(text, double_names) if double_names else None
-    cols = []
-    for f in entity.fields:
-        v = numbers[f.name] if f.wire_type == "double" else parsed[f.name]
-        cols.append(v.alias(f.name))
-    return is_object(parsed), F.struct(*cols)
+    doubles = [f.name for f in entity.fields if f.wire_type == "double"]
+    fields = lambda texts, numbers: F.when(is_object(texts), F.struct(*[
+        (numbers if f.wire_type == "double" else texts)[f.name].alias(f.name) for f in entity.fields]))
+    if not doubles:
+        return parse_object(text, entity.names)
+    return once(parse_object(text, entity.names), lambda t: once(parse_numbers(text, doubles), lambda n: fields(t, n)))
 
 
 def decode_by_topic(messages: DataFrame, entities: Mapping[str, Entity]) -> DataFrame:

@@ -51,14 +51,13 @@ def read_parts_positional(spark: SparkSession, path: str) -> DataFrame:
 def parse_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each landed line parses: 1 as is, 2 after removing backslashes, 0 never."""
     lines = clean.drop_header_rows(landed(spark, tables_dir), "payload", HEADER_WORD)
-    attempt, _ = parse_with_retry(F.col("payload"), [])
-    return lines.select("file_name", "line_no", "topic", attempt.alias("attempt"))
+    return lines.select("file_name", "line_no", "topic", parse_with_retry(F.col("payload"), [])["attempt"].alias("attempt"))
 
 
 def _with_attempt(lines: DataFrame, names) -> DataFrame:
     """Add ``attempt`` and the parsed record ``r``, parsing each line once."""
-    attempt, record = parse_with_retry(F.col("payload"), names)
-    return with_columns_once(lines, {"attempt": attempt, "r": record})
+    parsed = with_columns_once(lines, {"_parsed": parse_with_retry(F.col("payload"), names)})
+    return parsed.select(*lines.columns, "_parsed.attempt", F.col("_parsed.record").alias("r"))
 
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,10 +94,14 @@ def merged_schema(entity: Entity) -> T.StructType:
     return T.StructType(fields)
 
 
-def parse_landed(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with typed fields, rejected lines with reason)."""
+def parsed_lines(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Landed lines (file_name, line_no, payload) with ``attempt`` and the parsed record ``r``."""
     body = clean.drop_header_rows(lines, "payload", HEADER_WORD).select("file_name", "line_no", "payload")
-    parsed = _with_attempt(body, entity.names)
+    return _with_attempt(body, entity.names)
+
+
+def split_parsed(parsed: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows with typed fields, rejected lines with reason) of ``parsed_lines``."""
     typed = parsed.filter(F.col("attempt") > 0).select(
         "file_name", "line_no", F.struct(*typed_fields(F.col("r"), entity)).alias("record"))
     accepted = clean.flatten_struct(typed, "record", keep=["file_name", "line_no"])
@@ -107,23 +110,36 @@ def parse_landed(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame
     return accepted, rejected
 
 
-def merge_topic(spark: SparkSession, tables_dir: str, entity: Entity, repair: bool = False) -> DataFrame:
-    """Landed parts of one topic merged into one typed table with a header.
+def parse_landed(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows with typed fields, rejected lines with reason)."""
+    return split_parsed(parsed_lines(lines, entity), entity)
+
+
+def merge_lines(lines: DataFrame, entity: Entity, out: str, repair: bool = False) -> DataFrame:
+    """Landed lines of one topic merged into one typed table with a header.
 
     Accepted rows are written as CSV into few large files, rejected lines
-    beside them; the result is the merged table read back.
+    beside them; the result is the merged table read back. Parsed lines are
+    kept in executor storage until both are written, so each is parsed once;
+    what a lost executor held is parsed again.
     """
-    lines = landed(spark, tables_dir, entity.name)
-    accepted, rejected = parse_landed(lines, entity)
+    spark = lines.sparkSession
+    parsed = parsed_lines(lines, entity).persist()
+    accepted, rejected = split_parsed(parsed, entity)
     if repair:
         accepted = repair_transactions_of(accepted)
-    out = work_path(spark, f"merged_{entity.name}")
     # Rebalanced by the size of what is written, whatever the number of input parts.
     write_csv(accepted.hint("rebalance"), out, mode="overwrite" if repair else "errorifexists")
     rejected.write.mode("errorifexists").parquet(out + "_rejects")
+    parsed.unpersist()
     return read_csv(spark, out, merged_schema(entity))
 
 
+def merge_topic(spark: SparkSession, tables_dir: str, entity: Entity, repair: bool = False) -> DataFrame:
+    """Merge the landed parts of one topic; see ``merge_lines``."""
+    return merge_lines(landed(spark, tables_dir, entity.name), entity, work_path(spark, f"merged_{entity.name}"), repair)
+
+
 def repair_transactions_of(merged: DataFrame) -> DataFrame:
     """Mask product metadata, drop rows missing any field but promo_code, fix order."""
     masked = clean.mask_column(merged, "product_metadata", "metadata")

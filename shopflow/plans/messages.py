@@ -81,9 +81,9 @@ def conformed_customers(customer_messages: DataFrame) -> DataFrame:
     ``ok`` tells whether the required customer_id is present and a number.
     Messages that are not one JSON object are left out.
     """
-    ok, record = decode_record(value_text(F.col("value")), CUSTOMER)
-    decoded = with_columns_once(customer_messages.select("partition", "offset", "value"), {"parsed": ok, "r": record})
-    return conform_records(decoded.filter("parsed").select("partition", "offset", "r.*"), CUSTOMER)
+    record = decode_record(value_text(F.col("value")), CUSTOMER)
+    decoded = with_columns_once(customer_messages.select("partition", "offset", "value"), {"r": record})
+    return conform_records(decoded.filter("r IS NOT NULL").select("partition", "offset", "r.*"), CUSTOMER)
 
 
 def conform_customer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,18 +129,17 @@ def _keyed_rows(stream: DataFrame, entity: Entity, null_tokens, string_key: bool
     With ``string_key`` a text key must be a JSON string in the message.
     """
     text = value_text(F.col("value"))
-    ok, record = decode_record(text, entity)
-    once = {"ok": ok, "r": record}
+    columns = {"r": decode_record(text, entity)}
     if string_key:
-        once["_sk"] = json_string_field(F.try_parse_json(text), entity.key)
+        columns["_sk"] = json_string_field(F.try_parse_json(text), entity.key)
     rows = with_columns_once(stream.filter(F.col("topic") == entity.name).select(
-        "partition", "offset", "timestamp", "value"), once)
+        "partition", "offset", "timestamp", "value"), columns)
     key = row_key_text(F.col("r"), entity, NUMERIC_KEYS[entity.name])
     if not NUMERIC_KEYS[entity.name]:
         key = F.when(~F.col(f"r.{entity.key}").isin(*null_tokens), key)
     if string_key:
         key = F.when(F.col("_sk").isNotNull(), key)
-    return rows.select(F.col("ok"), key.alias("row_key"), arrival("timestamp", "partition", "offset").alias("arrival"),
+    return rows.select(F.col("r").isNotNull().alias("ok"), key.alias("row_key"), arrival("timestamp", "partition", "offset").alias("arrival"),
                        *[F.col(f"r.{f.name}").alias(f.name) for f in entity.value_fields])
 
 

@@ -63,7 +63,8 @@ def test_age_ignores_month_and_day(spark):
 def test_json_repair_only_on_failure(spark):
     # Made-up landed lines: valid with escapes, double-escaped, junk, truncated.
     rows = [('{"a": "caf\\u00e9 \\"x\\""}',), ('{\\"a\\": \\"b\\"}',), ("{a=1, b=oops}",), ('{"a": "tru',)]
-    attempt, rec = parse_with_retry(F.col("p"), ["a"])
+    parsed = parse_with_retry(F.col("p"), ["a"])
+    attempt, rec = parsed["attempt"], parsed["record"]
     got = spark.createDataFrame(rows, "p string").select(attempt.alias("n"), rec["a"].alias("a")).collect()
     assert [r.n for r in got] == [1, 2, 0, 0]
     assert got[0].a == 'café "x"' and got[1].a == "b"
