@@ -8,26 +8,20 @@ from pyspark.sql import functions as F
 from shopflow.entities import CLICK_STREAM, CUSTOMER, FEEDS, PRODUCT, TRANSACTIONS, Entity, from_wire_schemas
 from shopflow.operators import clean
 from shopflow.operators.keyed import (cells_to_rows, keyed_table_scan, label_columns, nest_column_families,
-                                      rows_to_cells, upsert_last_write_wins)
+                                      rows_to_cells)
 from shopflow.plans import keyed_tables as kt
 from shopflow.session import work_path
-from shopflow.sinks import versioned
+from shopflow.sinks import keyed_store
 from shopflow.sources.tables import read_table
 
 
 def apply_updates(table_path: str, updates: DataFrame, key: str, seq: str = "seq") -> DataFrame:
-    """Merge a batch of updates into the versioned keyed table at ``table_path``.
+    """Merge a batch of updates into the keyed table at ``table_path`` and read it back.
 
-    The new version is written next to the old one and becomes visible only
-    once committed; the returned frame reads it back.
+    Only the buckets that hold a changed key are read and written.
     """
-    spark = updates.sparkSession
-    current = versioned.read_latest(spark, table_path)
-    merged = upsert_last_write_wins(current, updates.filter(F.col(key).isNotNull()), key, seq)
-    latest = versioned.latest_version(spark, table_path)
-    version = 0 if latest is None else latest + 1
-    versioned.write_version(merged, table_path, version)
-    return spark.read.parquet(versioned.version_path(table_path, version))
+    keyed_store.upsert(updates, table_path, key, seq)
+    return keyed_store.read(updates.sparkSession, table_path)
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +110,7 @@ def scan_loaded_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     entity = from_wire_schemas(read_table(spark, tables_dir, "wire_schemas"))["product"]
     path = work_path(spark, "scanned_product_table")
     load_lines(source_lines(spark, tables_dir, "product/"), entity, path).count()
-    table = versioned.read_latest(spark, path)
+    table = keyed_store.read(spark, path)
     mapping = {f"{f.family}:{f.name}": f.label for f in entity.value_fields}
     mapping["metadata:price"] = "Price"
     return keyed_table_scan(table, mapping)

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.entities import ENTITIES, TRANSACTIONS, Entity
-from shopflow.operators.keyed import upsert_last_write_wins
 from shopflow.operators.messages import KEY_NULL_TOKENS
 from shopflow.plans.landing import landed, parse_landed, repair_transactions_of
 from shopflow.session import work_path
-from shopflow.sinks import versioned
+from shopflow.sinks import keyed_store
 
 
 def _row_key(entity: Entity) -> Column:
@@ -30,8 +29,7 @@ def load_landed(lines: DataFrame, entity: Entity, table_path: str) -> DataFrame:
     written beside the table with their reason.
     """
     spark = lines.sparkSession
-    latest = versioned.latest_version(spark, table_path)
-    version = 0 if latest is None else latest + 1
+    version = len(keyed_store.versions(spark, table_path))
     accepted, rejected = parse_landed(lines, entity)
     if entity.name == TRANSACTIONS.name:
         accepted = repair_transactions_of(accepted)
@@ -42,9 +40,8 @@ def load_landed(lines: DataFrame, entity: Entity, table_path: str) -> DataFrame:
     families = [F.struct(*names).alias(family) for family, names in entity.families().items()]
     updates = rows.filter(F.col("row_key").isNotNull()).select(
         "row_key", F.struct("file_name", "line_no").alias("arrival"), *families)
-    merged = upsert_last_write_wins(versioned.read_latest(spark, table_path), updates, "row_key", "arrival")
-    versioned.write_version(merged, table_path, version)
-    return versioned.read_latest(spark, table_path)
+    keyed_store.upsert(updates, table_path, "row_key", "arrival")
+    return keyed_store.read(spark, table_path)
 
 
 def landed_to_keyed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,9 @@ from shopflow.entities import (CLICK_STREAM, CUSTOMER, ENTITIES, PRODUCT, TRANSA
                                from_column_spec, from_wire_schemas)
 from shopflow.functions.text import (DECIMAL_NUMBER, csv_fields, field_at, integral_key, null_if_empty,
                                      strip_trailing_cr)
-from shopflow.operators.keyed import upsert_last_write_wins
 from shopflow.plans import sql_text as q
 from shopflow.session import work_path
-from shopflow.sinks import versioned
+from shopflow.sinks import keyed_store
 from shopflow.sources.csv_lines import data_lines, entity_of, line_bytes, with_clean_line, with_fields
 from shopflow.sources.tables import read_table
 
@@ -152,7 +151,7 @@ def parse_for_load(rows: DataFrame, entity: Entity, key: str | None = None) -> D
 
 def load_lines(lines: DataFrame, entity: Entity, table_path: str, key: str | None = None,
                sep: str = ",") -> DataFrame:
-    """Bulk-load CSV lines into the versioned keyed table at ``table_path``.
+    """Bulk-load CSV lines into the keyed table at ``table_path``.
 
     Accepted lines become rows keyed by ``key``; in arrival order (load, file,
     line) the last write per key wins. Rejected lines are written beside the
@@ -162,21 +161,16 @@ def load_lines(lines: DataFrame, entity: Entity, table_path: str, key: str | Non
     spark = lines.sparkSession
     key = key or entity.key
     parsed = parse_for_load(data_lines(lines, sep=sep), entity, key)
-    latest = versioned.latest_version(spark, table_path)
-    load_no = 0 if latest is None else latest + 1
+    load_no = len(keyed_store.versions(spark, table_path))
     arrival = F.struct(F.lit(load_no).alias("load"), F.col("file_name"), F.col("line_no"))
     cols = [F.col("row_key").alias("_key")]
     cols += [F.col("row_key").alias(n) if n == key else F.col(n) for n in entity.names]
     accepted = parsed.filter(F.col("reject").isNull()).select(*cols, arrival.alias("arrival"))
-    current = versioned.read_latest(spark, table_path)
-    merged = upsert_last_write_wins(None if current is None else _unnest(current, entity), accepted,
-                                    "_key", "arrival")
-    versioned.write_version(_nest(merged, entity), table_path, load_no)
+    keyed_store.upsert(_nest(accepted, entity), table_path, "_key", "arrival")
     rejects = parsed.filter(F.col("reject").isNotNull()).select(
         "file_name", "line_no", F.col("text").alias("line"), F.col("reject").alias("reason"))
     rejects.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}_rejects/load={load_no}")
-    table = spark.read.parquet(versioned.version_path(table_path, load_no))
-    return _unnest(table, entity).select(*entity.names)
+    return _unnest(keyed_store.read(spark, table_path), entity).select(*entity.names)
 
 
 def _nest(df: DataFrame, entity: Entity) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from shopflow.entities import CLICK_STREAM, ENTITIES, NUMERIC_KEYS, Entity
 from shopflow.functions.json import is_object, json_string_field, parse_object
-from shopflow.operators.keyed import latest_by_key, upsert_last_write_wins
+from shopflow.operators.keyed import latest_by_key
 from shopflow.operators.messages import decode_by_topic, decode_record, row_key_text, value_text
 from shopflow.operators.once import with_columns_once
-from shopflow.sinks import versioned
+from shopflow.sinks import keyed_store, versioned
 from shopflow.streaming.sources import message_stream
 
 KEY_NULL_TOKENS = ("", "nan")
@@ -34,13 +34,18 @@ KEY_NULL_TOKENS = ("", "nan")
 TRIGGER: dict = {"availableNow": True}
 
 
-def run_stream(writer, checkpoint: str) -> None:
-    """Start the query with ``TRIGGER``; a catch-up run is awaited to the end."""
+def run_stream(writer, checkpoint: str) -> bool:
+    """Start the query with ``TRIGGER``; a catch-up run is awaited to the end.
+
+    Returns whether the stream has ended.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(**TRIGGER).start()
-    if TRIGGER.get("availableNow") or TRIGGER.get("once"):
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+    if not (TRIGGER.get("availableNow") or TRIGGER.get("once")):
+        return False
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return True
 
 
 # --- source and fan-out --------------------------------------------------------
@@ -104,8 +109,6 @@ FOLD_BATCHES = 20
 
 # Where a stored row comes from, in order: lines of files sort before messages, which alone have a timestamp.
 ARRIVAL = {"timestamp": "timestamp", "partition": "int", "offset": "bigint", "file_name": "string", "line_no": "bigint"}
-# Version of a table's rows that were there before the stream's first batch.
-BEFORE_STREAM = -1
 
 
 def arrival(*names: str) -> Column:
@@ -117,10 +120,11 @@ def start_keyed_table(rows: DataFrame, out: str, entity: Entity) -> None:
     """Give the table of ``entity`` its first rows, before any message is read.
 
     ``rows`` has row_key, arrival and the entity's fields; the last row per key
-    is stored. Once written, a repeated call changes nothing.
+    is stored. Once the table has a version, a repeated call changes nothing.
     """
-    winners = latest_by_key(rows, "row_key", "arrival", keep_order=True)
-    versioned.write_version(_nested(winners, entity), f"{out}/tables/{entity.name}", BEFORE_STREAM)
+    path = f"{out}/tables/{entity.name}"
+    if not keyed_store.versions(rows.sparkSession, path):
+        keyed_store.upsert(_nested(rows, entity), path, "row_key", "arrival")
 
 
 def _keyed_rows(stream: DataFrame, entity: Entity, null_tokens, string_key: bool = False) -> DataFrame:
@@ -153,6 +157,27 @@ def _flat(df: DataFrame, entity: Entity) -> DataFrame:
     return df.select("row_key", "arrival", *cols)
 
 
+def fold_changes(spark: SparkSession, path: str, own: set[int]) -> None:
+    """Merge the changes stored beside the table at ``path`` into it.
+
+    The table's manifest lists the changes that it holds. Only these are
+    removed, and only if they are among ``own``, those that this run wrote: a
+    change stored while the merge runs is on no list yet and waits for the next
+    one. Merging a change twice gives the same table.
+    """
+    changes = f"{path}_changes"
+    present = versioned.committed_versions(spark, changes)
+    manifest = keyed_store.read_manifest(spark, path)
+    held = set(present) & set(manifest.folded if manifest else ())
+    new = [v for v in present if v not in held]
+    if new:
+        rows = spark.read.parquet(*[versioned.version_path(changes, v) for v in new])
+        held = set(keyed_store.upsert(rows, path, "row_key", "arrival", folded=held | set(new)).folded)
+    for version in held & own:
+        versioned.remove_version(spark, changes, version)
+        own.discard(version)
+
+
 def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
                         entities: Mapping[str, Entity] = ENTITIES, null_tokens=KEY_NULL_TOKENS,
                         max_files_per_trigger: int | None = None, string_key: bool = False) -> dict[str, str]:
@@ -162,8 +187,8 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
     overwrite newer ones whatever batch they come in. A batch writes only its own
     winners, as changes numbered by the batch, and nothing for topics without
     rows; a replayed batch whose changes are committed is skipped. Every
-    ``FOLD_BATCHES`` batches and at the end of a run, changes are folded into a
-    new table version, and those this run wrote are removed. Rejects (no key,
+    ``FOLD_BATCHES`` batches and once the stream has ended, changes are merged
+    into the buckets of the table that they touch (see ``fold_changes``). Rejects (no key,
     bad key, bad payload) are written first, with their reason, so that a crash
     in between repeats them instead of losing them. Returns the table paths by topic.
     """
@@ -171,7 +196,7 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
     stream = stream.filter(F.col("topic").isin(*entities))
     paths = {t: f"{out}/tables/{t}" for t in entities}
     # Changes that this run has written and not yet folded.
-    written: dict[str, list[int]] = {t: [] for t in entities}
+    written: dict[str, set[int]] = {t: set() for t in entities}
 
     def merge_one(batch: DataFrame, batch_id: int, topic: str) -> None:
         entity = entities[topic]
@@ -186,21 +211,11 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
         bad.write.mode("overwrite").parquet(f"{out}/rejects/topic={topic}/batch_id={batch_id}")
         winners = latest_by_key(good, "row_key", "arrival", keep_order=True)
         versioned.write_version(_nested(winners, entity), path, batch_id)
-        written[topic].append(batch_id)
+        written[topic].add(batch_id)
         rows.unpersist()
 
     def fold(topic: str) -> None:
-        entity, path = entities[topic], paths[topic]
-        done = versioned.latest_version(spark, path)
-        new = [v for v in versioned.committed_versions(spark, f"{path}_changes") if done is None or v > done]
-        if new:
-            changes = spark.read.parquet(*[versioned.version_path(f"{path}_changes", v) for v in new])
-            current = versioned.read_latest(spark, path)
-            merged = upsert_last_write_wins(None if current is None else _flat(current, entity), _flat(changes, entity), "row_key", "arrival")
-            versioned.write_version(_nested(merged, entity), path, new[-1])
-        for version in written[topic]:
-            versioned.remove_version(spark, f"{path}_changes", version)
-        written[topic].clear()
+        fold_changes(spark, paths[topic], written[topic])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -211,14 +226,14 @@ def upsert_keyed_tables(spark: SparkSession, source: str, out: str,
                 list(pool.map(fold, list(entities)))
         batch.unpersist()
 
-    run_stream(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
-    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
-        list(pool.map(fold, list(entities)))
+    if run_stream(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint"):
+        with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+            list(pool.map(fold, list(entities)))
     return paths
 
 
 def keyed_table(spark: SparkSession, path: str, entity: Entity) -> DataFrame | None:
-    table = versioned.read_latest(spark, path)
+    table = keyed_store.read(spark, path)
     return None if table is None else _flat(table, entity)
 
 

@@ -13,7 +13,7 @@ from shopflow.plans.messages import conformed_customers
 from shopflow.plans.sizing import chunk_lines
 from shopflow.plans.source_files import load_by_column_spec, load_lines
 from shopflow.sinks.csv import read_csv, write_csv
-from shopflow.sinks import versioned
+from shopflow.sinks import keyed_store, versioned
 from shopflow.streaming import jobs
 from shopflow.streaming.sources import ENVELOPE_SCHEMA
 
@@ -106,7 +106,7 @@ def test_stream_writes_only_topics_with_rows_and_keeps_rejects(spark, tmp_path,
     paths = jobs.upsert_keyed_tables(spark, str(tmp_path / "in"), out)
     rows = jobs.keyed_table(spark, paths["product"], PRODUCT).collect()
     assert [(r.row_key, r.gender) for r in rows] == [("1", "b")]
-    assert versioned.latest_version(spark, paths["customer"]) is None
+    assert keyed_store.read(spark, paths["customer"]) is None
     assert versioned.committed_versions(spark, paths["product"] + "_changes") == []
     reasons = spark.read.parquet(f"{out}/rejects").select("arrival.offset", "reason").collect()
     assert sorted(map(tuple, reasons)) == [(1, "bad_key"), (2, "bad_payload")]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from shopflow.entities import CLICK_STREAM, CUSTOMER
 from shopflow.plans.source_files import load_lines
-from shopflow.sinks import versioned
+from shopflow.sinks import keyed_store
 
 
 def _lines(spark, name, rows):
@@ -41,8 +41,8 @@ def test_customer_keys_and_reload(spark, tmp_path):
     assert reasons == ["bad_key", "empty_key", "too_few_fields"]
     again = {r.customer_id: tuple(r) for r in load_lines(lines, CUSTOMER, path).collect()}
     assert again == {k: tuple(v) for k, v in first.items()}
-    assert versioned.committed_versions(spark, path) == [0, 1]
-    table = versioned.read_latest(spark, path)
+    assert keyed_store.versions(spark, path) == [0, 1]
+    table = keyed_store.read(spark, path)
     assert set(table.columns) >= {"personal_info", "device_info", "location_info"}
     assert table.select(F.col("personal_info.first_name")).count() == 2
 
