@@ -9,6 +9,7 @@ data.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -74,7 +75,6 @@ class Entity:
 
     def avro_schema_json(self) -> str:
         """The wire record schema as an Avro schema document."""
-        import json
         fields = []
         for f in self.fields:
             t = f.wire_type if not f.nullable else ["null", f.wire_type]
@@ -233,6 +233,29 @@ def from_wire_schemas(wire_schemas: DataFrame) -> dict[str, Entity]:
     return out
 
 
+def from_record_schema(document: str, key: str | None = None) -> Entity:
+    """Entity from a record schema document, as ``Entity.avro_schema_json`` or schema inference writes it.
+
+    Families, labels and the row key come from the known entity of that name.
+    Unknown records have one family, ``default``, and their first field as key.
+    """
+    record = json.loads(document)
+    name = record["name"].removesuffix("_schema")
+    names = [f["name"] for f in record["fields"]]
+    base = ENTITIES.get(name)
+    known = {f.name: f for f in base.fields} if base else {}
+    key = key or (base.key if base and base.key in names else names[0])
+    fields = []
+    for f in record["fields"]:
+        types = f["type"] if isinstance(f["type"], list) else [f["type"]]
+        same = known.get(f["name"])
+        family = None if f["name"] == key else (same and same.family) or "default"
+        fields.append(Field(f["name"], next(t for t in types if t != "null"), family, same.label if same else f["name"],
+                            "null" in types, f.get("default")))
+    return Entity(name=name, key=key, fields=tuple(fields), feed_types=base.feed_types if base else {},
+                  click_defaults=base.click_defaults if base else (), numeric_key=base.numeric_key if base else False)
+
+
 # Marker of the row key's position in a positional column spec.
 ROW_KEY = "ROW_KEY"
 

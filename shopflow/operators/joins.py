@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,14 +13,29 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def _row_bytes(df: DataFrame):
-    parts = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+def value_bytes(value: Column, data_type: T.DataType) -> Column:
+    """Bytes of a value: text by its length, arrays, maps and structs by all they hold, others 8."""
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value).cast("bigint")
+    elif isinstance(data_type, T.MapType):
+        pair = T.StructType([T.StructField("key", data_type.keyType), T.StructField("value", data_type.valueType)])
+        return value_bytes(F.map_entries(value), T.ArrayType(pair))
+    elif isinstance(data_type, T.ArrayType):
+        if isinstance(data_type.elementType, (T.StringType, T.BinaryType, T.MapType, T.ArrayType, T.StructType)):
+            size = F.aggregate(value, F.lit(0).cast("bigint"), lambda n, v: n + value_bytes(v, data_type.elementType))
         else:
-            parts.append(F.lit(8))
-    return sum(parts[1:], parts[0]) if parts else F.lit(0)
+            size = F.array_size(value).cast("bigint") * 8
+    elif isinstance(data_type, T.StructType):
+        size = sum((value_bytes(value[f.name], f.dataType) for f in data_type.fields), F.lit(0).cast("bigint"))
+    elif isinstance(data_type, T.VariantType):
+        size = F.octet_length(F.to_json(value)).cast("bigint")
+    else:
+        return F.lit(8).cast("bigint")
+    return F.coalesce(size, F.lit(0)) + 8
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    return sum((value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(0).cast("bigint"))
 
 
 def broadcast_fits(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,

@@ -18,7 +18,8 @@ from shopflow.functions.text import decimal_or_null, integral_key
 from shopflow.operators import clean
 from shopflow.operators.once import with_columns_once
 from shopflow.session import work_path
-from shopflow.sinks.csv import read_csv, write_csv
+from shopflow.sinks.csv import CSV_OPTIONS, read_csv, unescaped, write_csv
+from shopflow.sources.csv_lines import read_text_lines, with_fields
 from shopflow.sources.tables import read_table
 
 HEADER_WORD = "processed"
@@ -43,9 +44,17 @@ def scan_positional(spark: SparkSession, tables_dir: str, topic: str = "customer
     return landed(spark, tables_dir, topic).select(F.col("payload").alias("_c0"))
 
 
-def read_parts_positional(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder (or glob) of landed part files without a header as ``_c0``."""
-    return spark.read.schema("_c0 string").option("header", "false").csv(path)
+def read_parts_positional(spark: SparkSession, path: str, width: int = 1) -> DataFrame:
+    """Read landed part files that have no header: (file_name, line_no, _c0, _c1, ...).
+
+    ``path`` is a folder or a glob. Every line is data and keeps its file and
+    its number there, also where a large file is read by many tasks. Fields
+    beyond ``width`` are left out and missing ones are null, as is the mark for
+    null that ``write_csv`` uses.
+    """
+    lines = with_fields(read_text_lines(spark, path), "line")
+    field = lambda i: F.nullif(F.get("fields", F.lit(i)), F.lit(CSV_OPTIONS["nullValue"]))
+    return lines.select("file_name", "line_no", *[unescaped(field(i)).alias(f"_c{i}") for i in range(width)])
 
 
 def parse_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:

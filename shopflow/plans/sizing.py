@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.joins import join_small
@@ -24,8 +24,9 @@ from shopflow.sources.tables import read_table
 GROW_TARGET_BYTES = 3 * 1024 ** 3
 OVERSAMPLE_TARGET_BYTES = 500 * 1024 ** 2
 SAMPLE_TARGET_BYTES = 400 * 1024 ** 2
-# Hash buckets (as bits) that a sample is cut by.
+# Ranges (as bits) that each count of hashes tells apart, and lines that may be sorted at the end.
 SAMPLE_BUCKET_BITS = 12
+RANKED_LINES = 100_000
 CHUNK_BYTES = 102_400
 
 
@@ -190,12 +191,13 @@ def oversample_to_bytes(spark: SparkSession, tables_dir: str, files: int = 1) ->
     return out
 
 
-def sample_lines(lines: DataFrame, target: int = SAMPLE_TARGET_BYTES, seed: int = 1) -> DataFrame:
+def sample_lines(lines: DataFrame, target: int = SAMPLE_TARGET_BYTES, seed: int = 1, ranked_lines: int = RANKED_LINES) -> DataFrame:
     """A seeded sample without replacement of about ``target`` bytes of data lines.
 
     k = min(r, floor(r * target / bytes)) lines: those first in the order of a
-    seeded hash, found by bucketed running counts over the hash order. The
-    same seed always picks the same lines.
+    seeded hash. Counts per hash range find the range that holds the last of
+    them; it is counted in finer ranges until at most ``ranked_lines`` lines are
+    left to sort. The same seed always picks the same lines.
     """
     data = lines.filter(F.col("line_no") != 1)
     stats = data.agg(F.count(F.lit(1)).alias("r"), F.sum("bytes").alias("b")).first()
@@ -205,19 +207,21 @@ def sample_lines(lines: DataFrame, target: int = SAMPLE_TARGET_BYTES, seed: int
     k = min(r, math.floor(r * target / b))
     if k == r:
         return data.select("file_name", "line_no", "line")
-    h = F.xxhash64(F.lit(seed), "file_name", "line_no")
-    hashed = data.withColumns({"_h": h, "_b": F.shiftright(h, 64 - SAMPLE_BUCKET_BITS)})
-    # Whole buckets before the cut pass at the scan; only the cut's own bucket is ranked.
-    counts = sorted((r["_b"], r["n"]) for r in hashed.groupBy("_b").agg(F.count("*").alias("n")).collect())
-    taken, cut = 0, 0
-    for cut, n in counts:
-        if taken + n > k:
-            break
-        taken += n
-    last = hashed.filter(F.col("_b") == cut).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_b").orderBy("_h", "file_name", "line_no")))
+    # Hashes sort like their leading bits, so the cut is narrowed down bit group by bit group.
+    hashed = data.withColumn("_h", F.xxhash64(F.lit(seed), "file_name", "line_no"))
+    leading = lambda bits: F.shiftright("_h", 64 - bits)
+    bits, cut, size, left = 0, 0, r, k
+    while size > ranked_lines and bits < 60:
+        inside = hashed.filter(leading(bits) == cut) if bits else hashed
+        bits += SAMPLE_BUCKET_BITS
+        for cut, size in sorted((r["b"], r["n"]) for r in inside.groupBy(leading(bits).alias("b")).agg(F.count("*").alias("n")).collect()):
+            if size > left:
+                break
+            left -= size
     columns = ["file_name", "line_no", "line"]
-    return hashed.filter(F.col("_b") < cut).select(*columns).unionByName(last.filter(F.col("_rank") <= k - taken).select(*columns))
+    last = hashed.filter(leading(bits) == cut) if bits else hashed
+    last = last.orderBy("_h", "file_name", "line_no").limit(left).select(*columns)
+    return hashed.filter(leading(bits) < cut).select(*columns).unionByName(last) if bits else last
 
 
 def sample_to_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,13 +261,23 @@ def chunk_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     return chunked.select("entity", F.col("chunk").cast("int").alias("chunk"), "file_name", "line_no", "line")
 
 
+def write_chunks(lines: DataFrame, out: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Write every chunk of ``chunk_lines`` as one file with its entity's header under ``{out}/files``.
+
+    The chunk of every line is worked out once and stored under ``{out}/plan``;
+    the files and the returned (entity, chunk, file_name, line_no) come from there.
+    """
+    spark = lines.sparkSession
+    chunk_lines(lines, chunk_bytes).write.parquet(f"{out}/plan")
+    plan = spark.read.parquet(f"{out}/plan")
+    write_lines_with_header(plan, entity_headers(lines), f"{out}/files", ["entity", "chunk"], ["file_name", "line_no"])
+    return plan.select("entity", "chunk", "file_name", "line_no")
+
+
 def split_into_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source entity split into files of at most 102,400 bytes with the header."""
     lines = _source(spark, tables_dir)
-    chunks = chunk_lines(lines)
-    write_lines_with_header(chunks, entity_headers(lines), work_path(spark, "chunks"),
-                            ["entity", "chunk"], ["file_name", "line_no"])
-    return chunks.select("entity", "chunk", "file_name", "line_no")
+    return write_chunks(lines, work_path(spark, "chunks"))
 
 
 # --- DuckDB text of the same jobs ---------------------------------------------

@@ -43,6 +43,29 @@ def test_sample_lines_is_exact_distinct_and_seeded(spark, sf_dir):
     assert sorted(rows) != sorted(c)
 
 
+def test_the_cut_of_a_sample_is_found_in_steps(spark, sf_dir):
+    lines = z._source(spark, sf_dir, "click_stream/")
+    total = lines.filter("line_no <> 1").agg(F.sum("bytes")).first()[0]
+    for part in (2, 3, 50):
+        want = z.sample_lines(lines, total // part).collect()
+        for ranked in (1, 20):
+            assert sorted(z.sample_lines(lines, total // part, ranked_lines=ranked).collect()) == sorted(want)
+
+
+def test_chunk_files_follow_the_stored_plan(spark, sf_dir, tmp_path):
+    lines = z._source(spark, sf_dir, "product/")
+    plan = z.write_chunks(lines, str(tmp_path / "c"), 5000)
+    header = z.entity_headers(lines)["product"]
+    text = {(r.entity, r.chunk, r.file_name, r.line_no): r.line for r in spark.read.parquet(str(tmp_path / "c/plan")).collect()}
+    chunks = {}
+    for r in sorted(plan.collect(), key=lambda r: (r.file_name, r.line_no)):
+        chunks.setdefault(r.chunk, [header]).append(text[tuple(r)])
+    for chunk, want in chunks.items():
+        (file,) = (tmp_path / f"c/files/entity=product/chunk={chunk}").glob("part-*")
+        assert file.read_bytes().decode().split("\n")[:-1] == want
+    assert len(chunks) > 3
+
+
 def test_chunks_respect_size_order_and_cover_every_line(spark, sf_dir):
     lines = z._source(spark, sf_dir)
     chunks = z.chunk_lines(lines).join(lines.select("file_name", "line_no", "bytes"), ["file_name", "line_no"])
