@@ -118,7 +118,7 @@ def session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB text of the same reports, for checking results.
-_LINES = (f"b AS ({kt.BOOKING_TABLE_SQL}), e AS (SELECT booking_id, payment_status, unnest(CAST(CASE WHEN json_valid(product_metadata) "
+LINES_SQL = (f"b AS ({kt.BOOKING_TABLE_SQL}), e AS (SELECT booking_id, payment_status, unnest(CAST(CASE WHEN json_valid(product_metadata) "
           "AND json_type(product_metadata) = 'ARRAY' THEN product_metadata END AS JSON[])) AS e FROM b), "
           "n AS (SELECT booking_id, payment_status, "
           + ", ".join(f"CASE WHEN json_type(e, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(e ->> '$.{f}' AS DOUBLE) END AS {f}"
@@ -134,7 +134,7 @@ SELECT c.customer_id, count(p.booking_id) AS bookings, count(p.booking_id) FILTE
 FROM c LEFT JOIN p ON p.customer_id = c.customer_id GROUP BY c.customer_id"""
 
 DANGLING_REFERENCES_SQL = f"""
-WITH {_LINES}
+WITH {LINES_SQL}
 SELECT booking_id, 'customer' AS kind, CAST(customer_id AS VARCHAR) AS value FROM b
 WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL)
 UNION ALL SELECT booking_id, 'session', session_id FROM b
@@ -143,7 +143,7 @@ UNION ALL SELECT DISTINCT booking_id, 'product', CAST(product_id AS VARCHAR) FRO
 WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM product_feed WHERE id IS NOT NULL)"""
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
-WITH {_LINES}, h AS (SELECT DISTINCT booking_id, product_id AS id FROM lines
+WITH {LINES_SQL}, h AS (SELECT DISTINCT booking_id, product_id AS id FROM lines
  WHERE payment_status = 'Success' AND product_id IN (SELECT id FROM product_feed WHERE id IS NOT NULL)),
 t AS (SELECT x.id, y.id AS other_id, count(*) AS together FROM h x JOIN h y ON x.booking_id = y.booking_id AND x.id <> y.id GROUP BY ALL),
 r AS (SELECT id, other_id, CAST(row_number() OVER (PARTITION BY id ORDER BY together DESC, other_id) AS INTEGER) AS rank, together FROM t)
@@ -151,7 +151,7 @@ SELECT id, other_id, rank, together, together / held AS share
 FROM r JOIN (SELECT id, count(*) AS held FROM h GROUP BY id) USING (id) WHERE rank <= {COMPANIONS}"""
 
 SALES_BY_CATEGORY_SQL = f"""
-WITH {_LINES}, p AS ({kt.PRODUCT_TABLE_SQL})
+WITH {LINES_SQL}, p AS ({kt.PRODUCT_TABLE_SQL})
 SELECT coalesce("masterCategory", 'Unknown') AS "masterCategory", coalesce("subCategory", 'Unknown') AS "subCategory",
  count(DISTINCT booking_id) AS bookings, CAST(sum(quantity) AS BIGINT) AS units, sum(quantity * item_price) AS revenue
 FROM lines LEFT JOIN p ON p.id = product_id
