@@ -31,19 +31,25 @@ def encode(values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
     low = [np.unpackbits(values[i:i + RUN].astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, count=low_bits, bitorder="little")
            for i in range(0, n, RUN)]
     lower = np.concatenate([*[np.packbits(part.ravel(), bitorder="little") for part in low], np.zeros(8, np.uint8)])
-    zeros = np.concatenate([[0], np.cumsum(_BYTE_ZEROS[upper], dtype=np.int64)])[::8].astype(np.uint32)
-    return {"upper": upper, "lower": lower, "zeros": zeros, "shape": np.array([n, low_bits, universe], np.int64)}
+    before = lambda counts: np.concatenate([[0], np.cumsum(counts[upper], dtype=np.int64)])[::8].astype(np.uint32)
+    return {"upper": upper, "lower": lower, "zeros": before(_BYTE_ZEROS), "ones": before(8 - _BYTE_ZEROS), "shape": np.array([n, low_bits, universe], np.int64)}
 
 
-def _select_zero(parts: dict[str, np.ndarray], rank: np.ndarray) -> np.ndarray:
-    """Bit position of zero number ``rank`` (from 0)."""
-    block = np.searchsorted(parts["zeros"], rank, "right") - 1
-    left, byte = rank - parts["zeros"][block].astype(np.int64), block * 8
+def _select(parts: dict[str, np.ndarray], rank: np.ndarray, kind: str = "zeros") -> np.ndarray:
+    """Bit position of zero, or one, number ``rank`` (from 0)."""
+    flip = np.uint8(255 if kind == "ones" else 0)
+    block = np.searchsorted(parts[kind], rank, "right") - 1
+    left, byte = rank - parts[kind][block].astype(np.int64), block * 8
     for _ in range(8):
-        here = _BYTE_ZEROS[parts["upper"][np.minimum(byte, len(parts["upper"]) - 1)]]
+        here = _BYTE_ZEROS[parts["upper"][np.minimum(byte, len(parts["upper"]) - 1)] ^ flip]
         go = left >= here
         left, byte = np.where(go, left - here, left), byte + go
-    return byte * 8 + _ZERO_AT[parts["upper"][byte], np.minimum(left, 7)]
+    return byte * 8 + _ZERO_AT[parts["upper"][byte] ^ flip, np.minimum(left, 7)]
+
+
+def get(parts: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
+    """The values at some places of the list."""
+    return (_select(parts, at, "ones") - at << int(parts["shape"][1])) + _low(parts, at)
 
 
 def _low(parts: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
@@ -61,8 +67,8 @@ def find(parts: dict[str, np.ndarray], wanted: np.ndarray) -> np.ndarray:
     if not n:
         return np.full(len(wanted), -1)
     high, low = wanted >> low_bits, wanted & ((1 << low_bits) - 1)
-    begin = np.where(high > 0, _select_zero(parts, np.maximum(high - 1, 0)) - high + 1, 0)
-    end = _select_zero(parts, high) - high
+    begin = np.where(high > 0, _select(parts, np.maximum(high - 1, 0)) - high + 1, 0)
+    end = _select(parts, high) - high
     lo, hi = begin.copy(), end.copy()
     while (lo < hi).any():
         middle = (lo + hi) >> 1

@@ -211,6 +211,7 @@ def test_elias_fano_finds_members_only():
         wanted = np.concatenate([values, r.integers(0, universe, 300)])
         where = {v: i for i, v in enumerate(values)}
         assert list(elias_fano.find(elias_fano.encode(values, universe), wanted)) == [where.get(v, -1) for v in wanted]
+        assert elias_fano.get(elias_fano.encode(values, universe), np.arange(len(values))).tolist() == values.tolist()
 
 
 def test_text_scores(spark, docs, empty, monkeypatch):
@@ -261,7 +262,8 @@ def test_text_scores_count_every_pair_and_triple(spark, monkeypatch):
                 if seen:
                     p = (max(count[k].get(gram, 0) - 0.75, 0) + 0.75 * followers.get(gram[:-1], 0) * p) / seen
             total += np.log10(p)
-        assert scored[i] == pytest.approx(total)
+        # Each token's probability joins up to three values, each rounded by at most half a step.
+        assert scored[i] == pytest.approx(total, abs=len(row) * 1.5 / ngrams.STEPS)
 
 
 def test_contamination_spans_and_cut(spark, docs, empty):
