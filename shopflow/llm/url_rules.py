@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.components import saved
 from shopflow.operators.joins import join_small
 
 # Pages a parent level weighs in the record of its children where no two children can be compared.
@@ -102,7 +103,8 @@ def reputation(pages: DataFrame) -> DataFrame:
     the share is one half of nothing: 0.5 with a wide bound.
     """
     bad, known = F.sum(F.col("bad").cast("int")), F.count("bad")
-    hosts = pages.groupBy("host").agg(F.coalesce(bad, F.lit(0)).alias("bad"), known.alias("known")).withColumns(host_levels(F.col("host")))
+    # Stored, as every level below starts from it.
+    hosts = saved(pages.groupBy("host").agg(F.coalesce(bad, F.lit(0)).alias("bad"), known.alias("known")), "hosts").withColumns(host_levels(F.col("host")))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("bad").alias("domain_bad"), F.sum("known").alias("domain_known"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_bad").alias("suffix_bad"), F.sum("domain_known").alias("suffix_known"))
     host_prior = prior_pages(hosts, ["domain"], "bad", "known")
