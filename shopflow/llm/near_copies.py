@@ -10,9 +10,14 @@
 
 Two texts above the threshold share one of the ``INDEXED`` smallest values but
 for a chance of about (1 - similarity) ** INDEXED, and a family is a superset of
-what is linked. A long list or family is cut into blocks, and every pair of
-blocks is a group of its own, so group size is bounded and no link is lost. In
-each group only links that connect something new are reported, never all pairs.
+what is linked. A passage that very many texts share makes very long lists. Texts
+in them are listed by the rarer values of their sketches instead, of which two
+similar texts must share one, so the work grows with the texts and not with their
+pairs. Only texts that consist mostly of common passages stay in long lists.
+
+A list or family is cut into blocks, and every pair of blocks is a group of its
+own, so group size is bounded and no link is lost. In each group only links that
+connect something new are reported, never all pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +40,10 @@ INDEXED = 8
 # How far the estimate may fall below the threshold (6 standard errors at 80 %).
 MARGIN = 0.3
 LIST_BLOCK = 1500
+# Lists above this length hold a common passage and are replaced by lists of rarer values.
+LONG_LIST = 30_000
+# Shared values that are counted at once.
+COLUMNS = 4096
 FAMILY_BLOCK = 400_000
 GROUP_ROWS = 2_000
 GROUP_SHINGLES = 800_000
@@ -73,6 +82,32 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, low long, high long, sketch binary")
 
 
+def listed_values(classes: DataFrame, least: float) -> DataFrame:
+    """(id, v): the inverted lists in which texts meet whose sketches share ``least`` of their values."""
+    def values(rows: DataFrame, n: int) -> DataFrame:
+        parts = F.array(*[F.substring("sketch", 8 * i + 1, 8) for i in range(n)])
+        return rows.select("id", F.explode(parts).alias("raw")).where(F.length("raw") == 8).select("id", F.xxhash64("raw").alias("v"))
+
+    def common(entries: DataFrame) -> DataFrame:
+        return saved(entries.groupBy("v").count().where(F.col("count") > LONG_LIST).select("v"), "common")
+
+    signs = classes.select(F.col("first").alias("id"), "sketch")
+    entries = values(signs, INDEXED)
+    long = common(entries)
+    if long.isEmpty():
+        return entries
+    in_long = saved(join_small(entries, long, "v", "left_semi"), "long")
+    whole = saved(values(signs.join(in_long.select("id").distinct(), "id", "left_semi"), SKETCH), "values")
+    marked = join_small(whole, common(whole).withColumn("common", F.lit(True)), "v", "left")
+    # With all values in one order, common ones last, two sketches that share s of n values share one of their first n - s + 1.
+    first = F.col("n") - F.ceil(F.col("n") * least) + 1
+    texts = marked.groupBy("id").agg(F.count("*").cast("int").alias("n"), F.sort_array(F.collect_list(F.when(F.col("common").isNull(), F.col("v")))).alias("rare"))
+    texts = saved(texts.select("id", F.slice("rare", 1, first.cast("int")).alias("rare"), (F.size("rare") < first).alias("mostly_common")), "rare")
+    rare = texts.select("id", F.explode("rare").alias("v")).select("id", F.xxhash64("v", F.lit("rare")).alias("v"))
+    left = in_long.join(texts.where("mostly_common"), "id", "left_semi").select("id", "v")
+    return join_small(entries, long, "v", "left_anti").select("id", "v").union(rare).union(left)
+
+
 def in_blocks(rows: DataFrame, blocks: str) -> DataFrame:
     """Give a row of a large group to every pair of blocks that its own block is in."""
     own = F.pmod(F.xxhash64("id", F.lit(1)), F.col(blocks))
@@ -93,12 +128,16 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 def shared_values(sketch: np.ndarray) -> np.ndarray:
     """How many sketch values each two rows have in common."""
     values, column, n = np.unique(sketch, return_inverse=True, return_counts=True)
-    column = column.reshape(sketch.shape)
     kept = (n > 1) & (values != PADDING)
-    has = np.zeros((len(sketch), int(kept.sum())), np.float32)
-    row, at = np.nonzero(kept[column])
-    has[row, (np.cumsum(kept) - 1)[column[row, at]]] = 1
-    return has @ has.T
+    row, at = np.nonzero(kept[column.reshape(sketch.shape)])
+    column = (np.cumsum(kept) - 1)[column.reshape(sketch.shape)[row, at]]
+    common = np.zeros((len(sketch), len(sketch)), np.float32)
+    for begin in range(0, int(kept.sum()), COLUMNS):
+        own = (column >= begin) & (column < begin + COLUMNS)
+        has = np.zeros((len(sketch), COLUMNS), np.float32)
+        has[row[own], column[own] - begin] = 1
+        common += has @ has.T
+    return common
 
 
 def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -187,9 +226,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     classes = saved(usable.groupBy("n", "low", "high").agg(F.min("id").alias("first"), F.count("*").alias("size"),
                                                            F.min("sketch").alias("sketch")), "classes")
 
-    smallest = [F.substring("sketch", 8 * i + 1, 8) for i in range(INDEXED)]
-    entries = (classes.select(F.col("first").alias("id"), F.explode(F.array(*smallest)).alias("raw"))
-               .where(F.length("raw") == 8).select("id", F.xxhash64("raw").alias("v")))
+    entries = listed_values(classes, percent / 100 - MARGIN)
     # Lists with the same members say the same: one of them is enough.
     lists = (entries.groupBy("v").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
              .where("size > 1").groupBy("size", "members").agg(F.min("v").alias("v"))

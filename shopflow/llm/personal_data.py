@@ -165,6 +165,15 @@ def labelled_windows(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, n
     return table("chars"), table("tags")
 
 
+def free_spans(spans: list[Span], taken: list[tuple[int, int]]) -> list[Span]:
+    """Those of ``spans`` that overlap no range of ``taken``."""
+    starts, reach = [], []
+    for a, b in sorted(taken):
+        starts.append(a)
+        reach.append(max(b, reach[-1]) if reach else b)
+    return [(a, kind, b) for a, kind, b in spans if (at := bisect.bisect_left(starts, b)) == 0 or reach[at - 1] <= a]
+
+
 def best_spans(found: list[tuple[int, Span]]) -> list[Span]:
     """Spans in order of their first number, without those that overlap an earlier one."""
     kept = []
@@ -206,12 +215,10 @@ def find_personal_data(docs: DataFrame, weights: dict, text: str = "text", resul
         own = [t or "" for t in texts.to_pylist()]
         base, whole = [], []
         for (good, refused), more in zip(map(pattern_spans, own), tagged_spans(weights, own)):
-            taken = [(a, b) for a, _, b in good]
             extra = []
-            for a, kind, b in sorted(set(more)):
-                if not any(a < d and c < b for c, d in taken + [(c, d) for c, k, d in refused if k == kind]):
-                    taken.append((a, b))
-                    extra.append((a, kind, b))
+            for kind in range(len(KINDS)):
+                taken = [(a, b) for a, _, b in good] + [(a, b) for a, k, b in refused if k == kind]
+                extra += free_spans([x for x in more if x[1] == kind], taken)
             base.append([f"{KINDS[k]}:{a}:{b}" for a, k, b in good])
             whole.append([f"{KINDS[k]}:{a}:{b}" for a, k, b in sorted(good + extra)])
         return [pa.array(base, pa.list_(pa.string())), pa.array(whole, pa.list_(pa.string()))]

@@ -27,18 +27,16 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.frames import release_memory, text_batches
 from shopflow.llm.words import Words, byte_codes, slices, space_separated
-from shopflow.operators.joins import join_small
 
 SHARD_TOKENS = 1_000_000
-ROUNDS = 4
-LEAST_COUNT = 64
+LEAST_COUNT = 16
 PAIR_BUCKETS = 1 << 20
 SLICE_BYTES = 2 << 20
 ENCODED_AT_ONCE = 10_000
 # Words whose ids a Python worker remembers.
 REMEMBERED = 1_500_000
 
-SHARDS = """part int, shard int, keys array<bigint>, lengths array<bigint>, symbols int, left binary, right binary,
+SHARDS = """part int, shard int, before bigint, keys array<bigint>, lengths array<bigint>, symbols int, left binary, right binary,
  spans binary, sequence binary"""
 
 
@@ -133,19 +131,21 @@ class Grammar:
     spans: np.ndarray
 
 
-def compress(ids: np.ndarray, symbols: int, rounds: int = ROUNDS) -> tuple[Grammar, np.ndarray]:
-    """Replace frequent neighbouring pairs by new symbols, many pairs per round."""
+def compress(ids: np.ndarray, symbols: int) -> tuple[Grammar, np.ndarray]:
+    """Replace frequent neighbouring pairs by new symbols, many pairs per round.
+
+    Ends when no pair is left that pays for its rule, or no number for a new symbol.
+    """
     room = (1 << 16) - symbols if symbols < 60_000 else 1 << 16
     sequence, left, right, spans = ids.astype(np.uint32), [], [], []
     lengths = np.ones(symbols + room, np.uint32)
-    made = 0
-    for turn in range(rounds):
-        if len(sequence) < 2 or made >= room:
-            break
+    made, before = 0, len(sequence) + LEAST_COUNT
+    while 1 < len(sequence) <= before - LEAST_COUNT and made < room:
+        before = len(sequence)
         bucket = (sequence[:-1] * np.uint32(0x9E3779B1) + sequence[1:] * np.uint32(0x85EBCA77)) >> np.uint32(12)
         counts = np.bincount(bucket, minlength=PAIR_BUCKETS)
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
-        most = (room - made) if turn == rounds - 1 else max(1, (room - made) // 2)
+        most = max(1, (room - made) // 2)
         if len(frequent) > most:
             frequent = frequent[np.argpartition(-counts[frequent], most - 1)[:most]]
         if not len(frequent):
@@ -224,20 +224,20 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     name = os.path.basename(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard, waiting, held = TaskContext.get().partitionId(), 0, [], 0
+        part, shard, before, waiting, held = TaskContext.get().partitionId(), 0, 0, [], 0
         own = encoder(name)
 
         def shard_row() -> pa.RecordBatch:
             keys = pa.concat_arrays([k for k, _, _ in waiting])
             lengths = np.concatenate([n for _, n, _ in waiting])
             grammar, sequence = compress(np.concatenate([i for _, _, i in waiting]), own.size)
-            row = [part, shard, None, None, own.size, _pack(grammar.left, own.size), _pack(grammar.right, own.size),
+            row = [part, shard, before, None, None, own.size, _pack(grammar.left, own.size), _pack(grammar.right, own.size),
                    grammar.spans.astype("<u4").tobytes(), _pack(sequence, own.size)]
-            types = [pa.int32(), pa.int32(), None, None, pa.int32(), *[pa.binary()] * 4]
+            types = [pa.int32(), pa.int32(), pa.int64(), None, None, pa.int32(), *[pa.binary()] * 4]
             columns = [pa.array([v], t) if t else None for v, t in zip(row, types)]
             ends = pa.array([0, len(keys)], pa.int32())
-            columns[2], columns[3] = pa.ListArray.from_arrays(ends, keys), pa.ListArray.from_arrays(ends, pa.array(lengths))
-            return pa.RecordBatch.from_arrays(columns, ["part", "shard", "keys", "lengths", "symbols", "left", "right", "spans", "sequence"])
+            columns[3], columns[4] = pa.ListArray.from_arrays(ends, keys), pa.ListArray.from_arrays(ends, pa.array(lengths))
+            return pa.RecordBatch.from_arrays(columns, ["part", "shard", "before", "keys", "lengths", "symbols", "left", "right", "spans", "sequence"])
 
         for batch in batches:
             for piece in slices(batch, size=SLICE_BYTES):
@@ -253,7 +253,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
                     i = j
                     if i < len(piece) or held >= shard_tokens:
                         yield shard_row()
-                        waiting, held, shard = [], 0, shard + 1
+                        waiting, held, shard, before = [], 0, shard + 1, before + held
         if waiting:
             yield shard_row()
         waiting = []
@@ -273,13 +273,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     shards = spark.read.schema(SHARDS).parquet(path)
     size = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n)
-    totals = shards.select("part", "shard", size.alias("n"))
-    parts = sorted(totals.groupBy("part").agg(F.sum("n").alias("n")).collect())
+    parts = sorted(shards.groupBy("part").agg(F.max(F.col("before") + size).alias("n")).collect())
     begins = np.cumsum([0, *[r["n"] for r in parts]])
-    offsets = spark.createDataFrame([(r["part"], int(b)) for r, b in zip(parts, begins)], "part int, before long")
-    earlier = totals.alias("a").join(totals.alias("b"), (F.col("a.part") == F.col("b.part")) & (F.col("b.shard") < F.col("a.shard")), "left")
-    earlier = earlier.groupBy("a.part", "a.shard").agg(F.coalesce(F.sum("b.n"), F.lit(0)).alias("inside"))
-    starts = earlier.join(F.broadcast(offsets), "part").select("part", "shard", (F.col("before") + F.col("inside")).alias("start"))
+    offsets = spark.createDataFrame([(r["part"], int(b)) for r, b in zip(parts, begins)], "part int, begin long")
+    placed = shards.join(F.broadcast(offsets), "part").withColumn("start", F.col("before") + F.col("begin")).drop("before", "begin")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,4 +292,4 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([row["keys"].values, pa.array(ends - count + row["start"].as_py()), pa.array(count), raw],
                                                  ["key", "start", "n_tokens", "ids"])
 
-    return join_small(shards, starts, ["part", "shard"]).mapInArrow(run, "key long, start long, n_tokens long, ids binary")
+    return placed.mapInArrow(run, "key long, start long, n_tokens long, ids binary")

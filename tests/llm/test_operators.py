@@ -157,6 +157,14 @@ def test_grammar_reads_any_range():
         assert (tokens.read_range(table, sequence, start, end) == ids[start:end]).all()
 
 
+def test_grammar_shortens_until_nothing_pays():
+    passage = np.random.default_rng(2).integers(0, 1000, 500).astype(np.uint32)
+    grammar, sequence = tokens.compress(np.tile(passage, 60), 1000)
+    assert grammar.spans.max() >= 16 and len(sequence) < 60 * 500 / 12
+    assert (tokens.expand(tokens.expansions(grammar), sequence) == np.tile(passage, 60)).all()
+    assert [len(tokens.compress(np.full(n, 3, np.uint32), 10)[1]) for n in (0, 1)] == [0, 1]
+
+
 def test_tagger_gradient_and_learning():
     r = np.random.default_rng(0)
     chars, tags = r.integers(0, 130, (4, 10)).astype(np.uint8), r.integers(0, 5, (4, 10))
