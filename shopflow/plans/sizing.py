@@ -22,6 +22,9 @@ from shopflow.sources.csv_lines import entity_of, line_bytes, with_clean_line
 from shopflow.sources.tables import read_table
 
 GROW_TARGET_BYTES = 3 * 1024 ** 3
+# Largest data that a task holds to copy it, and the size of written parts.
+BLOCK_BYTES = 64 * 1024 ** 2
+PART_BYTES = 256 * 1024 ** 2
 OVERSAMPLE_TARGET_BYTES = 500 * 1024 ** 2
 SAMPLE_TARGET_BYTES = 400 * 1024 ** 2
 # Ranges (as bits) that each count of hashes tells apart, and lines that may be sorted at the end.
@@ -124,31 +127,32 @@ def grow_lines(lines: DataFrame, target: int = GROW_TARGET_BYTES) -> DataFrame:
     return copies.unionByName(lead).select("entity", "copy", "file_name", "line_no", "line")
 
 
-def write_grown(lines: DataFrame, out: str, target: int = GROW_TARGET_BYTES) -> None:
-    """Write each entity's grown data as one CSV file with a single header.
+def write_grown(lines: DataFrame, out: str, target: int = GROW_TARGET_BYTES, block_bytes: int = BLOCK_BYTES) -> None:
+    """Write each entity's grown data as one CSV text with a single header, in ordered part files.
 
-    An entity with whole copies holds less than ``target`` bytes of source
-    data; one without only ships its leading rows. Either way a task handles
-    at most ``target`` bytes of input, and entities are written concurrently.
+    Data copied so often that one copy is at most ``block_bytes`` is copied
+    inside the writing tasks. Larger data is copied first and then sorted.
+    Either way several tasks write an entity, and entities are written concurrently.
     """
     plan = grow_plan(lines, target)
     heads = entity_headers(lines)
-    data = lines.filter(F.col("line_no") != 1)
+    grown = grow_lines(lines, target)
 
     def one(entity: str) -> None:
         whole, rem = plan[entity]
-        block = data.filter(F.col("entity") == entity)
-        if whole == 0:
-            block = prefix_sums(block, [], ["file_name", "line_no"], line_buckets(), {"pos": F.lit(1)})
-            block = block.filter(F.col("pos") < rem)
-        write_copies_with_header(block, heads[entity], f"{out}/entity={entity}", whole, lead_rows=rem)
+        path = f"{out}/entity={entity}"
+        if whole * block_bytes >= target:
+            block = lines.filter((F.col("entity") == entity) & (F.col("line_no") != 1))
+            write_copies_with_header(block, heads[entity], path, whole, rem, min(whole, math.ceil(target / PART_BYTES)))
+        else:
+            write_ordered_with_header(grown.filter(F.col("entity") == entity), heads[entity], path, order=["copy", "file_name", "line_no"])
 
     with ThreadPoolExecutor(max_workers=max(1, len(plan))) as pool:
         list(pool.map(one, sorted(plan)))
 
 
 def grow_to_target_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All source entities grown together to 3 GiB; one CSV file per entity."""
+    """All source entities grown together to 3 GiB; one CSV text per entity, in ordered part files."""
     lines = _source(spark, tables_dir)
     write_grown(lines, work_path(spark, "grown"))
     return grow_lines(lines)

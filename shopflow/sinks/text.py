@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,44 +40,27 @@ def write_lines_with_header(rows: DataFrame, headers: Mapping[str, str], out: st
     ordered.select(*group, "line").write.mode("errorifexists").partitionBy(*group).text(out)
 
 
-def _copies_generator(header: str, copies: int, lead_rows: int | None, lead_bytes: int | None):
-    import pyarrow as pa
-    import pyarrow.compute as pc
+def write_copies_with_header(block: DataFrame, header: str, out: str, copies: int, lead_rows: int, parts: int) -> None:
+    """Write a header, ``copies`` whole copies of ``block`` and its first ``lead_rows`` lines as ``parts`` files.
 
-    def run(batches):
-        block = [b.select(["line", "bytes"]) for b in batches]
-        yield pa.RecordBatch.from_pydict({"line": [header]})
-        for _ in range(copies):
-            for b in block:
-                yield pa.RecordBatch.from_arrays([b.column(0)], names=["line"])
-        if not block:
-            return
-        table = pa.Table.from_batches(block)
-        if lead_rows is not None:
-            take = min(lead_rows, table.num_rows)
-        else:
-            upto = pc.cumulative_sum(table.column("bytes"))
-            take = int(pc.sum(pc.less_equal(upto, lead_bytes)).as_py() or 0)
-        for b in table.slice(0, take).to_batches():
-            yield pa.RecordBatch.from_arrays([b.column(0)], names=["line"])
-    return run
-
-
-def write_copies_with_header(block: DataFrame, header: str, out: str, copies: int,
-                             lead_rows: int | None = None, lead_bytes: int | None = None) -> None:
-    """Write one text file: header, ``copies`` whole copies of ``block``, then a lead.
-
-    ``block`` holds one dataset's lines (``file_name``, ``line_no``, ``line``,
-    ``bytes``); it is ordered by file and line in one task, and copies are
-    emitted from Arrow batches in order, so the output is never shuffled or
-    sorted. The lead is the first ``lead_rows`` lines, or the longest prefix
-    within ``lead_bytes``. The block must be bounded by the caller: it is held
-    in one task's memory while the copies are written.
+    Joined in name order the files are one text. ``block`` holds ``file_name``,
+    ``line_no`` and ``line``. Each part is written by its own task, which gets
+    the block in order, holds it in memory and emits its share of the copies, so
+    copies are never shuffled or sorted. The caller bounds the block.
     """
-    ordered = block.select("file_name", "line_no", "line", "bytes").repartition(1).sortWithinPartitions(
-        "file_name", "line_no")
-    lines = ordered.mapInArrow(_copies_generator(header, copies, lead_rows, lead_bytes), "line string")
-    lines.write.mode("errorifexists").text(out)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        own = [b.select(["line"]) for b in batches]
+        if part == 0:
+            yield pa.RecordBatch.from_pydict({"line": [header]})
+        for _ in range(copies * part // parts, copies * (part + 1) // parts):
+            yield from own
+        if part == parts - 1 and own:
+            yield from pa.Table.from_batches(own).slice(0, lead_rows).to_batches()
+
+    spread = block.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "file_name", "line_no", "line")
+    ordered = spread.repartitionById(parts, "part").sortWithinPartitions("file_name", "line_no")
+    ordered.mapInArrow(run, "line string").write.mode("errorifexists").text(out)
 
 
 def write_ordered_with_header(lines: DataFrame, header: str, out: str, partitions: int | None = None,

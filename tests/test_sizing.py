@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.plans import sizing as z
@@ -84,19 +85,24 @@ def test_chunks_respect_size_order_and_cover_every_line(spark, sf_dir):
         assert ordered == sorted(ordered)
 
 
-def test_grown_files_hold_header_then_rows_in_order(spark, sf_dir, tmp_path):
+@pytest.mark.parametrize("block_bytes", [64 * 1024 ** 2, 1])
+def test_grown_files_hold_header_then_rows_in_order(spark, sf_dir, tmp_path, monkeypatch, block_bytes):
     import glob
+    monkeypatch.setattr(z, "PART_BYTES", 1024 ** 2)
     lines = z._source(spark, sf_dir)
     target = 4 * 1024 * 1024
     out = str(tmp_path / "grown")
-    z.write_grown(lines, out, target)
+    z.write_grown(lines, out, target, block_bytes)
     heads = z.entity_headers(lines)
     rows = z.grow_lines(lines, target)
     for entity, header in heads.items():
-        files = glob.glob(f"{out}/entity={entity}/part-*")
-        assert len(files) == 1
-        with open(files[0], encoding="utf-8", newline="") as fh:
-            got = fh.read().split("\n")[:-1]
+        files = sorted(glob.glob(f"{out}/entity={entity}/part-*"))
+        assert len(files) > 1
+        text = ""
+        for name in files:
+            with open(name, encoding="utf-8", newline="") as fh:
+                text += fh.read()
+        got = text.split("\n")[:-1]
         want = [r.line for r in rows.filter(F.col("entity") == entity).orderBy("copy", "file_name", "line_no")
                 .select("line").collect()]
         assert got[0] == header and got[1:] == want
