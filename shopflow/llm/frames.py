@@ -26,6 +26,24 @@ def text_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+_HELPERS: dict[str, object] = {}
+
+
+def worker_helper(name: str, build: Callable[[], object]) -> object:
+    """A large object that a Python worker keeps from one partition to the next; a new name replaces it."""
+    if name not in _HELPERS:
+        _HELPERS.clear()
+        _HELPERS[name] = build()
+    return _HELPERS[name]
+
+
+def drop_helpers() -> None:
+    """Free what earlier operators left in this Python worker."""
+    if _HELPERS:
+        _HELPERS.clear()
+        release_memory()
+
+
 def release_memory() -> None:
     """Return what this Python worker has freed to the system.
 
@@ -51,6 +69,7 @@ def with_text_result(df: DataFrame, text: str, result: str, result_type: T.Struc
                        F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_helpers()
         for batch in batches:
             for part in slices(batch, size=slice_bytes):
                 found = pa.StructArray.from_arrays(function(part.column("text")), names)

@@ -134,7 +134,7 @@ def shared_values(sketch: np.ndarray) -> np.ndarray:
     common = np.zeros((len(sketch), len(sketch)), np.float32)
     for begin in range(0, int(kept.sum()), COLUMNS):
         own = (column >= begin) & (column < begin + COLUMNS)
-        has = np.zeros((len(sketch), COLUMNS), np.float32)
+        has = np.zeros((len(sketch), min(COLUMNS, int(kept.sum()) - begin)), np.float32)
         has[row[own], column[own] - begin] = 1
         common += has @ has.T
     return common

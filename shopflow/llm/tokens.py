@@ -17,7 +17,6 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.frames import release_memory, text_batches
+from shopflow.llm.frames import release_memory, text_batches, worker_helper
 from shopflow.llm.words import Words, byte_codes, slices, space_separated
 
 SHARD_TOKENS = 1_000_000
@@ -115,10 +114,10 @@ class Encoder:
         return ids.astype(np.uint32), np.diff(total[words.first])
 
 
-@lru_cache(maxsize=2)
 def encoder(name: str) -> Encoder:
     """One encoder per Python worker, from a file that Spark has sent to its executor."""
-    return Encoder(SparkFiles.get(name))
+    path = SparkFiles.get(name)
+    return worker_helper(path, lambda: Encoder(path))
 
 
 @dataclass
