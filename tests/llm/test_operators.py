@@ -233,13 +233,21 @@ def test_text_scores(spark, docs, empty, monkeypatch):
             counts[x] = counts.get(x, 0) + 1
     n, v = sum(counts.values()), len(counts)
     for k, w in rows.items():
-        base = sum(np.log10((counts.get(x, 0) + 1) / ((n + 1) * (v + 1))) for x in w)
+        base = sum(np.log10((counts.get(x, 0) + 1) / (n + v + 1)) for x in w)
         assert (scored[k].n_tokens, scored[k].n_known, scored[k].train_tokens) == (len(w), sum(x in counts for x in w), n)
         assert scored[k].base_score == pytest.approx(base) and scored[k].score < 0
     assert {r.score for r in ngrams.score(docs, F.lit(False)).collect()} == {0.0}
     assert ngrams.score(empty, F.lit(True)).count() == 0
 
 
+def test_smoothed_words_form_a_distribution(spark):
+    """The probabilities of all known words, the end and one unknown word add up to 1."""
+    texts = ["a a a b", "a", "b", "c", ""]
+    scored = {r.doc_id: 10 ** r.base_score for r in ngrams.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") == 0).collect()}
+    end = scored[4]
+    assert [scored[i] / end for i in (1, 2, 3)] + [end] == pytest.approx([4 / 9, 2 / 9, 1 / 9, 2 / 9])
+
+
 def test_text_scores_count_every_pair_and_triple(spark, monkeypatch):
     """Against plain counting, with more words than any fixed list of frequent ones would hold."""
     monkeypatch.setattr(ngrams, "LISTED_WORDS", 100)
