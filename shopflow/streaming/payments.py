@@ -1,40 +1,39 @@
 """Live payment monitor: bookings and failed payments per day and payment method.
 
-State holds, per booking, what its last message counted as. A later message
-takes that back and counts anew, so each micro-batch writes only the changes it
-makes to the counts, under its own number: a replayed batch overwrites them.
+Checkpointed state holds, per booking, what its last message counts as. Each
+micro-batch first reduces its messages to one per booking, puts those that are
+later into the state and stores the counts over all bookings as a new version
+under its own number, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopflow.functions.json import is_object, json_string_field, parse_numbers, parse_object
 from shopflow.operators.messages import KEY_NULL_TOKENS, value_text
+from shopflow.operators.once import with_columns_once
+from shopflow.sinks import versioned
 from shopflow.streaming.jobs import run_stream
 from shopflow.streaming.sources import message_stream
 
-# Amounts are decimals, so that taking one back leaves exactly nothing.
-COUNTED = "day date, payment_method string, failed boolean, failed_amount decimal(38,6)"
-CHANGES = "day date, payment_method string, bookings bigint, failed bigint, failed_amount decimal(38,6)"
+COUNTS = "day date, payment_method string, bookings bigint, failed bigint, failed_amount double"
 ORDER = ["micros", "partition", "offset"]
+COUNTED = ["day", "payment_method", "failed", "failed_amount"]
 
 
 def booking_messages(messages: DataFrame) -> DataFrame:
     """Messages of bookings with their order and what each would count as."""
     text = value_text(F.col("value"))
     names = ["payment_method", "payment_status"]
-    rows = messages.where("topic = 'transactions'").select(
-        json_string_field(F.try_parse_json(text), "booking_id").alias("booking_id"), parse_object(text, names).alias("r"),
-        parse_numbers(text, ["total_amount"]).alias("n"), "timestamp", "partition", "offset")
+    rows = with_columns_once(messages.where("topic = 'transactions'"), {
+        "booking_id": json_string_field(F.try_parse_json(text), "booking_id"), "r": parse_object(text, names),
+        "n": parse_numbers(text, ["total_amount"])})
     rows = rows.where(is_object(F.col("r")) & F.col("booking_id").isNotNull() & ~F.col("booking_id").isin(*KEY_NULL_TOKENS))
     failed = F.coalesce(F.col("r.payment_status") == "Failed", F.lit(False))
     method = F.when(F.col("r.payment_method") != "nan", F.col("r.payment_method"))
+    # Amounts are decimals, so that their sum does not depend on the order of the bookings.
     amount = F.coalesce(F.when(failed, F.col("n.total_amount")).try_cast("decimal(38,6)"), F.lit(0))
     return rows.select("booking_id", F.unix_micros("timestamp").alias("micros"), "partition", "offset",
                        F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone())).alias("day"),
@@ -42,22 +41,6 @@ def booking_messages(messages: DataFrame) -> DataFrame:
                        amount.cast("decimal(38,6)").alias("failed_amount"))
 
 
-def recount(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counts when a booking's last message changes."""
-    before = tuple(state.get) if state.exists else None
-    last = before
-    for rows in batches:
-        for row in rows[[*ORDER, "day", "payment_method", "failed", "failed_amount"]].itertuples(index=False, name=None):
-            if last is None or row[:3] > last[:3]:
-                last = row
-    if last is not before:
-        state.update(last)
-        changes = [(last, 1)] + ([(before, -1)] if before else [])
-        yield pd.DataFrame([(day, method, sign, sign * int(failed), sign * amount)
-                            for (*_, day, method, failed, amount), sign in changes],
-                           columns=["day", "payment_method", "bookings", "failed", "failed_amount"])
-
-
 def payment_failures(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow the booking messages and return the counts so far.
 
@@ -66,22 +49,18 @@ def payment_failures(spark: SparkSession, source: str, out: str, max_files_per_t
     its checkpoint under ``out``.
     """
     rows = booking_messages(message_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    changes = rows.groupBy("booking_id").applyInPandasWithState(
-        recount, CHANGES, f"micros bigint, partition int, offset bigint, {COUNTED}", "update", GroupStateTimeout.NoTimeout)
+    last = rows.groupBy("booking_id").agg(F.max(F.struct(*ORDER, *COUNTED)).alias("last"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("day", "payment_method").agg(*[F.sum(c).alias(c) for c in ("bookings", "failed", "failed_amount")])
-        totals.select("day", "payment_method", "bookings", "failed", F.col("failed_amount").cast("decimal(38,6)")).write.mode(
-            "overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        totals = batch.select("last.*").groupBy("day", "payment_method").agg(
+            F.count("*").alias("bookings"), F.count_if("failed").alias("failed"), F.sum("failed_amount").cast("double").alias("failed_amount"))
+        versioned.write_version(totals, f"{out}/counts", batch_id)
 
-    # The folder exists from the start, so counts can be read before the first batch.
-    spark.createDataFrame([], CHANGES).write.mode("overwrite").parquet(f"{out}/changes/batch_id=-1")
-    run_stream(changes.writeStream.outputMode("update").foreachBatch(store), f"{out}/_checkpoint")
+    run_stream(last.writeStream.outputMode("complete").foreachBatch(store), f"{out}/_checkpoint")
     return current_counts(spark, out)
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The counts after the last finished micro-batch."""
-    stored = spark.read.schema(CHANGES).parquet(f"{out}/changes")
-    totals = stored.groupBy("day", "payment_method").agg(*[F.sum(c).alias(c) for c in ("bookings", "failed", "failed_amount")])
-    return totals.where("bookings > 0").withColumn("failed_amount", F.col("failed_amount").cast("double"))
+    """The counts after the last finished micro-batch; none before the first."""
+    counts = versioned.read_latest(spark, f"{out}/counts")
+    return spark.createDataFrame([], COUNTS) if counts is None else counts

@@ -88,3 +88,34 @@ def test_payment_counts_survive_restart(spark, sf_dir, duck, tmp_path):
     def run(src, out):
         return payments.payment_failures(spark, src, out, max_files_per_trigger=1)
     assert_same(_staged_run(spark, sf_dir, run, tmp_path), duck, st.STREAM_PAYMENT_FAILURES_SQL)
+
+
+def test_payment_counts_need_no_python_call_per_booking(spark, tmp_path, monkeypatch):
+    """Spark itself keeps each booking's last message, also one that a later run changes or that comes late."""
+    import datetime as dt
+    plans, run_stream = [], payments.run_stream
+
+    def watched(writer, checkpoint):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        return run_stream(writer, checkpoint)
+
+    monkeypatch.setattr(payments, "run_stream", watched)
+
+    def send(offset, second, booking, status, amount):
+        # Made-up booking messages.
+        value = f'{{"booking_id": "{booking}", "payment_method": "Card", "payment_status": "{status}", "total_amount": {amount}}}'
+        row = ("transactions", 0, offset, None, value.encode(), dt.datetime(2020, 1, 1, 12, 0, second))
+        spark.createDataFrame([row], "topic string, partition int, offset long, key binary, value binary, timestamp timestamp").write.mode(
+            "append").parquet(str(tmp_path / "source"))
+
+    def counts():
+        return [tuple(r)[1:] for r in payments.payment_failures(spark, str(tmp_path / "source"), str(tmp_path / "out")).collect()]
+
+    send(0, 10, "a", "Failed", 1.5)
+    send(1, 10, "b", "Failed", 0.1)
+    assert counts() == [("Card", 2, 2, 1.6)]
+    send(2, 20, "a", "Success", 1.5)
+    send(3, 5, "b", "Success", 0.1)
+    assert counts() == [("Card", 2, 1, 0.1)]
+    assert counts() == [("Card", 2, 1, 0.1)]
+    assert plans and not any("Pandas" in p or "Python" in p for p in plans)
