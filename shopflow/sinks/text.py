@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,30 @@ def write_lines_with_header(rows: DataFrame, headers: Mapping[str, str], out: st
     ordered.select(*group, "line").write.mode("errorifexists").partitionBy(*group).text(out)
 
 
+def _copies_generator(header: str | None, copies: int, lead_rows: int | None, lead_bytes: int | None):
+    """A function of Arrow batches that emits a header if there is one, ``copies`` of all lines, then a lead.
+
+    The lead is the first ``lead_rows`` lines or, if that is None, the longest
+    run of first lines within ``lead_bytes`` by their column ``bytes``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = [b.select(["line"] if lead_rows is not None else ["line", "bytes"]) for b in batches]
+        lines = [b.select(["line"]) for b in block]
+        if header is not None:
+            yield pa.RecordBatch.from_pydict({"line": [header]})
+        for _ in range(copies):
+            yield from lines
+        if not block:
+            return
+        take = lead_rows
+        if take is None:
+            ends = pc.cumulative_sum(pa.Table.from_batches(block).column("bytes"))
+            take = pc.sum(pc.less_equal(ends, lead_bytes)).as_py() or 0
+        yield from pa.Table.from_batches(lines).slice(0, take).to_batches()
+
+    return run
+
+
 def write_copies_with_header(block: DataFrame, header: str, out: str, copies: int, lead_rows: int, parts: int) -> None:
     """Write a header, ``copies`` whole copies of ``block`` and its first ``lead_rows`` lines as ``parts`` files.
 
@@ -50,13 +75,8 @@ def write_copies_with_header(block: DataFrame, header: str, out: str, copies: in
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        own = [b.select(["line"]) for b in batches]
-        if part == 0:
-            yield pa.RecordBatch.from_pydict({"line": [header]})
-        for _ in range(copies * part // parts, copies * (part + 1) // parts):
-            yield from own
-        if part == parts - 1 and own:
-            yield from pa.Table.from_batches(own).slice(0, lead_rows).to_batches()
+        own = copies * (part + 1) // parts - copies * part // parts
+        yield from _copies_generator(header if part == 0 else None, own, lead_rows if part == parts - 1 else 0, None)(batches)
 
     spread = block.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "file_name", "line_no", "line")
     ordered = spread.repartitionById(parts, "part").sortWithinPartitions("file_name", "line_no")
