@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,7 @@ SLICE_BYTES = 2 << 20
 ENCODED_AT_ONCE = 10_000
 # Words whose ids a Python worker remembers.
 REMEMBERED = 1_500_000
+PLAIN = string.ascii_letters + string.digits
 
 SHARDS = """part int, shard int, before bigint, keys array<bigint>, lengths array<bigint>, symbols int, left binary, right binary,
  spans binary, sequence binary"""
@@ -52,10 +54,24 @@ class Encoder:
         ids = [e.ids for e in self._encode(probe)]
         self.by_word = all(self._encode([s.join(["", *probe, ""])])[0].ids == sum(ids, []) for s in (" ", "\n", "\t \r"))
         self.codes = byte_codes(lower=False)
+        self.plain, self.marks = np.zeros(256, bool), np.zeros(256, bool)
+        self.plain[[ord(c) for c in PLAIN]] = True
+        self.marks[[ord(c) for c in self._closing_marks()]] = True
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
         self.closes = np.array([bool(suffix) and (self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.size)])
         self.forget()
 
+    def _closing_marks(self) -> str:
+        """Punctuation that, behind a letter or digit, gets the same ids as when it stands alone."""
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        marks = [c for c in string.punctuation if c not in special]
+        ids = lambda texts: [e.ids for e in self._encode(texts)]
+        heads = [f"x{c}" for c in PLAIN]
+        alone = ids(heads)
+        same = lambda end: ids([h + end for h in heads]) == [a + b for a, b in zip(alone, ids([end]) * len(heads))]
+        marks = "".join(m for m in marks if same(m))
+        return marks if same(marks) else ""
+
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
@@ -100,13 +116,15 @@ class Encoder:
         if not self.by_word:
             return self._flat([t or "" for t in texts.to_pylist()])
         words = Words(texts, space_separated())
+        # Most words also occur without the comma or full stop behind them.
+        words.cut_marks(self.marks, self.plain)
         distinct, first, inverse = np.unique(words.hashes(self.codes), return_index=True, return_inverse=True)
         new = ~np.isin(distinct, self.known, assume_unique=True)
         if len(self.known) + new.sum() > REMEMBERED:
             self.forget()
             new[:] = True
         if new.any():
-            self.learn(distinct[new], [words.word(i).decode() for i in first[new]])
+            self.learn(distinct[new], words.texts(first[new]))
         at = np.searchsorted(self.known, distinct)[inverse]
         count = self.count[at].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(count)])
@@ -130,43 +148,60 @@ class Grammar:
     spans: np.ndarray
 
 
+def _buckets(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return ((left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(12)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, symbols: int) -> tuple[Grammar, np.ndarray]:
     """Replace frequent neighbouring pairs by new symbols, many pairs per round.
 
-    Ends when no pair is left that pays for its rule, or no number for a new symbol.
+    Ends when no pair is left that pays for its rule, or no number for a new
+    symbol. Pairs are counted once; later rounds only count what they change.
     """
     room = (1 << 16) - symbols if symbols < 60_000 else 1 << 16
-    sequence, left, right, spans = ids.astype(np.uint32), [], [], []
+    sequence, left, right = ids.astype(np.uint32), [], []
     lengths = np.ones(symbols + room, np.uint32)
+    # The pair at each place, and how often each occurs.
+    bucket = _buckets(sequence[:-1], sequence[1:])
+    counts = np.bincount(bucket, minlength=PAIR_BUCKETS)
+    number, chosen = np.zeros(PAIR_BUCKETS, np.int32), np.zeros(PAIR_BUCKETS, bool)
     made, before = 0, len(sequence) + LEAST_COUNT
     while 1 < len(sequence) <= before - LEAST_COUNT and made < room:
         before = len(sequence)
-        bucket = (sequence[:-1] * np.uint32(0x9E3779B1) + sequence[1:] * np.uint32(0x85EBCA77)) >> np.uint32(12)
-        counts = np.bincount(bucket, minlength=PAIR_BUCKETS)
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
         most = max(1, (room - made) // 2)
         if len(frequent) > most:
             frequent = frequent[np.argpartition(-counts[frequent], most - 1)[:most]]
         if not len(frequent):
             break
-        symbol_of = np.zeros(PAIR_BUCKETS, np.uint32)
-        symbol_of[frequent] = np.arange(symbols + made, symbols + made + len(frequent), dtype=np.uint32)
-        symbol = symbol_of[bucket]
-        at = np.flatnonzero(symbol)
+        number[frequent], chosen[frequent] = np.arange(len(frequent)), True
+        at = np.flatnonzero(chosen[bucket])
+        index = number[bucket[at]]
+        chosen[frequent] = False
         # A bucket stands for one pair only; other pairs that fall into it stay as they are.
         own = np.zeros(len(frequent), np.int64)
-        own[symbol[at] - symbols - made] = at
+        own[index] = at
         pair_left, pair_right = sequence[own], sequence[own + 1]
-        index = symbol[at] - np.uint32(symbols + made)
-        at = at[(sequence[at] == pair_left[index]) & (sequence[at + 1] == pair_right[index])]
+        same = (sequence[at] == pair_left[index]) & (sequence[at + 1] == pair_right[index])
+        at, index = at[same], index[same]
         # Of overlapping pairs every second one is replaced.
         begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run = np.repeat(begins, np.diff(np.append(begins, len(at))))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
+        even = (np.arange(len(at)) - run) % 2 == 0
+        at, index = at[even], index[even]
+        changed = np.zeros(len(sequence) + 1, bool)
+        changed[at] = changed[at + 1] = changed[at - 1] = True
+        np.subtract.at(counts, bucket[changed[:len(bucket)]], 1)
         kept = np.ones(len(sequence), bool)
         kept[at + 1] = False
-        sequence[at] = symbol[at]
-        sequence = sequence[kept]
+        sequence[at] = index + (symbols + made)
+        sequence, bucket = sequence[kept], bucket[kept[1:]]
+        at -= np.arange(len(at))
+        changed = np.zeros(len(sequence) + 1, bool)
+        changed[at] = changed[at - 1] = True
+        changed = np.flatnonzero(changed[:len(bucket)])
+        bucket[changed] = _buckets(sequence[changed], sequence[changed + 1])
+        np.add.at(counts, bucket[changed], 1)
         lengths[symbols + made:symbols + made + len(frequent)] = lengths[pair_left] + lengths[pair_right]
         left.append(pair_left)
         right.append(pair_right)

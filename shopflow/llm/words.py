@@ -119,6 +119,26 @@ class Words:
         """Per word, the index of its text."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
+    def cut_marks(self, marks: np.ndarray, before: np.ndarray) -> None:
+        """Make the run of ``marks`` that ends a word a word of its own where it follows a byte of ``before``."""
+        marked = np.flatnonzero(marks[self.data[self.ends - 1]])
+        other = np.append(-1, np.flatnonzero(~marks[self.data]))
+        last = other[np.searchsorted(other, self.ends[marked]) - 1]
+        own = (last >= self.starts[marked]) & before[self.data[last]]
+        marked, cut = marked[own], last[own] + 1
+        self.starts, self.ends = np.insert(self.starts, marked + 1, cut), np.insert(self.ends, marked, cut)
+        self.first = self.first + np.searchsorted(marked, self.first)
+
+    def texts(self, which: np.ndarray) -> list[str]:
+        """Some words as strings. They must not hold spaces."""
+        if not len(which):
+            return []
+        size = self.ends[which] - self.starts[which] + 1
+        ends = np.cumsum(size)
+        raw = self.data[np.minimum(np.repeat(self.starts[which] - ends + size, size) + np.arange(ends[-1]), len(self.data) - 1)]
+        raw[ends - 1] = 0x20
+        return raw[:-1].tobytes().decode().split(" ")
+
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
 
